@@ -101,6 +101,28 @@ def int_date_text_ok(c: str | Column) -> Column:
     return (raw != 0) & (F.length(raw.cast("string")) == 8)
 
 
+def _int_date_parts(raw: Column) -> tuple[Column, Column, Column]:
+    return (
+        F.floor(raw / 10000).cast("int"),
+        (F.floor(raw / 100) % 100).cast("int"),
+        (raw % 100).cast("int"),
+    )
+
+
+def int_date_value(c: str | Column) -> Column:
+    """The date an eight-digit positive ``yyyyMMdd`` integer spells, or NULL if none.
+
+    Built from integer arithmetic and ``make_date`` rather than a text formatter:
+    the month must be 1-12 and the day must exist in that month.
+    """
+    raw = col(c)
+    year, month, day = _int_date_parts(raw)
+    month_ok = (month >= 1) & (month <= 12)
+    first_of_month = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
+    day_ok = (day >= 1) & (day <= F.dayofmonth(F.last_day(first_of_month)))
+    return F.when((raw > 0) & month_ok & day_ok, F.make_date(year, month, day))
+
+
 def parse_int_date(c: str | Column, strict: bool = True) -> Column:
     """Read an integer ``yyyyMMdd`` date.
 
@@ -110,12 +132,13 @@ def parse_int_date(c: str | Column, strict: bool = True) -> Column:
     and becomes NULL otherwise.
     """
     raw = col(c)
-    text = raw.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    parsed = int_date_value(raw)
     if strict:
         parsed = F.coalesce(
             parsed,
-            F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), text)).cast("date"),
+            F.raise_error(
+                F.concat(F.lit("impossible yyyyMMdd date: "), raw.cast("string"))
+            ).cast("date"),
         )
     return F.when(int_date_text_ok(raw), parsed)
 

@@ -21,6 +21,8 @@ shuffles.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,54 +49,69 @@ _COMPACT_DATE_TEXT = r"^[0-9]{8}$"
 TABLE_OF_FILE = dict(SOURCE_FILES)
 
 
-def _convert(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, failure reason or NULL) of one field's text."""
+def _value(text: Column, dtype: T.DataType) -> Column:
+    """The typed value of one field's text; NULL when empty or when it does not convert."""
     if isinstance(dtype, T.StringType):
-        return text, F.when(F.length(text) > MAX_TEXT_LENGTH, REASON_TOO_LONG)
+        return text
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        value = F.when(text.rlike(_INTEGER_TEXT), text.try_cast(dtype))
-        return value, F.when(text.isNotNull() & value.isNull(), REASON_BAD_INTEGER)
+        return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(dtype))
     if isinstance(dtype, T.DateType):
-        value = F.when(text.rlike(_ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd")).when(
+        return F.when(text.rlike(_ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd")).when(
             text.rlike(_COMPACT_DATE_TEXT), F.try_to_date(text, "yyyyMMdd")
         )
-        return value, F.when(text.isNotNull() & value.isNull(), REASON_BAD_DATE)
     raise TypeError(f"no text conversion for {dtype}")
 
 
+def _failure(text: Column, value: Column, dtype: T.DataType) -> Column:
+    """Why one field fails, or NULL when it converts."""
+    if isinstance(dtype, T.StringType):
+        return F.when(F.length(text) > MAX_TEXT_LENGTH, REASON_TOO_LONG)
+    reason = REASON_BAD_DATE if isinstance(dtype, T.DateType) else REASON_BAD_INTEGER
+    return F.when(text.isNotNull() & value.isNull(), reason)
+
+
+
 def type_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Type data lines (header already removed) against ``schema``.
 
     Returns the input columns, ``reason`` (NULL for a good line) and one column
     per schema field, holding the typed value (NULL on a rejected line).
+
+    The work is staged in projections (split once, then field texts, values,
+    and the reason) so that each line is split and each field converted once;
+    every step is a built-in expression inside whole-stage generated code.
+    The good and rejected line counts are observed as query metrics; a filter
+    on ``reason`` above them is not pushed back into the typing projections,
+    so selecting good or rejected lines does not type a line twice.
     """
-    fields = F.split(F.col("line"), ",", -1)
-    converted = [
-        _convert(F.nullif(F.get(fields, i), F.lit("")), field.dataType)
-        for i, field in enumerate(schema.fields)
-    ]
-    reason = F.when(F.size(fields) != len(schema), REASON_FIELD_COUNT).otherwise(
-        F.coalesce(*[r for _, r in converted])
+    keep = lines.columns
+    n = len(schema)
+    texts = [f"_text{i}" for i in range(n)]
+    split = lines.select(*keep, F.split(F.col("line"), ",", -1).alias("_fields"))
+    fields = split.select(
+        *keep,
+        (F.size("_fields") == n).alias("_count_ok"),
+        *[F.nullif(F.get(F.col("_fields"), i), F.lit("")).alias(texts[i]) for i in range(n)],
     )
-    checked = lines.select(
-        *lines.columns,
-        reason.alias("reason"),
-        *[v.cast(f.dataType).alias(f.name) for (v, _), f in zip(converted, schema.fields)],
+    values = fields.select(
+        *keep,
+        "_count_ok",
+        *texts,
+        *[_value(F.col(t), f.dataType).cast(f.dataType).alias(f.name) for t, f in zip(texts, schema.fields)],
     )
-    good = F.col("reason").isNull()
-    return checked.select(
-        *lines.columns, "reason", *[F.when(good, F.col(f.name)).alias(f.name) for f in schema.fields]
+    failures = [_failure(F.col(t), F.col(f.name), f.dataType) for t, f in zip(texts, schema.fields)]
+    reasons = values.select(
+        *keep,
+        F.when(~F.col("_count_ok"), REASON_FIELD_COUNT).otherwise(F.coalesce(*failures)).alias("reason"),
+        *schema.names,
     )
-
-
-def without_header(lines: DataFrame) -> DataFrame:
-    """Drop each file's first line (its lowest ``line_no``)."""
-    header = lines.groupBy("file_name").agg(F.min("line_no").alias("_header_no"))
-    return (
-        lines.join(F.broadcast(header), "file_name", "left")
-        .where(F.col("line_no") != F.col("_header_no"))
-        .drop("_header_no")
+    good = F.col("reason").isNull()
+    counted = reasons.observe(
+        f"typed_lines_{uuid.uuid4().hex}",
+        F.count_if(good).alias("good_lines"),
+        F.count_if(~good).alias("rejected_lines"),
     )
+    return counted.select(*keep, "reason", *[F.when(good, F.col(c)).alias(c) for c in schema.names])
 
 
 def file_lines(lines: DataFrame, file_name: str) -> DataFrame:
