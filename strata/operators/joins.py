@@ -91,6 +91,28 @@ def enrich_master(
     return out
 
 
+def resolve_keys(
+    fact: DataFrame,
+    dimensions: Sequence[tuple[DataFrame, Column, str, str]],
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Swap natural keys for surrogate keys with left joins.
+
+    Each dimension is ``(dim, fact_key, dim_natural_key_column, surrogate_column)``
+    where ``fact_key`` is an expression over the fact and the natural key is
+    matched through the same expression shape by the caller (pass folded keys for
+    text).  Only the natural and surrogate key columns of a dimension take part,
+    so the lookup stays narrow.  An orphan keeps its row with a NULL key; a
+    natural key repeated in a dimension repeats the fact row.
+    """
+    out = fact
+    for i, (dim, fact_key, natural, surrogate) in enumerate(dimensions):
+        name = f"_natural{i}"
+        narrow = dim.select(F.col(natural).alias(name), F.col(surrogate))
+        out = lookup_join(out, narrow, [fact_key], [F.col(name)], "left", max_broadcast_rows).drop(name)
+    return out
+
+
 def not_in(
     child: DataFrame,
     child_key: Column,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import fold_key, prefer_source
 from strata.operators.history import current_versions
-from strata.operators.joins import lookup_join
+from strata.operators.joins import enrich_master, lookup_join, resolve_keys
 from strata.operators.keys import with_surrogate_key
 from strata.schemas import GOLD
 
@@ -33,8 +33,11 @@ def customers_with_erp(customers: DataFrame, demographics: DataFrame, locations:
         F.col("gen").alias("erp_gender"),
     )
     loc = locations.select(F.col("cid").alias("_loc_cid"), F.col("cntry").alias("erp_country"))
-    with_demo = lookup_join(customers, demo, [fold_key("cst_key")], [fold_key("_demo_cid")])
-    joined = lookup_join(with_demo, loc, [fold_key("cst_key")], [fold_key("_loc_cid")])
+    joined = enrich_master(
+        customers,
+        [(demo, fold_key("cst_key"), fold_key("_demo_cid")),
+         (loc, fold_key("cst_key"), fold_key("_loc_cid"))],
+    )
     return joined.drop("_demo_cid", "_loc_cid")
 
 
@@ -106,11 +109,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     unmatched side gives a NULL key; a repeated dimension key repeats the line.
     Only the natural and surrogate key columns of each dimension take part.
     """
-    prod = products.select(F.col("product_number").alias("_p_number"), "product_key")
-    cust = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    with_prod = lookup_join(sales, prod, [fold_key("sls_prd_key")], [fold_key("_p_number")])
-    with_cust = lookup_join(with_prod, cust, [F.col("sls_cust_id")], [F.col("_c_id")])
-    return with_cust.select(
+    prod = products.select(fold_key("product_number").alias("_p_number"), "product_key")
+    keyed = resolve_keys(
+        sales,
+        [(prod, fold_key("sls_prd_key"), "_p_number", "product_key"),
+         (customers, F.col("sls_cust_id"), "customer_id", "customer_key")],
+    )
+    return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",
