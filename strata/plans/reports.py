@@ -40,7 +40,7 @@ from strata.functions.cleanse import (
 )
 from strata.operators import quality as Q
 from strata.operators.dedup import latest_per_key
-from strata.operators.history import next_start_end_date
+from strata.operators.history import version_end_dates
 from strata.operators.joins import lookup_join, not_in, unmatched_rows
 from strata.operators.keys import with_surrogate_key
 from strata.operators.profile import approx_key_cardinality as approx_cardinality
@@ -244,10 +244,8 @@ def latest_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_version_end_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each product version with the end date rebuilt from the next version's start."""
-    return bronze(spark, folder, "crm_prd_info").select(
-        "prd_id", "prd_key", "prd_start_date",
-        next_start_end_date(["prd_key"], "prd_start_date", ["prd_id"]).alias("valid_to"),
-    )
+    raw = bronze(spark, folder, "crm_prd_info").select("prd_id", "prd_key", "prd_start_date")
+    return version_end_dates(raw, ["prd_key"], "prd_start_date", "valid_to", ["prd_id"])
 
 
 def current_product_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Silver models: each cleans exactly one bronze table.
 
 Every model is one ``select`` over its bronze table, so each rule reads raw
-values only.  Customers shuffle once on ``cst_id`` (newest row per id) and
-products once on the raw product key (end-date window); the other four are
-map-only projections.  Every silver row carries the run's load time in
+values only.  Customers shuffle once on ``cst_id`` (newest row per id, combined
+map-side) and products on the raw product key (end dates, see
+``version_end_dates`` for hot keys); the other four are map-only projections.  Every silver row carries the run's load time in
 ``dwh_create_date``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.config import AsOf, as_of_literal
 from strata.functions.cleanse import (
@@ -31,7 +32,7 @@ from strata.functions.cleanse import (
     trim_spaces,
 )
 from strata.operators.dedup import latest_per_key
-from strata.operators.history import next_start_end_date
+from strata.operators.history import MAX_GROUP_ROWS, version_end_dates
 
 AUDIT = "dwh_create_date"
 
@@ -54,13 +55,18 @@ def silver_customers(crm_cust_info: DataFrame, as_of: AsOf) -> DataFrame:
     )
 
 
-def silver_products(crm_prd_info: DataFrame, as_of: AsOf) -> DataFrame:
+def silver_products(
+    crm_prd_info: DataFrame, as_of: AsOf, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Product versions with split key, default cost, decoded line and rebuilt end dates.
 
     End dates are computed over the raw key (category prefix included) before the
     key is replaced by its product number; the source end date is discarded.
     """
-    return crm_prd_info.select(
+    with_end = version_end_dates(
+        crm_prd_info, ["prd_key"], "prd_start_date", "_rebuilt_end", ["prd_id"], max_group_rows
+    )
+    return with_end.select(
         "prd_id",
         category_id("prd_key").alias("cat_id"),
         product_number("prd_key").alias("prd_key"),
@@ -68,7 +74,7 @@ def silver_products(crm_prd_info: DataFrame, as_of: AsOf) -> DataFrame:
         fill_default("prd_cost", 0).alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
         "prd_start_date",
-        next_start_end_date(["prd_key"], "prd_start_date", ["prd_id"]).alias("prd_end_date"),
+        F.col("_rebuilt_end").alias("prd_end_date"),
         as_of_literal(as_of).alias(AUDIT),
     )
 

@@ -52,6 +52,19 @@ def test_version_end_dates(spark):
     }
 
 
+def test_version_end_dates_hot_key_path_matches_window(spark):
+    # A hot key with most versions, tied and missing start dates, and a NULL key.
+    rows = [(i, "HOT", dt.date(2020, 1, 1) + dt.timedelta(days=i // 3) if i % 17 else None) for i in range(600)]
+    rows += [(1000 + i, f"K{i % 7}", dt.date(2021, 1, 1 + i % 20)) for i in range(60)]
+    rows += [(2000, None, dt.date(2022, 1, 1)), (2001, None, dt.date(2022, 2, 1))]
+    df = spark.createDataFrame(rows, "id long, k string, s date").repartition(4)
+    window = version_end_dates(df, ["k"], "s", "e", ["id"])
+    spread = version_end_dates(df, ["k"], "s", "e", ["id"], max_group_rows=10)
+    assert sorted(tuple(r) for r in window.collect()) == sorted(tuple(r) for r in spread.collect())
+    dated_current = [r for r in spread.collect() if r["k"] == "HOT" and r["e"] is None and r["s"] is not None]
+    assert len(dated_current) == 1
+
+
 def _keys(df):
     return sorted(r["k"] for r in df.select("k").collect())
 
