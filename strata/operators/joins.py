@@ -1,67 +1,135 @@
-"""Joins between a large table and a lookup, chosen by a checked size.
+"""Joins between a large table and a lookup, chosen by checked sizes.
 
 A lookup is broadcast only after ``fits_broadcast`` has proven it holds at most
-``max_rows`` rows.  A larger lookup is joined by shuffle, with the large side
-salted: its rows spread over ``salt_buckets`` buckets and the lookup is
-replicated once per bucket, so a natural key that holds a third of the large
-side is split across that many tasks instead of landing in one.
+``max_broadcast_rows`` rows; the large side then never moves.  A larger lookup
+is joined by shuffle, after the large side's hot keys are split off: one
+map-side-combined count over the key columns finds the keys holding more than
+``hot_key_rows`` rows; their rows are joined to their (few, size-checked)
+lookup rows by broadcast, without a shuffle, and only the remaining rows are
+shuffled, where no key can exceed that bound.  Rows with a NULL key can never
+match, so they bypass the shuffle too instead of all landing in one task.
+Results are the same as a plain join's whatever path is taken.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.config import BROADCAST_MAX_ROWS
 
+# A key holding more rows than this on the large side is joined map-side.
+HOT_KEY_ROWS = 1_000_000
+# Session settings that override the two bounds.
+BROADCAST_SETTING = "strata.join.broadcastMaxRows"
+HOT_KEY_SETTING = "strata.join.hotKeyRows"
 SALT_BUCKETS = 16
 _SALT = "_join_salt"
 
+_ANTI = ("left_anti", "anti", "leftanti")
+_SEMI = ("left_semi", "semi", "leftsemi")
+_LEFT = ("left", "left_outer", "leftouter")
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+
+def _limit(df: DataFrame, value: int | None, setting: str, default: int) -> int:
+    """An explicit bound, else the session setting, else the library default."""
+    if value is not None:
+        return value
+    configured = df.sparkSession.conf.get(setting, None)
+    return int(configured) if configured else default
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows.
 
     Reads at most ``max_rows + 1`` rows per partition, so the check stays cheap on
-    a large input.
+    a large input.  The bound defaults to the session setting
+    ``strata.join.broadcastMaxRows``, else ``BROADCAST_MAX_ROWS``.
     """
+    max_rows = _limit(df, max_rows, BROADCAST_SETTING, BROADCAST_MAX_ROWS)
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def _salted(lhs: DataFrame, rhs: DataFrame, lk: list[str], rk: list[str], how: str,
+            buckets: int, left_columns: list[str]) -> DataFrame:
+    """Shuffle join with the left side spread over ``buckets`` salts and the right replicated."""
+    salted_l = lhs.withColumn(
+        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left_columns]), F.lit(buckets))
+    )
+    salted_r = rhs.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    cond = [salted_l[a] == salted_r[b] for a, b in zip(lk, rk)]
+    cond.append(salted_l[_SALT] == salted_r[_SALT])
+    return salted_l.join(salted_r, cond, how)
+
+
+def _output(joined: DataFrame, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    if how in _ANTI or how in _SEMI:
+        return joined.select(*left.columns)
+    return joined.select(*left.columns, *right.columns)
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
     left_on: Sequence[Column],
     right_on: Sequence[Column],
     how: str = "left",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
+    max_broadcast_rows: int | None = None,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to a lookup ``right`` on paired key expressions.
 
-    ``left_on`` must be expressions over ``left`` and ``right_on`` over ``right``
-    (for instance ``fold_key`` of a text key).  Every left row keeps all of its
-    matches, and with ``how='left'`` an unmatched row keeps one row of NULLs.
+    ``left_on`` are expressions over ``left`` and ``right_on`` over ``right``
+    (for instance ``fold_key`` of a text key).  ``how`` is ``left``, ``inner``,
+    ``left_semi`` or ``left_anti``.  Every left row keeps all of its matches, and
+    with ``how='left'`` an unmatched row keeps one row of NULLs.  Both bounds
+    default to session settings (``strata.join.broadcastMaxRows``,
+    ``strata.join.hotKeyRows``), else to the library defaults.
     """
+    max_broadcast_rows = _limit(left, max_broadcast_rows, BROADCAST_SETTING, BROADCAST_MAX_ROWS)
+    hot_key_rows = _limit(left, hot_key_rows, HOT_KEY_SETTING, HOT_KEY_ROWS)
     lk = [f"_lk{i}" for i in range(len(left_on))]
     rk = [f"_rk{i}" for i in range(len(right_on))]
     lhs = left.select("*", *[e.alias(n) for e, n in zip(left_on, lk)])
     rhs = right.select("*", *[e.alias(n) for e, n in zip(right_on, rk)])
+
+    def join(a: DataFrame, b: DataFrame, broadcast: bool) -> DataFrame:
+        cond = [a[x] == b[y] for x, y in zip(lk, rk)]
+        return a.join(F.broadcast(b) if broadcast else b, cond, how)
+
     if fits_broadcast(right, max_broadcast_rows):
-        cond = [lhs[a] == rhs[b] for a, b in zip(lk, rk)]
-        joined = lhs.join(F.broadcast(rhs), cond, how)
+        return _output(join(lhs, rhs, True), left, right, how)
+
+    any_null = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in lk])
+    keyed = lhs.where(~any_null)
+    unkeyed = lhs.where(any_null)
+    hot = (
+        keyed.groupBy(*lk).agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_key_rows)
+        .select(*[F.col(a).alias(b) for a, b in zip(lk, rk)])
+    )
+    parts = []
+    if fits_broadcast(hot, max_broadcast_rows):
+        hot_l = hot.select(*[F.col(b).alias(a) for a, b in zip(lk, rk)])
+        hot_rows = keyed.join(F.broadcast(hot_l), lk, "left_semi")
+        cold_rows = keyed.join(F.broadcast(hot_l), lk, "left_anti")
+        hot_lookup = rhs.join(F.broadcast(hot), rk, "left_semi")
+        if fits_broadcast(hot_lookup, max_broadcast_rows):
+            parts.append(join(hot_rows, hot_lookup, True))
+        else:
+            parts.append(_salted(hot_rows, hot_lookup, lk, rk, how, SALT_BUCKETS, left.columns))
+        parts.append(join(cold_rows, rhs, False))
     else:
-        salted_l = lhs.withColumn(
-            _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets))
-        )
-        salted_r = rhs.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        cond = [salted_l[a] == salted_r[b] for a, b in zip(lk, rk)]
-        cond.append(salted_l[_SALT] == salted_r[_SALT])
-        joined = salted_l.join(salted_r, cond, how)
-    if how in ("left_anti", "left_semi", "anti", "semi", "leftanti", "leftsemi"):
-        return joined.select(*left.columns)
-    return joined.select(*left.columns, *right.columns)
+        parts.append(_salted(keyed, rhs, lk, rk, how, SALT_BUCKETS, left.columns))
+    out = [_output(p, left, right, how) for p in parts]
+    if how in _ANTI or how in _LEFT:
+        # A NULL key matches nothing: kept as is by an anti join, padded by a left join.
+        pad = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+        out.append(unkeyed.select(*left.columns, *(pad if how in _LEFT else [])))
+    return reduce(lambda a, b: a.unionByName(b), out)
 
 
 def left_lookup(
@@ -69,7 +137,7 @@ def left_lookup(
     lookup: DataFrame,
     df_key: Column,
     lookup_key: Column,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left equi-join on one key; unmatched rows get NULL lookup attributes."""
     return lookup_join(df, lookup, [df_key], [lookup_key], "left", max_broadcast_rows)
@@ -78,7 +146,7 @@ def left_lookup(
 def enrich_master(
     master: DataFrame,
     sources: Sequence[tuple[DataFrame, Column, Column]],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Chain left joins from one master table to several source systems.
 
@@ -94,7 +162,7 @@ def enrich_master(
 def resolve_keys(
     fact: DataFrame,
     dimensions: Sequence[tuple[DataFrame, Column, str, str]],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Swap natural keys for surrogate keys with left joins.
 
@@ -118,7 +186,7 @@ def not_in(
     child_key: Column,
     parent: DataFrame,
     parent_key: Column,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Rows of ``child`` whose key is ``NOT IN`` the parent's keys, with SQL's NULL rules.
 
@@ -144,7 +212,7 @@ def not_in(
 def unmatched_rows(
     df: DataFrame,
     lookups: Sequence[tuple[DataFrame, Column, str]],
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose key is NULL or finds no row in at least one lookup.
 

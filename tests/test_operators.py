@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
@@ -114,15 +116,20 @@ def _fold(c):
     return F.upper(F.rtrim(F.col(c)))
 
 
-def test_lookup_join_salted_equals_broadcast(spark):
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limits", [(2, 50), (1, 50), (0, 50), (2, 10_000), (3, 50)])
+def test_lookup_join_paths_agree(spark, how, limits):
+    # limits: (largest broadcast lookup, hot key bound); "a" is the hot key.
     big, small = _lookup_rows(spark)
-    b = lookup_join(big, small, [_fold("key")], [_fold("rk")], "left")
-    s = lookup_join(big, small, [_fold("key")], [_fold("rk")], "left", max_broadcast_rows=0, salt_buckets=4)
-    rows_b = sorted((tuple(r) for r in b.collect()), key=str)
-    rows_s = sorted((tuple(r) for r in s.collect()), key=str)
+    plain = lookup_join(big, small, [_fold("key")], [_fold("rk")], how)
+    split = lookup_join(big, small, [_fold("key")], [_fold("rk")], how,
+                        max_broadcast_rows=limits[0], hot_key_rows=limits[1])
+    rows_b = sorted((tuple(r) for r in plain.collect()), key=str)
+    rows_s = sorted((tuple(r) for r in split.collect()), key=str)
     assert rows_b == rows_s
-    # 202 rows of "a"/"A " each match two lookup rows; b matches B; NULL and c keep one row.
-    assert len(rows_b) == 202 * 2 + 1 + 1 + 1
+    if how == "left":
+        # 202 rows of "a"/"A " each match two lookup rows; b matches B; NULL and c keep one row.
+        assert len(rows_b) == 202 * 2 + 1 + 1 + 1
 
 
 def test_lookup_join_anti(spark):

@@ -15,3 +15,21 @@ def test_report_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     problem = oracle.diff(getattr(R, name)(spark, folder), folder, oracle.sql_text(name))
     assert problem is None, problem
+
+
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Force every lookup join onto the shuffle path, with hot keys split off."""
+    spark.conf.set("strata.join.broadcastMaxRows", "5")
+    spark.conf.set("strata.join.hotKeyRows", "200")
+    yield
+    spark.conf.unset("strata.join.broadcastMaxRows")
+    spark.conf.unset("strata.join.hotKeyRows")
+
+
+@pytest.mark.parametrize("name", ["fact_sales", "dim_customers", "sales_by_category_year",
+                                  "orphan_references", "erp_ids_not_in_crm", "star_integrity_orphans"])
+def test_report_matches_sql_without_broadcast(spark, shuffled_joins, name):
+    folder = data_dir("odd")
+    problem = oracle.diff(getattr(R, name)(spark, folder), folder, oracle.sql_text(name))
+    assert problem is None, problem
