@@ -17,6 +17,7 @@ def _typed(spark, lines, table):
 
 
 def test_sales_line_edge_cases(spark):
+    # Made-up sales lines for the test, several deliberately malformed.
     lines = [
         "SO1,P-1,11000,20240101,2024-01-09,20240115,50,2,25",      # good, both date forms
         'SO2,"P-2 ",,20240101,,,,,',                                # quotes and spaces kept, empty -> NULL
@@ -48,6 +49,7 @@ def test_typing_matches_brute_force(spark):
 
 
 def test_read_delivery_files_crlf(spark, scratch_dir):
+    # A made-up delivery of the six files with Windows line ends.
     folder = Path(scratch_dir)
     files = {
         "cust_info.csv": "id,key,f,l,m,g,d\r\n1,CX1, Ann ,Lee,M,F,2020-01-01\r\n",

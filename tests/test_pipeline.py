@@ -39,6 +39,7 @@ def test_file_over_reject_limit_keeps_old_table(spark, scratch_dir):
     P.load_bronze(spark.createDataFrame(good, LINES_SCHEMA), wh, max_errors=0)
     before = _rows(wh.read(BRONZE_LAYER, "erp_px_cat_g1v2"))
     assert before == [("CP_TN", "Camping", "Tents", "Yes")]
+    # Made-up delivery with one malformed line.
     bad = good[:1] + [("PX_CAT_G1V2.csv", 2, "CP_XX,too,many,fields,here"), ("PX_CAT_G1V2.csv", 3, "CP_SB,Camping,Bags,No")]
     loads = P.load_bronze(spark.createDataFrame(bad, LINES_SCHEMA), wh, max_errors=0)
     cat = [x for x in loads if x.target_table == "erp_px_cat_g1v2"][0]
@@ -50,6 +51,7 @@ def test_file_over_reject_limit_keeps_old_table(spark, scratch_dir):
 
 def test_refresh_stops_before_silver_on_failed_file(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
+    # Made-up customer file whose only data line is malformed.
     lines = [("cust_info.csv", 1, "h"), ("cust_info.csv", 2, "not,enough")]
     with pytest.raises(P.LoadError):
         P.refresh_warehouse(spark.createDataFrame(lines, LINES_SCHEMA), wh, AS_OF, max_errors=0)
