@@ -162,3 +162,57 @@ def sales_by_category_year(sales: DataFrame, products: DataFrame, categories: Da
         F.sum(F.col("_q") * m).cast("long").alias("quantity"),
         F.sum(F.col("_a") * m).cast("long").alias("sales_amount"),
     )
+
+
+def sales_by_country_year(sales: DataFrame, products: DataFrame, categories: DataFrame,
+                          customers_joined: DataFrame) -> DataFrame:
+    """Lines, quantity and amount per customer country and order year over the star.
+
+    Equal to grouping ``fact_sales`` joined to ``dim_customers`` by country, with
+    the same pre-aggregation as ``sales_by_category_year``: sales per (product
+    number, customer id, year) count once per matching product row and once per
+    matching customer row, each customer row carrying its country.
+    """
+    groups = sales.groupBy(
+        fold_key("sls_prd_key").alias("_pk"),
+        F.col("sls_cust_id").alias("_cid"),
+        F.year("sls_order_date").alias("order_year"),
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("sls_quantity").alias("_q"),
+        F.sum("sls_sales").alias("_a"),
+    )
+    prod = current_products(products, categories).groupBy(
+        fold_key("product_number").alias("_p_number")
+    ).agg(F.count(F.lit(1)).alias("_pm"))
+    countries = customers_joined.groupBy(
+        F.col("cst_id").alias("_c_id"), F.col("erp_country").alias("country")
+    ).agg(F.count(F.lit(1)).alias("_cm"))
+    with_prod = lookup_join(groups, prod, [F.col("_pk")], [F.col("_p_number")])
+    with_country = lookup_join(with_prod, countries, [F.col("_cid")], [F.col("_c_id")])
+    m = F.coalesce(F.col("_pm"), F.lit(1)) * F.coalesce(F.col("_cm"), F.lit(1))
+    return with_country.groupBy("country", "order_year").agg(
+        F.sum(F.col("_n") * m).cast("long").alias("lines"),
+        F.sum(F.col("_q") * m).cast("long").alias("quantity"),
+        F.sum(F.col("_a") * m).cast("long").alias("sales_amount"),
+    )
+
+
+def shipping_delay_by_category(fact: DataFrame, products: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Days from order to shipment per product category, over the star.
+
+    For fact rows with both dates: lines, average and longest delay in days,
+    and lines shipped more than ``late_after_days`` days after the order.
+    Lines whose product has no category, or no product, form the NULL category.
+    """
+    cats = products.select(F.col("product_key").alias("_pkey"), "category")
+    dated = fact.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()).select(
+        "product_key", F.datediff("shipping_date", "order_date").alias("_days")
+    )
+    joined = lookup_join(dated, cats, [F.col("product_key")], [F.col("_pkey")])
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.round(F.avg("_days"), 4).alias("avg_days_to_ship"),
+        F.max("_days").alias("max_days_to_ship"),
+        F.count_if(F.col("_days") > late_after_days).alias("late_lines"),
+    )

@@ -340,6 +340,22 @@ def sales_by_category_year(spark: SparkSession, folder: str, as_of: AsOf = REPOR
     )
 
 
+def sales_by_country_year(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Sales lines, quantity and amount per customer country and order year."""
+    s = _silver_set(spark, folder, as_of)
+    joined = G.customers_with_erp(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return G.sales_by_country_year(
+        s["crm_sales_details"], s["crm_prd_info"], s["erp_px_cat_g1v2"], joined
+    )
+
+
+def shipping_delay_by_category(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
+                               late_after_days: int = 7) -> DataFrame:
+    """Order-to-shipment delay per product category: lines, mean, longest, late lines."""
+    fact, products, _ = _star(spark, folder, as_of)
+    return G.shipping_delay_by_category(fact, products, late_after_days)
+
+
 def customer_order_counts(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Orders, lines, repaired amount and first and last order date per customer id."""
     sales = silver(spark, folder, "crm_sales_details", as_of)
