@@ -1,9 +1,8 @@
 """Reading source tables and keeping the warehouse's layered Parquet tables.
 
 A ``Warehouse`` is a root folder on shared storage with one Parquet table per
-layer and name (``<root>/<layer>/<table>``).  Tables are replaced with a staged
-full refresh: the new contents are first written completely to a staging
-folder, and only then copied over the old contents, so a failure while the
+layer and name (``<root>/<layer>/<table>``).  Tables are replaced with a full
+refresh that Spark stages and swaps in at job commit, so a failure while the
 new contents are computed leaves the table as it was.
 """
 
@@ -56,36 +55,74 @@ def _delete_own_folder(spark: SparkSession, path: str) -> None:
 
 
 class Warehouse:
-    """The bronze, silver and gold Parquet tables under one root folder."""
+    """The bronze, silver and gold Parquet tables under one root folder.
+
+    A table's rows live in ``<root>/<layer>/<table>/contents=current``: one
+    partition of a table partitioned by a constant.  ``replace`` writes with
+    dynamic partition overwrite, so Spark writes the new files to its own
+    staging folder and swaps them in for the old partition only when the job
+    commits.  If computing the new rows fails, the old rows stay, and the rows
+    are written once.
+    """
+
+    PARTITION = "contents"
+    CURRENT = "current"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def path(self, layer: str, table: str) -> str:
+        """The folder of a table."""
         return f"{self.root}/{layer}/{table}"
 
+    def data_path(self, layer: str, table: str) -> str:
+        """The folder holding a table's current rows."""
+        return f"{self.path(layer, table)}/{self.PARTITION}={self.CURRENT}"
+
     def exists(self, layer: str, table: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(layer, table)).schema
+            self.spark.read.parquet(self.data_path(layer, table)).schema
             return True
         except AnalysisException:
             return False
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(layer, table))
+        return reader.parquet(self.data_path(layer, table))
 
     def recreate(self, layer: str, table: str, schema: T.StructType) -> None:
         """Replace a table with an empty one of the given schema."""
         empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("overwrite").parquet(self.path(layer, table))
+        empty.write.mode("overwrite").parquet(self.data_path(layer, table))
+
+    def replace(self, layer: str, table: str, df: DataFrame) -> int:
+        """Full refresh: the table ends up holding exactly ``df``'s rows.
+
+        If computing ``df`` fails, the table keeps its previous contents.
+        Returns the number of rows written, observed during the write.
+        """
+        obs = Observation(f"replace_{uuid.uuid4().hex}")
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        (
+            counted.withColumn(self.PARTITION, F.lit(self.CURRENT))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.PARTITION)
+            .parquet(self.path(layer, table))
+        )
+        rows = int(obs.get["rows"])
+        if rows == 0:
+            # An empty result writes no partition, so nothing was swapped in.
+            self.recreate(layer, table, df.schema)
+        return rows
 
     def stage(self, df: DataFrame, label: str) -> tuple[str, int]:
         """Write ``df`` completely to a new staging folder; return it and its row count.
 
-        The row count is observed during the write, so it costs no extra pass.
-        A staging folder left by a failed write is removed.
+        For loads that decide after computing whether to publish (the reject
+        limit of the bronze load).  A staging folder left by a failed write is
+        removed.
         """
         staging = f"{self.root}/_staging/{label}/{uuid.uuid4().hex}"
         obs = Observation(f"stage_{uuid.uuid4().hex}")
@@ -99,25 +136,14 @@ class Warehouse:
         return staging, int(obs.get["rows"])
 
     def publish_staged(self, layer: str, table: str, staged: DataFrame) -> None:
-        """Overwrite a table with rows read from a complete staging copy."""
-        staged.write.mode("overwrite").parquet(self.path(layer, table))
+        """Replace a table with rows read from a complete staging copy."""
+        self.replace(layer, table, staged)
 
     def discard(self, staging: str) -> None:
         _delete_own_folder(self.spark, staging)
 
-    def replace(self, layer: str, table: str, df: DataFrame) -> int:
-        """Staged full refresh: the table ends up holding exactly ``df``'s rows.
-
-        If computing ``df`` fails, the table keeps its previous contents.
-        Returns the number of rows written.
-        """
-        staging, rows = self.stage(df, f"{layer}/{table}")
-        self.publish_staged(layer, table, self.spark.read.parquet(staging))
-        self.discard(staging)
-        return rows
-
     def append(self, layer: str, table: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(layer, table))
+        df.write.mode("append").parquet(self.data_path(layer, table))
 
     def publish_view(self, layer: str, table: str, view_name: str | None = None) -> DataFrame:
         """Make a table readable by name in SQL as a temporary view."""
