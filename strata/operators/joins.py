@@ -1,37 +1,37 @@
 """Joins between a large table and a lookup, chosen by checked sizes.
 
-A lookup is broadcast only after ``fits_broadcast`` has proven it holds at most
-``max_broadcast_rows`` rows; the large side then never moves.  A larger lookup
-is joined by shuffle, after the large side's hot keys are split off: one
-map-side-combined count over the key columns finds the keys holding more than
-``hot_key_rows`` rows; their rows are joined to their (few, size-checked)
-lookup rows by broadcast, without a shuffle, and only the remaining rows are
-shuffled, where no key can exceed that bound.  Rows with a NULL key can never
-match, so they bypass the shuffle too instead of all landing in one task.
-Results are the same as a plain join's whatever path is taken.
+A lookup is broadcast only after ``fits_broadcast`` has counted it and found at
+most ``max_broadcast_rows`` rows; the large side then never moves.  A larger
+lookup is joined by shuffle on the key and a salt.  One count over the large
+side's key columns (combined map-side) finds the keys holding more than
+``hot_key_rows`` rows; those keys, and NULL keys (which can never match), are
+spread over enough salt buckets that no bucket holds more than about
+``hot_key_rows`` of their rows, and only the lookup rows of hot keys are
+replicated once per bucket.  Every other key keeps salt 0, so the large side
+is read once and shuffled once.  Results equal a plain join's on every path.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.config import BROADCAST_MAX_ROWS
+from strata.config import BROADCAST_MAX_ROWS, checkpoint_dir
 
-# A key holding more rows than this on the large side is joined map-side.
+# A key holding more rows than this on the large side is spread over salts.
 HOT_KEY_ROWS = 1_000_000
 # Session settings that override the two bounds.
 BROADCAST_SETTING = "strata.join.broadcastMaxRows"
 HOT_KEY_SETTING = "strata.join.hotKeyRows"
-SALT_BUCKETS = 16
-_SALT = "_join_salt"
 
+_SALT = "_join_salt"
+_HOT = "_join_hot"
 _ANTI = ("left_anti", "anti", "leftanti")
 _SEMI = ("left_semi", "semi", "leftsemi")
-_LEFT = ("left", "left_outer", "leftouter")
 
 
 def _limit(df: DataFrame, value: int | None, setting: str, default: int) -> int:
@@ -45,24 +45,13 @@ def _limit(df: DataFrame, value: int | None, setting: str, default: int) -> int:
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows per partition, so the check stays cheap on
-    a large input.  The bound defaults to the session setting
-    ``strata.join.broadcastMaxRows``, else ``BROADCAST_MAX_ROWS``.
+    An exact distributed count: each task sends one partial count, so the check
+    costs one pass over ``df`` and never gathers rows in one place.  The bound
+    defaults to the session setting ``strata.join.broadcastMaxRows``, else
+    ``BROADCAST_MAX_ROWS``.
     """
     max_rows = _limit(df, max_rows, BROADCAST_SETTING, BROADCAST_MAX_ROWS)
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _salted(lhs: DataFrame, rhs: DataFrame, lk: list[str], rk: list[str], how: str,
-            buckets: int, left_columns: list[str]) -> DataFrame:
-    """Shuffle join with the left side spread over ``buckets`` salts and the right replicated."""
-    salted_l = lhs.withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left_columns]), F.lit(buckets))
-    )
-    salted_r = rhs.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    cond = [salted_l[a] == salted_r[b] for a, b in zip(lk, rk)]
-    cond.append(salted_l[_SALT] == salted_r[_SALT])
-    return salted_l.join(salted_r, cond, how)
+    return df.count() <= max_rows
 
 
 def _output(joined: DataFrame, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -90,46 +79,50 @@ def lookup_join(
     ``strata.join.hotKeyRows``), else to the library defaults.
     """
     max_broadcast_rows = _limit(left, max_broadcast_rows, BROADCAST_SETTING, BROADCAST_MAX_ROWS)
-    hot_key_rows = _limit(left, hot_key_rows, HOT_KEY_SETTING, HOT_KEY_ROWS)
+    hot_key_rows = max(1, _limit(left, hot_key_rows, HOT_KEY_SETTING, HOT_KEY_ROWS))
     lk = [f"_lk{i}" for i in range(len(left_on))]
     rk = [f"_rk{i}" for i in range(len(right_on))]
     lhs = left.select("*", *[e.alias(n) for e, n in zip(left_on, lk)])
     rhs = right.select("*", *[e.alias(n) for e, n in zip(right_on, rk)])
 
-    def join(a: DataFrame, b: DataFrame, broadcast: bool) -> DataFrame:
-        cond = [a[x] == b[y] for x, y in zip(lk, rk)]
-        return a.join(F.broadcast(b) if broadcast else b, cond, how)
-
     if fits_broadcast(right, max_broadcast_rows):
-        return _output(join(lhs, rhs, True), left, right, how)
+        cond = [lhs[a] == rhs[b] for a, b in zip(lk, rk)]
+        return _output(lhs.join(F.broadcast(rhs), cond, how), left, right, how)
 
-    any_null = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in lk])
-    keyed = lhs.where(~any_null)
-    unkeyed = lhs.where(any_null)
+    checkpoint_dir(left.sparkSession)
     hot = (
-        keyed.groupBy(*lk).agg(F.count(F.lit(1)).alias("_rows"))
+        lhs.groupBy(*lk).agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > hot_key_rows)
-        .select(*[F.col(a).alias(b) for a, b in zip(lk, rk)])
+        .checkpoint(eager=True)
     )
-    parts = []
-    if fits_broadcast(hot, max_broadcast_rows):
-        hot_l = hot.select(*[F.col(b).alias(a) for a, b in zip(lk, rk)])
-        hot_rows = keyed.join(F.broadcast(hot_l), lk, "left_semi")
-        cold_rows = keyed.join(F.broadcast(hot_l), lk, "left_anti")
-        hot_lookup = rhs.join(F.broadcast(hot), rk, "left_semi")
-        if fits_broadcast(hot_lookup, max_broadcast_rows):
-            parts.append(join(hot_rows, hot_lookup, True))
-        else:
-            parts.append(_salted(hot_rows, hot_lookup, lk, rk, how, SALT_BUCKETS, left.columns))
-        parts.append(join(cold_rows, rhs, False))
+    stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.max("_rows").alias("top")).first()
+    if stats["keys"] == 0:
+        cond = [lhs[a] == rhs[b] for a, b in zip(lk, rk)]
+        return _output(lhs.join(rhs, cond, how), left, right, how)
+
+    buckets = max(2, math.ceil(stats["top"] / hot_key_rows))
+    any_null = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in lk])
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
+    hot_keys = hot.where(~any_null).select(*lk, F.lit(True).alias(_HOT))
+    if stats["keys"] <= max_broadcast_rows:
+        # Flag hot keys on both sides map-side; only their lookup rows are replicated.
+        flagged_l = lhs.join(F.broadcast(hot_keys), lk, "left")
+        salt_l = F.when(F.col(_HOT) | any_null, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+        flagged_r = rhs.join(
+            F.broadcast(hot_keys.select(*[F.col(a).alias(b) for a, b in zip(lk, rk)], _HOT)), rk, "left"
+        )
+        salt_r = F.explode(F.when(F.col(_HOT), all_salts).otherwise(F.array(F.lit(0))))
     else:
-        parts.append(_salted(keyed, rhs, lk, rk, how, SALT_BUCKETS, left.columns))
-    out = [_output(p, left, right, how) for p in parts]
-    if how in _ANTI or how in _LEFT:
-        # A NULL key matches nothing: kept as is by an anti join, padded by a left join.
-        pad = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-        out.append(unkeyed.select(*left.columns, *(pad if how in _LEFT else [])))
-    return reduce(lambda a, b: a.unionByName(b), out)
+        # Too many hot keys to flag by broadcast: spread every key.
+        flagged_l, flagged_r = lhs, rhs
+        salt_l = F.pmod(row_hash, F.lit(buckets))
+        salt_r = F.explode(all_salts)
+    salted_l = flagged_l.withColumn(_SALT, salt_l)
+    salted_r = flagged_r.withColumn(_SALT, salt_r)
+    cond = [salted_l[a] == salted_r[b] for a, b in zip(lk, rk)]
+    cond.append(salted_l[_SALT] == salted_r[_SALT])
+    return _output(salted_l.join(salted_r, cond, how), left, right, how)
 
 
 def left_lookup(
