@@ -23,6 +23,7 @@ from strata.functions.cleanse import (
     product_number,
     repair_amount,
     repair_price,
+    seconds_between,
     standardize_country,
     strip_prefix,
     strip_separators,
@@ -52,6 +53,7 @@ __all__ = [
     "product_number",
     "repair_amount",
     "repair_price",
+    "seconds_between",
     "standardize_country",
     "strip_prefix",
     "strip_separators",

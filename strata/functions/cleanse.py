@@ -206,3 +206,10 @@ def differs_from_trimmed(c: str | Column) -> Column:
     """Leading or trailing spaces are present (NULL does not count)."""
     raw = col(c)
     return raw != F.trim(raw)
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, counting second boundaries crossed."""
+    return F.timestamp_diff(
+        "SECOND", F.date_trunc("second", col(start)), F.date_trunc("second", col(end))
+    )

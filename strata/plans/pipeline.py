@@ -1,9 +1,9 @@
 """Load jobs: delivery to bronze, bronze to silver, silver to gold, and the run log.
 
-Each job refreshes whole tables.  A table is replaced only after its new
-contents have been written completely to a staging folder, so a failure leaves
-the previous contents in place, and rerunning a job (or the whole refresh)
-after a stop gives the same tables as one clean run.  Every table step and
+Each job refreshes whole tables.  A table's new contents are staged by the
+write and swapped in only when it commits (``Warehouse.replace``), so a failure
+leaves the previous contents in place, and rerunning a job (or the whole
+refresh) after a stop gives the same tables as one clean run.  Every table step and
 every layer is logged as a row appended to the run log table.
 
 Tables are written in a fixed order (customers, products, sales, demographics,
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.config import AsOf, now_as_of
+from strata.functions.cleanse import seconds_between
 from strata.plans import gold as G
 from strata.plans.silver import SILVER_MODELS
 from strata.schemas import BRONZE, SILVER, SOURCE_FILES, TABLE_ORDER
@@ -55,11 +56,6 @@ class LoadError(RuntimeError):
     """A load step failed; the message names the layer and table."""
 
 
-def _seconds_between(start: float, end: float) -> int:
-    """Whole seconds between two instants, counting second boundaries crossed."""
-    return int(end) - int(start)
-
-
 @dataclass
 class RunLog:
     """Step timings of one run, appended to the warehouse's run log table."""
@@ -73,9 +69,8 @@ class RunLog:
         end = time.time()
         self.rows.append(
             (
-                self.run_id, layer, table, rows, _seconds_between(start, end), status, error,
-                dt.datetime.fromtimestamp(start).replace(microsecond=0),
-                dt.datetime.fromtimestamp(end).replace(microsecond=0),
+                self.run_id, layer, table, rows, None, status, error,
+                dt.datetime.fromtimestamp(start), dt.datetime.fromtimestamp(end),
             )
         )
 
@@ -83,7 +78,10 @@ class RunLog:
         """Append the recorded rows to the log table (earlier runs' rows stay)."""
         if self.rows:
             spark = self.warehouse.spark
-            self.warehouse.append(LOG_LAYER, LOG_TABLE, spark.createDataFrame(self.rows, LOG_SCHEMA))
+            steps = spark.createDataFrame(self.rows, LOG_SCHEMA).withColumn(
+                "seconds", seconds_between("started_at", "finished_at")
+            )
+            self.warehouse.append(LOG_LAYER, LOG_TABLE, steps.select(*LOG_SCHEMA.names))
             self.rows = []
 
 
@@ -110,8 +108,9 @@ def load_bronze(
     """Type one delivery of the six source files into the six bronze tables.
 
     ``lines`` holds ``file_name, line_no, line``.  Per file, all lines are typed
-    and written once to staging while their good and rejected counts are
-    observed.  Rejected lines are kept in the ``rejects`` layer with line number
+    and written once to a staging folder while their good and rejected counts
+    are observed, because whether the table may be replaced is known only
+    after typing.  Rejected lines are kept in the ``rejects`` layer with line number
     and reason.  A file with more than ``max_errors`` rejects fails and its
     bronze table keeps its previous contents; otherwise the table is replaced
     by the good lines.

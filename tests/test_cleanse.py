@@ -133,3 +133,13 @@ def test_int_divide_truncates_toward_zero(spark):
     df = spark.createDataFrame([(7, 2), (-7, 2), (7, -2), (5, 0), (None, 3)], "a int, b int")
     got = [r[0] for r in df.select(C.int_divide("a", "b")).collect()]
     assert got == [3, -3, -3, None, None]
+
+
+def test_seconds_between_counts_boundaries(spark):
+    df = spark.createDataFrame(
+        [(dt.datetime(2026, 1, 1, 0, 0, 0, 900000), dt.datetime(2026, 1, 1, 0, 0, 1, 100000)),
+         (dt.datetime(2026, 1, 1, 0, 0, 0, 100000), dt.datetime(2026, 1, 1, 0, 0, 0, 900000)),
+         (dt.datetime(2026, 1, 1, 0, 0, 59), dt.datetime(2026, 1, 1, 0, 2, 0))],
+        "a timestamp_ntz, b timestamp_ntz",
+    )
+    assert [r[0] for r in df.select(C.seconds_between("a", "b")).collect()] == [1, 0, 61]
