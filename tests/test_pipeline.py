@@ -1,5 +1,7 @@
 """Load jobs: full refreshes, reject limits, rerun safety, run log, staged replace."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 from conftest import data_dir
@@ -8,7 +10,7 @@ import brute
 from strata.plans import pipeline as P
 from strata.plans import reports as R
 from strata.schemas import BRONZE, SOURCE_FILES, TABLE_ORDER
-from strata.sources.delivery import LINES_SCHEMA
+from strata.sources.delivery import LINES_SCHEMA, read_delivery_files
 from strata.sources.tables import BRONZE_LAYER, GOLD_LAYER, SILVER_LAYER, Warehouse
 
 AS_OF = "2026-01-01 00:00:00"
@@ -132,3 +134,21 @@ def test_staged_replace_keeps_old_rows_on_failure(spark, scratch_dir):
     wh.replace(BRONZE_LAYER, "t", new)
     wh.replace(BRONZE_LAYER, "t", new)
     assert _rows(wh.read(BRONZE_LAYER, "t")) == [(3, "new")]
+
+
+def test_refresh_from_csv_files_equals_refresh_from_lines(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    lines = R.delivery_lines(spark, folder)
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    for file_name, _ in SOURCE_FILES:
+        rows = lines.where(F.col("file_name") == file_name).orderBy("line_no").collect()
+        with open(f"{landing}/{file_name}", "w", encoding="utf-8", newline="") as out:
+            out.write("\r\n".join(r["line"] for r in rows) + "\r\n")
+    from_files = Warehouse(spark, f"{scratch_dir}/from_files")
+    from_lines = Warehouse(spark, f"{scratch_dir}/from_lines")
+    a = P.refresh_warehouse(read_delivery_files(spark, landing), from_files, AS_OF)
+    b = P.refresh_warehouse(lines, from_lines, AS_OF)
+    assert a == b
+    for table in P.GOLD_OBJECTS:
+        assert _rows(from_files.read(GOLD_LAYER, table)) == _rows(from_lines.read(GOLD_LAYER, table))
