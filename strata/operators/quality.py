@@ -9,6 +9,7 @@ rows is collapsed before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -201,8 +202,68 @@ def profile_conflicts(df: DataFrame, a: str, b: str, resolved: Column) -> DataFr
     )
 
 
+@dataclass(frozen=True)
+class RowCheck:
+    """Counts the rows matching ``flagged``."""
+
+    name: str
+    flagged: Column
+
+
+@dataclass(frozen=True)
+class ValueCheck:
+    """Counts the distinct ``value`` texts among rows matching ``where``.
+
+    With ``repeated_or_null`` only values held by more than one row, or NULL,
+    count (a primary-key check).
+    """
+
+    name: str
+    value: Column
+    where: Column | None = None
+    repeated_or_null: bool = False
+
+
+def check_summary(df: DataFrame, checks: Sequence[RowCheck | ValueCheck]) -> DataFrame:
+    """Violation counts of many checks over one table in a single pass.
+
+    Every row emits one (check, value) cell per check that applies to it; one
+    aggregate, combined map-side, groups the cells, and each check's count is
+    read from its groups.  The table is scanned once however many checks run.
+    Columns: check, violations; every check appears, with 0 when it finds nothing.
+    """
+    cells = []
+    for c in checks:
+        if isinstance(c, RowCheck):
+            cond, value = c.flagged, F.lit(None).cast("string")
+        else:
+            cond = F.lit(True) if c.where is None else c.where
+            value = c.value.cast("string")
+        cells.append(F.when(cond, F.struct(F.lit(c.name).alias("check"), value.alias("value"))))
+    emitted = df.select(
+        F.explode(F.filter(F.array(*cells), lambda cell: cell.isNotNull())).alias("cell")
+    )
+    groups = emitted.groupBy("cell.check", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    row_checks = [c.name for c in checks if isinstance(c, RowCheck)]
+    key_checks = [c.name for c in checks if isinstance(c, ValueCheck) and c.repeated_or_null]
+    counted = (
+        F.when(F.col("check").isin(row_checks), F.col("n"))
+        .when(F.col("check").isin(key_checks), ((F.col("n") > 1) | F.col("value").isNull()).cast("long"))
+        .otherwise(F.lit(1))
+    ) if row_checks or key_checks else F.lit(1)
+    per_check = groups.groupBy("check").agg(F.sum(counted).cast("long").alias("violations"))
+    names = df.sparkSession.createDataFrame([(c.name,) for c in checks], "check string")
+    return names.join(F.broadcast(per_check), "check", "left").select(
+        "check", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations")
+    )
+
+
 __all__ = [
+    "RowCheck",
+    "ValueCheck",
     "amount_is_bad",
+    "check_summary",
+    "has_leading_space",
     "check_amounts",
     "check_date_order",
     "check_future_dates",

@@ -555,59 +555,70 @@ def _check_count(stage: str, table: str, check: str, violations: DataFrame, gate
     )
 
 
+def _table_checks(stage: str, table: str, as_of: AsOf) -> list:
+    """The single-table checks of one table at one stage (bronze or silver)."""
+    untrimmed = {
+        "crm_cust_info": ["cst_firstname", "cst_lastname", "cst_marital_status", "cst_gender"],
+        "crm_prd_info": ["prd_nm"],
+        "crm_sales_details": ["sls_ord_num", "sls_prd_key"],
+        "erp_px_cat_g1v2": ["cat", "subcat", "maintenance"],
+    }.get(table, [])
+    domains = dict(DOMAIN_COLUMNS).get(table, [])
+    keys = {"crm_cust_info": "cst_id", "crm_prd_info": "prd_id", "erp_px_cat_g1v2": "id"}
+    if stage == "bronze":
+        keys.update({"erp_cust_az12": "cid", "erp_loc_a101": "cid"})
+    checks = []
+    if table in keys:
+        key = F.col(keys[table])
+        value = fold_key(key) if table in ("erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2") else key
+        checks.append(Q.ValueCheck("primary_key", value, repeated_or_null=True))
+    checks += [Q.ValueCheck(f"untrimmed_{c}", F.col(c), where=Q.has_leading_space(c)) for c in untrimmed]
+    checks += [Q.ValueCheck(f"domain_{c}", F.col(c)) for c in domains]
+    if table == "crm_prd_info":
+        cost = F.col("prd_cost")
+        checks.append(Q.RowCheck("negative_or_missing_cost", cost.isNull() | (cost < 0)))
+    if table == "crm_sales_details":
+        order = F.col("sls_order_date")
+        if stage == "bronze":
+            checks.append(Q.RowCheck("invalid_order_dates", Q.int_date_out_of_range("sls_order_date")))
+            order = parse_int_date("sls_order_date", strict=False)
+        late = (order > F.col("sls_ship_date")) | (order > F.col("sls_due_date"))
+        checks.append(Q.RowCheck("date_order", late))
+        triple = F.to_json(F.struct("sls_sales", "sls_quantity", "sls_price"))
+        checks.append(Q.ValueCheck("amounts", triple,
+                                   where=Q.amount_is_bad("sls_sales", "sls_quantity", "sls_price")))
+    if table == "erp_cust_az12":
+        bdate = F.col("bdate").cast("timestamp_ntz")
+        checks.append(Q.RowCheck("future_birth_dates", bdate > as_of_literal(as_of)))
+    return checks
+
+
 def silver_quality_checks(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Quality checks on every raw table before the silver load and on silver after it.
 
-    One row per stage, table and check: the number of offending rows and whether
-    the check passed.  Profiles (distinct code values) report how many distinct
-    values there are, with ``passed`` NULL since they are read, not gated.
+    One row per stage, table and check: the number of offending rows (or
+    distinct offending values) and whether the check passed.  All single-table
+    checks of a table run in one pass over it (``check_summary``).  Profiles of
+    code columns (``domain_*``) count distinct values and have ``passed`` NULL,
+    since they are read, not gated.  ERP ids unknown to the CRM are checked with
+    an anti join against the cleaned customers.
     """
-    ts = as_of_literal(as_of)
+    customers = silver(spark, folder, "crm_cust_info", as_of)
     rows = []
     for stage in ("bronze", "silver"):
-        t = {
-            name: (bronze(spark, folder, name) if stage == "bronze" else silver(spark, folder, name, as_of))
-            for name in TABLE_ORDER
-        }
-        cust, prd, sales, demo, loc, cat = (t[n] for n in TABLE_ORDER)
-        sales_date = sales if stage == "silver" else sales.withColumn(
-            "sls_order_date", parse_int_date("sls_order_date", strict=False)
-        )
-        rows += [
-            _check_count(stage, "crm_cust_info", "primary_key", Q.check_primary_key(cust, "cst_id")),
-            _check_count(stage, "crm_cust_info", "untrimmed",
-                         Q.check_whitespace(cust, ["cst_firstname", "cst_lastname",
-                                                   "cst_marital_status", "cst_gender"])),
-            _check_count(stage, "crm_cust_info", "domain",
-                         Q.profile_domain(cust, ["cst_marital_status", "cst_gender"]), gate=False),
-            _check_count(stage, "crm_prd_info", "primary_key", Q.check_primary_key(prd, "prd_id")),
-            _check_count(stage, "crm_prd_info", "untrimmed", Q.check_whitespace(prd, ["prd_nm"])),
-            _check_count(stage, "crm_prd_info", "negative_or_missing_cost",
-                         Q.check_non_negative(prd, "prd_cost")),
-            _check_count(stage, "crm_prd_info", "domain", Q.profile_domain(prd, ["prd_line"]), gate=False),
-            _check_count(stage, "crm_sales_details", "untrimmed",
-                         Q.check_whitespace(sales, ["sls_ord_num", "sls_prd_key"])),
-            _check_count(stage, "crm_sales_details", "date_order",
-                         Q.check_date_order(sales_date, "sls_order_date", ["sls_ship_date", "sls_due_date"])),
-            _check_count(stage, "crm_sales_details", "amounts",
-                         Q.check_amounts(sales, "sls_sales", "sls_quantity", "sls_price")),
-            _check_count(stage, "erp_cust_az12", "future_birth_dates", Q.check_future_dates(demo, "bdate", ts)),
-            _check_count(stage, "erp_cust_az12", "domain", Q.profile_domain(demo, ["gen"]), gate=False),
-            _check_count(stage, "erp_loc_a101", "domain", Q.profile_domain(loc, ["cntry"]), gate=False),
-            _check_count(stage, "erp_px_cat_g1v2", "primary_key", Q.check_primary_key(cat, "id")),
-            _check_count(stage, "erp_px_cat_g1v2", "untrimmed",
-                         Q.check_whitespace(cat, ["cat", "subcat", "maintenance"])),
-            _check_count(stage, "erp_px_cat_g1v2", "domain",
-                         Q.profile_domain(cat, ["cat", "subcat", "maintenance"]), gate=False),
-        ]
-        if stage == "bronze":
-            rows += [
-                _check_count(stage, "crm_sales_details", "invalid_order_dates",
-                             Q.check_int_date(sales, "sls_order_date")),
-                _check_count(stage, "erp_cust_az12", "primary_key", Q.check_primary_key(demo, "cid")),
-                _check_count(stage, "erp_loc_a101", "primary_key", Q.check_primary_key(loc, "cid")),
-            ]
-        customers = silver(spark, folder, "crm_cust_info", as_of)
+        for table in TABLE_ORDER:
+            df = bronze(spark, folder, table) if stage == "bronze" else silver(spark, folder, table, as_of)
+            summary = Q.check_summary(df, _table_checks(stage, table, as_of))
+            rows.append(summary.select(
+                F.lit(stage).alias("stage"),
+                F.lit(table).alias("table_name"),
+                "check",
+                "violations",
+                F.when(F.col("check").startswith("domain_"), F.lit(None).cast("boolean"))
+                .otherwise(F.col("violations") == 0).alias("passed"),
+            ))
+        demo = bronze(spark, folder, "erp_cust_az12") if stage == "bronze" else silver(spark, folder, "erp_cust_az12", as_of)
+        loc = bronze(spark, folder, "erp_loc_a101") if stage == "bronze" else silver(spark, folder, "erp_loc_a101", as_of)
         demo_ids = demo.select(strip_prefix("cid").alias("cid")) if stage == "bronze" else demo
         loc_ids = loc.select(strip_separators("cid").alias("cid")) if stage == "bronze" else loc
         rows += [

@@ -3,6 +3,7 @@
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from strata.operators import quality as Q
 from strata.plans import reports as R
 
 
@@ -53,5 +54,23 @@ def test_quality_reports_fire_on_raw_data(spark):
     assert ("crm_sales_details", "invalid_order_dates") in bronze_failures
     silver = {(r["table_name"], r["check"]): r for r in rows if r["stage"] == "silver"}
     assert silver[("crm_cust_info", "primary_key")]["passed"] is True
+    # The one-pass summary agrees with the individual checks.
+    by_key = {(r["stage"], r["table_name"], r["check"]): r["violations"] for r in rows}
+    sales = R.bronze(spark, folder, "crm_sales_details")
+    assert by_key[("bronze", "crm_sales_details", "invalid_order_dates")] == \
+        R.invalid_order_dates(spark, folder).count()
+    assert by_key[("bronze", "crm_sales_details", "amounts")] == \
+        Q.check_amounts(sales, "sls_sales", "sls_quantity", "sls_price").count()
+    assert by_key[("silver", "crm_sales_details", "date_order")] == R.date_order_violations(spark, folder).count()
+    cust = R.bronze(spark, folder, "crm_cust_info")
+    assert by_key[("bronze", "crm_cust_info", "primary_key")] == Q.check_primary_key(cust, "cst_id").count()
+    assert by_key[("bronze", "crm_cust_info", "domain_cst_gender")] == \
+        cust.select("cst_gender").distinct().count()
+    assert by_key[("bronze", "crm_cust_info", "untrimmed_cst_firstname")] == \
+        Q.check_whitespace(cust, ["cst_firstname"]).count()
+    demo = R.bronze(spark, folder, "erp_cust_az12")
+    assert by_key[("bronze", "erp_cust_az12", "primary_key")] == Q.check_primary_key(demo, "cid").count()
+    prd = R.bronze(spark, folder, "crm_prd_info")
+    assert by_key[("bronze", "crm_prd_info", "negative_or_missing_cost")] == Q.check_non_negative(prd, "prd_cost").count()
     gold = {r["check"]: r for r in R.gold_quality_checks(spark, folder).collect()}
     assert gold["missing_dimension"]["violations"] > 0
