@@ -240,9 +240,7 @@ def check_summary(df: DataFrame, checks: Sequence[RowCheck | ValueCheck]) -> Dat
             cond = F.lit(True) if c.where is None else c.where
             value = c.value.cast("string")
         cells.append(F.when(cond, F.struct(F.lit(c.name).alias("check"), value.alias("value"))))
-    emitted = df.select(
-        F.explode(F.filter(F.array(*cells), lambda cell: cell.isNotNull())).alias("cell")
-    )
+    emitted = df.select(F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull())
     groups = emitted.groupBy("cell.check", "cell.value").agg(F.count(F.lit(1)).alias("n"))
     row_checks = [c.name for c in checks if isinstance(c, RowCheck)]
     key_checks = [c.name for c in checks if isinstance(c, ValueCheck) and c.repeated_or_null]

@@ -603,11 +603,15 @@ def silver_quality_checks(spark: SparkSession, folder: str, as_of: AsOf = REPORT
     since they are read, not gated.  ERP ids unknown to the CRM are checked with
     an anti join against the cleaned customers.
     """
-    customers = silver(spark, folder, "crm_cust_info", as_of)
+    layers = {
+        "bronze": {t: bronze(spark, folder, t) for t in TABLE_ORDER},
+        "silver": _silver_set(spark, folder, as_of),
+    }
+    customers = layers["silver"]["crm_cust_info"]
     rows = []
     for stage in ("bronze", "silver"):
         for table in TABLE_ORDER:
-            df = bronze(spark, folder, table) if stage == "bronze" else silver(spark, folder, table, as_of)
+            df = layers[stage][table]
             summary = Q.check_summary(df, _table_checks(stage, table, as_of))
             rows.append(summary.select(
                 F.lit(stage).alias("stage"),
@@ -617,8 +621,7 @@ def silver_quality_checks(spark: SparkSession, folder: str, as_of: AsOf = REPORT
                 F.when(F.col("check").startswith("domain_"), F.lit(None).cast("boolean"))
                 .otherwise(F.col("violations") == 0).alias("passed"),
             ))
-        demo = bronze(spark, folder, "erp_cust_az12") if stage == "bronze" else silver(spark, folder, "erp_cust_az12", as_of)
-        loc = bronze(spark, folder, "erp_loc_a101") if stage == "bronze" else silver(spark, folder, "erp_loc_a101", as_of)
+        demo, loc = layers[stage]["erp_cust_az12"], layers[stage]["erp_loc_a101"]
         demo_ids = demo.select(strip_prefix("cid").alias("cid")) if stage == "bronze" else demo
         loc_ids = loc.select(strip_separators("cid").alias("cid")) if stage == "bronze" else loc
         rows += [
