@@ -68,13 +68,16 @@ def lookup_join(
     how: str = "left",
     max_broadcast_rows: int | None = None,
     hot_key_rows: int | None = None,
+    also: Column | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to a lookup ``right`` on paired key expressions.
 
     ``left_on`` are expressions over ``left`` and ``right_on`` over ``right``
     (for instance ``fold_key`` of a text key).  ``how`` is ``left``, ``inner``,
     ``left_semi`` or ``left_anti``.  Every left row keeps all of its matches, and
-    with ``how='left'`` an unmatched row keeps one row of NULLs.  Both bounds
+    with ``how='left'`` an unmatched row keeps one row of NULLs.  ``also`` is an
+    extra condition that a match must meet (for instance a date range), written
+    with column names that are unique to one side.  Both bounds
     default to session settings (``strata.join.broadcastMaxRows``,
     ``strata.join.hotKeyRows``), else to the library defaults.
     """
@@ -85,8 +88,10 @@ def lookup_join(
     lhs = left.select("*", *[e.alias(n) for e, n in zip(left_on, lk)])
     rhs = right.select("*", *[e.alias(n) for e, n in zip(right_on, rk)])
 
+    extra = [] if also is None else [also]
+
     if fits_broadcast(right, max_broadcast_rows):
-        cond = [lhs[a] == rhs[b] for a, b in zip(lk, rk)]
+        cond = [lhs[a] == rhs[b] for a, b in zip(lk, rk)] + extra
         return _output(lhs.join(F.broadcast(rhs), cond, how), left, right, how)
 
     checkpoint_dir(left.sparkSession)
@@ -97,7 +102,7 @@ def lookup_join(
     )
     stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.max("_rows").alias("top")).first()
     if stats["keys"] == 0:
-        cond = [lhs[a] == rhs[b] for a, b in zip(lk, rk)]
+        cond = [lhs[a] == rhs[b] for a, b in zip(lk, rk)] + extra
         return _output(lhs.join(rhs, cond, how), left, right, how)
 
     buckets = max(2, math.ceil(stats["top"] / hot_key_rows))
@@ -122,7 +127,7 @@ def lookup_join(
     salted_r = flagged_r.withColumn(_SALT, salt_r)
     cond = [salted_l[a] == salted_r[b] for a, b in zip(lk, rk)]
     cond.append(salted_l[_SALT] == salted_r[_SALT])
-    return _output(salted_l.join(salted_r, cond, how), left, right, how)
+    return _output(salted_l.join(salted_r, cond + extra, how), left, right, how)
 
 
 def left_lookup(

@@ -216,3 +216,39 @@ def shipping_delay_by_category(fact: DataFrame, products: DataFrame, late_after_
         F.max("_days").alias("max_days_to_ship"),
         F.count_if(F.col("_days") > late_after_days).alias("late_lines"),
     )
+
+
+def sales_cost_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sales line costed at the product version valid on its order date.
+
+    A version of a product number is valid from its start date through its
+    rebuilt end date (open-ended when the end is NULL).  Each line is matched to
+    every version of its product number (case and trailing spaces ignored)
+    valid on the order date; a line with no valid version, or no order date,
+    keeps one row with NULL version columns.  ``line_cost`` is quantity x cost
+    and ``margin`` the repaired amount minus that cost.
+    """
+    versions = products.select(
+        F.col("prd_key").alias("_v_number"),
+        F.col("prd_id").alias("version_id"),
+        F.col("prd_start_date").alias("_v_start"),
+        F.col("prd_end_date").alias("_v_end"),
+        F.col("prd_cost").alias("version_cost"),
+    )
+    valid = (F.col("_v_start") <= F.col("sls_order_date")) & (
+        F.col("_v_end").isNull() | (F.col("sls_order_date") <= F.col("_v_end"))
+    )
+    costed = lookup_join(sales, versions, [fold_key("sls_prd_key")], [fold_key("_v_number")],
+                         also=valid)
+    line_cost = F.col("sls_quantity").cast("long") * F.col("version_cost")
+    return costed.select(
+        F.col("sls_ord_num").alias("order_number"),
+        F.col("sls_prd_key").alias("product_number"),
+        F.col("sls_order_date").alias("order_date"),
+        "version_id",
+        "version_cost",
+        F.col("sls_quantity").alias("quantity"),
+        F.col("sls_sales").alias("sales_amount"),
+        line_cost.alias("line_cost"),
+        (F.col("sls_sales").cast("long") - line_cost).alias("margin"),
+    )

@@ -356,6 +356,13 @@ def shipping_delay_by_category(spark: SparkSession, folder: str, as_of: AsOf = R
     return G.shipping_delay_by_category(fact, products, late_after_days)
 
 
+def sales_cost_at_order_date(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Each cleaned sales line costed at the product version valid on its order date."""
+    return G.sales_cost_at_order_date(
+        silver(spark, folder, "crm_sales_details", as_of), silver(spark, folder, "crm_prd_info", as_of)
+    )
+
+
 def customer_order_counts(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Orders, lines, repaired amount and first and last order date per customer id."""
     sales = silver(spark, folder, "crm_sales_details", as_of)

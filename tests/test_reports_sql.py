@@ -28,7 +28,8 @@ def shuffled_joins(spark):
 
 
 @pytest.mark.parametrize("name", ["fact_sales", "dim_customers", "sales_by_category_year",
-                                  "orphan_references", "erp_ids_not_in_crm", "star_integrity_orphans"])
+                                  "orphan_references", "erp_ids_not_in_crm", "star_integrity_orphans",
+                                  "sales_cost_at_order_date"])
 def test_report_matches_sql_without_broadcast(spark, shuffled_joins, name):
     folder = data_dir("odd")
     problem = oracle.diff(getattr(R, name)(spark, folder), folder, oracle.sql_text(name))
