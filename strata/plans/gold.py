@@ -11,7 +11,7 @@ size and otherwise salts the large side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import fold_key, prefer_source
@@ -252,3 +252,27 @@ def sales_cost_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame
         line_cost.alias("line_cost"),
         (F.col("sls_sales").cast("long") - line_cost).alias("margin"),
     )
+
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers grouped by the year of their first order, followed across order years.
+
+    Over cleaned sales lines with a customer id and an order date: a customer's
+    cohort is the year of its first order.  One row per (cohort_year,
+    order_year): customers ordering that year, lines, and repaired amount.
+    Sales are first aggregated per (customer, year) map-side, so the window
+    that finds each customer's first year sees one row per year, however many
+    lines a customer has.
+    """
+    per_year = (
+        sales.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_date").isNotNull())
+        .groupBy("sls_cust_id", F.year("sls_order_date").alias("order_year"))
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum("sls_sales").alias("_amount"))
+    )
+    first = F.min("order_year").over(Window.partitionBy("sls_cust_id"))
+    with_cohort = per_year.withColumn("cohort_year", first)
+    return with_cohort.groupBy("cohort_year", "order_year").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_lines").cast("long").alias("lines"),
+        F.sum("_amount").cast("long").alias("sales_amount"),
+    )

@@ -363,6 +363,11 @@ def sales_cost_at_order_date(spark: SparkSession, folder: str, as_of: AsOf = REP
     )
 
 
+def customer_cohorts(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Customers by first-order year, with customers, lines and amount per later order year."""
+    return G.customer_cohorts(silver(spark, folder, "crm_sales_details", as_of))
+
+
 def customer_order_counts(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Orders, lines, repaired amount and first and last order date per customer id."""
     sales = silver(spark, folder, "crm_sales_details", as_of)
