@@ -2,28 +2,40 @@
 keys, size-checked joins, data-quality checks and profiles."""
 
 from strata.operators.dedup import latest_per_key
-from strata.operators.history import current_versions, next_start_end_date, version_end_dates
+from strata.operators.history import (
+    current_versions,
+    largest_group,
+    next_start_end_date,
+    version_end_dates,
+)
 from strata.operators.joins import (
     enrich_master,
     fits_broadcast,
     left_lookup,
     lookup_join,
     not_in,
+    resolve_keys,
     unmatched_rows,
 )
 from strata.operators.keys import with_surrogate_key
 from strata.operators.profile import approx_key_cardinality
+from strata.operators.quality import RowCheck, ValueCheck, check_summary
 
 __all__ = [
+    "RowCheck",
+    "ValueCheck",
     "approx_key_cardinality",
+    "check_summary",
     "current_versions",
     "enrich_master",
     "fits_broadcast",
+    "largest_group",
     "latest_per_key",
     "left_lookup",
     "lookup_join",
     "next_start_end_date",
     "not_in",
+    "resolve_keys",
     "unmatched_rows",
     "version_end_dates",
     "with_surrogate_key",
