@@ -6,7 +6,7 @@ repeated in a lookup repeats the rows that join to it, as the quality checks
 report.  Surrogate keys are assigned by ``with_surrogate_key`` (range
 partitioned, never a single-task sort) and are ``long``.  Every join to a
 lookup goes through ``lookup_join``, which broadcasts only a lookup of checked
-size and otherwise salts the large side.
+size and otherwise shuffles, spreading the large side's hot keys over salts.
 """
 
 from __future__ import annotations

@@ -15,8 +15,8 @@ A line that cannot be typed is rejected with one reason: ``field_count`` when it
 has the wrong number of fields, otherwise the reason of its first failing field
 in position order (``bad_integer``, ``bad_date`` or ``too_long``).
 
-Everything is a map-only projection, so typing runs at scan speed and never
-shuffles.
+Typing is a map-only projection, so it runs at scan speed and never shuffles;
+finding each file's header line takes one small aggregate over ``line_no``.
 """
 
 from __future__ import annotations
