@@ -152,3 +152,23 @@ def test_refresh_from_csv_files_equals_refresh_from_lines(spark, scratch_dir):
     assert a == b
     for table in P.GOLD_OBJECTS:
         assert _rows(from_files.read(GOLD_LAYER, table)) == _rows(from_lines.read(GOLD_LAYER, table))
+
+
+def test_silver_stops_at_first_failing_table(spark, scratch_dir):
+    # Strict date parsing fails on the sales table, which holds impossible dates.
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, scratch_dir)
+    raw = {t: R.bronze(spark, folder, t) for t in TABLE_ORDER}
+    for t in TABLE_ORDER:
+        wh.replace(SILVER_LAYER, t, raw[t].limit(0).select(*raw[t].columns))
+    log = P.RunLog(wh)
+    with pytest.raises(P.LoadError, match="crm_sales_details"):
+        P.load_silver(raw, wh, AS_OF, log=log, strict_dates=True)
+    log.flush()
+    assert wh.read(SILVER_LAYER, "crm_cust_info").count() > 0
+    assert wh.read(SILVER_LAYER, "crm_prd_info").count() > 0
+    assert wh.read(SILVER_LAYER, "crm_sales_details").count() == 0
+    assert wh.read(SILVER_LAYER, "erp_cust_az12").count() == 0
+    failed = [r for r in P.read_run_log(wh).collect() if r["status"] == "failed"]
+    assert {r["table_name"] for r in failed} == {"crm_sales_details", None}
+    assert all("impossible yyyyMMdd date" in r["error_message"] for r in failed)
