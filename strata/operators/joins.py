@@ -107,7 +107,9 @@ def lookup_join(
 
     buckets = max(2, math.ceil(stats["top"] / hot_key_rows))
     any_null = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in lk])
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    # The input partition's index spreads exact copies of a row over the salts
+    # (a retried task keeps its index, so the salt of a row does not change).
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns])
     all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
     hot_keys = hot.where(~any_null).select(*lk, F.lit(True).alias(_HOT))
     if stats["keys"] <= max_broadcast_rows:

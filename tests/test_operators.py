@@ -160,3 +160,13 @@ def test_unmatched_rows(spark):
     dim_c = spark.createDataFrame([(10,)], "c long")
     out = unmatched_rows(fact, [(dim_p, F.col("p"), "p"), (dim_c, F.col("c"), "c")])
     assert sorted((tuple(r) for r in out.collect()), key=str) == sorted([(2, None), (None, 10), (3, 11)], key=str)
+
+
+def test_hot_copies_spread_over_salts(spark):
+    # One row copied many times is the hot key; the join result is unchanged.
+    copies = spark.createDataFrame([("K", 1)] * 3000 + [("L", 2)], "key string, v long").repartition(6)
+    lookup = spark.createDataFrame([("K", "k1"), ("K", "k2"), ("L", "l1")], "rk string, attr string")
+    out = lookup_join(copies, lookup, [F.col("key")], [F.col("rk")], "left",
+                      max_broadcast_rows=1, hot_key_rows=500)
+    counts = {r["attr"]: r["count"] for r in out.groupBy("attr").count().collect()}
+    assert counts == {"k1": 3000, "k2": 3000, "l1": 1}
