@@ -28,7 +28,7 @@ from strata.functions.cleanse import seconds_between
 from strata.plans import gold as G
 from strata.plans.silver import SILVER_MODELS
 from strata.schemas import BRONZE, SILVER, SOURCE_FILES, TABLE_ORDER
-from strata.sources.delivery import type_lines, file_lines
+from strata.sources.delivery import file_lines, header_lines, type_lines
 from strata.sources.tables import BRONZE_LAYER, GOLD_LAYER, SILVER_LAYER, Warehouse
 
 LOG_LAYER = "_log"
@@ -120,10 +120,17 @@ def load_bronze(
     results = []
     layer_start = time.time()
     failures = 0
+    headers = header_lines(lines)
     for file_name, table in SOURCE_FILES:
         start = time.time()
         schema = BRONZE[table]
-        typed = type_lines(file_lines(lines, file_name), schema)
+        if file_name not in headers:
+            message = f"{file_name}: not in the delivery"
+            failures += 1
+            log.record(BRONZE_LAYER, table, 0, start, "failed", message)
+            results.append(FileLoad(file_name, table, 0, 0, "failed"))
+            continue
+        typed = type_lines(file_lines(lines, file_name, headers[file_name]), schema)
         obs = Observation(f"bronze_{table}_{uuid.uuid4().hex}")
         counted = typed.observe(
             obs,

@@ -114,11 +114,31 @@ def type_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return counted.select(*keep, "reason", *[F.when(good, F.col(c)).alias(c) for c in schema.names])
 
 
-def file_lines(lines: DataFrame, file_name: str) -> DataFrame:
-    """The data lines of one delivered file, header skipped."""
+def header_lines(lines: DataFrame) -> dict[str, int]:
+    """Each delivered file's header line number (its lowest ``line_no``).
+
+    One aggregate over the known source files; at most one small row per file
+    reaches the driver.
+    """
+    known = [f for f, _ in SOURCE_FILES]
+    rows = (
+        lines.where(F.col("file_name").isin(known))
+        .groupBy("file_name")
+        .agg(F.min("line_no").alias("header_no"))
+        .collect()
+    )
+    return {r["file_name"]: r["header_no"] for r in rows}
+
+
+def file_lines(lines: DataFrame, file_name: str, header_no: int | None = None) -> DataFrame:
+    """The data lines of one delivered file, header skipped.
+
+    Without ``header_no`` the header is found by a scalar subquery.
+    """
     one = lines.where(F.col("file_name") == file_name)
-    header_no = one.select(F.min("line_no")).scalar()
-    return one.where(F.col("line_no") != header_no)
+    if header_no is None:
+        return one.where(F.col("line_no") != one.select(F.min("line_no")).scalar())
+    return one.where(F.col("line_no") != F.lit(header_no))
 
 
 def typed_file(lines: DataFrame, file_name: str) -> DataFrame:
