@@ -285,19 +285,20 @@ def resolve_customer_gender(spark: SparkSession, folder: str, as_of: AsOf = REPO
 # gold star
 
 
-def _silver_set(spark: SparkSession, folder: str, as_of: AsOf) -> dict[str, DataFrame]:
-    return {t: silver(spark, folder, t, as_of) for t in TABLE_ORDER}
+def _silver_set(spark: SparkSession, folder: str, as_of: AsOf,
+                tables: list[str] | None = None) -> dict[str, DataFrame]:
+    return {t: silver(spark, folder, t, as_of) for t in (tables or TABLE_ORDER)}
 
 
 def dim_customers(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Customer dimension with ERP birth date, country, resolved gender and a surrogate key."""
-    s = _silver_set(spark, folder, as_of)
+    s = _silver_set(spark, folder, as_of, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
     return G.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
 def dim_products(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Product dimension: current versions with category attributes and a surrogate key."""
-    s = _silver_set(spark, folder, as_of)
+    s = _silver_set(spark, folder, as_of, ["crm_prd_info", "erp_px_cat_g1v2"])
     return G.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
@@ -534,7 +535,7 @@ def dimension_key_fanout(spark: SparkSession, folder: str, as_of: AsOf = REPORT_
 
 def gender_conflict_profile(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """The CRM and ERP gender combinations that occur and what each resolves to."""
-    s = _silver_set(spark, folder, as_of)
+    s = _silver_set(spark, folder, as_of, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
     joined = G.customers_with_erp(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     pairs = joined.select(F.col("cst_gender").alias("crm_gender"), "erp_gender")
     resolved = F.coalesce(
@@ -653,7 +654,7 @@ def gold_quality_checks(spark: SparkSession, folder: str, as_of: AsOf = REPORT_A
     The gender conflict count is a profile (``passed`` NULL).
     """
     fanout = dimension_key_fanout(spark, folder, as_of)
-    s = _silver_set(spark, folder, as_of)
+    s = _silver_set(spark, folder, as_of, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
     joined = G.customers_with_erp(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     conflicts = joined.where(
         (F.col("cst_gender") != "Unknown")
