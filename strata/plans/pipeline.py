@@ -137,10 +137,9 @@ def load_bronze(
             F.count_if(F.col("reason").isNull()).alias("good"),
             F.count_if(F.col("reason").isNotNull()).alias("bad"),
         )
-        staging, _ = warehouse.stage(counted, f"{BRONZE_LAYER}/{table}")
+        staged, _ = warehouse.stage(BRONZE_LAYER, table, counted)
         good, bad = int(obs.get["good"]), int(obs.get["bad"])
-        staged = warehouse.spark.read.parquet(staging)
-        warehouse.publish_staged(
+        warehouse.replace(
             REJECTS_LAYER, table,
             staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
         )
@@ -150,12 +149,11 @@ def load_bronze(
             log.record(BRONZE_LAYER, table, 0, start, "failed", message)
             results.append(FileLoad(file_name, table, 0, bad, "failed"))
         else:
-            warehouse.publish_staged(
+            warehouse.replace(
                 BRONZE_LAYER, table, staged.where(F.col("reason").isNull()).select(*schema.names)
             )
             log.record(BRONZE_LAYER, table, good, start)
             results.append(FileLoad(file_name, table, good, bad, "loaded"))
-        warehouse.discard(staging)
     status = "failed" if failures else "ok"
     error = f"{failures} file(s) failed" if failures else None
     log.record(BRONZE_LAYER, None, None, layer_start, status, error)

@@ -20,6 +20,7 @@ from strata.config import AsOf, as_of_literal
 BRONZE_LAYER = "bronze"
 SILVER_LAYER = "silver"
 GOLD_LAYER = "gold"
+STAGING_LAYER = "_staging"
 
 
 def read_table(
@@ -44,16 +45,6 @@ def insert_select(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created itself (a finished staging copy)."""
-    jvm = getattr(spark, "_jvm", None)
-    jsc = getattr(spark, "_jsc", None)
-    if jvm is None or jsc is None:
-        return
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 class Warehouse:
     """The bronze, silver and gold Parquet tables under one root folder.
 
@@ -117,30 +108,15 @@ class Warehouse:
             self.recreate(layer, table, df.schema)
         return rows
 
-    def stage(self, df: DataFrame, label: str) -> tuple[str, int]:
-        """Write ``df`` completely to a new staging folder; return it and its row count.
+    def stage(self, layer: str, table: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Write ``df`` completely to the table's staging copy; return it and its row count.
 
-        For loads that decide after computing whether to publish (the reject
-        limit of the bronze load).  A staging folder left by a failed write is
-        removed.
+        For loads that decide only after computing whether to publish (the reject
+        limit of the bronze load).  The staging copy is itself a table, replaced
+        by the next load, so nothing accumulates.
         """
-        staging = f"{self.root}/_staging/{label}/{uuid.uuid4().hex}"
-        obs = Observation(f"stage_{uuid.uuid4().hex}")
-        try:
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
-                staging
-            )
-        except Exception:
-            _delete_own_folder(self.spark, staging)
-            raise
-        return staging, int(obs.get["rows"])
-
-    def publish_staged(self, layer: str, table: str, staged: DataFrame) -> None:
-        """Replace a table with rows read from a complete staging copy."""
-        self.replace(layer, table, staged)
-
-    def discard(self, staging: str) -> None:
-        _delete_own_folder(self.spark, staging)
+        rows = self.replace(STAGING_LAYER, f"{layer}__{table}", df)
+        return self.read(STAGING_LAYER, f"{layer}__{table}"), rows
 
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.data_path(layer, table))
