@@ -1,6 +1,8 @@
 """Operators on small rows built here: dedup, end dates, surrogate keys, joins, NOT IN."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 
@@ -97,7 +99,10 @@ def test_surrogate_keys_stable_across_partitionings(spark):
 def test_surrogate_key_plan_has_no_single_partition_for_rows(spark):
     df = spark.range(1000).select((F.col("id") % 10).alias("a"), F.col("id").alias("b"))
     keyed = with_surrogate_key(df, [F.col("a").asc()], "k")
-    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        keyed.explain(mode="formatted")
+    plan = out.getvalue()
     # The only single-partition exchange carries one count per range.
     assert plan.count("SinglePartition") <= 1
     assert "BroadcastHashJoin" in plan

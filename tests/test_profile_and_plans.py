@@ -1,5 +1,8 @@
 """Approximate cardinality accuracy, quality report shapes, and plan properties."""
 
+import contextlib
+import io
+
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -19,7 +22,11 @@ def test_approx_key_cardinality_within_five_percent(spark):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_map_only_silver_models_do_not_shuffle(spark):
