@@ -10,10 +10,10 @@ Instead:
    sampled, so two evaluations could cut the ranges differently; the reliable
    checkpoint fixes one cut and also cuts the lineage, so a lost executor
    re-reads the checkpoint instead of re-sorting.
-3. Count rows per range (one small row per range) and turn the counts into
-   running offsets.
-4. Join the offsets back by broadcast (their size is the range count) and number
-   each row as offset + its position in the sorted range + 1.
+3. Count rows per range: one number per range, so the counts (bounded by the
+   range count, not by the data) are fetched and turned into running offsets.
+4. Number each row as the offset of its range + its position in the range + 1,
+   with the offsets as a constant array: one projection, no join, no exchange.
 
 Positions come from ``monotonically_increasing_id()``, whose documented layout
 puts the partition index in the upper 31 bits and the record number within the
@@ -26,14 +26,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.config import checkpoint_dir, target_partitions
 
 _ROW_ID = "_sk_row_id"
 _PART = "_sk_part"
-_POS = "_sk_pos"
 _COUNT = "_sk_count"
 _OFFSET = "_sk_offset"
 _LOW_BITS = 33
@@ -65,23 +64,22 @@ def with_surrogate_key(
         .sortWithinPartitions(*total_order)
         .checkpoint(eager=True)
     )
-    numbered = ranged.select(
-        *columns,
-        F.spark_partition_id().alias(_PART),
-        (
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.spark_partition_id().cast("long"), _LOW_BITS)
-        ).alias(_POS),
+    per_range = (
+        ranged.groupBy(F.spark_partition_id().alias(_PART))
+        .agg(F.count(F.lit(1)).alias(_COUNT))
+        .collect()
     )
-    counts = ranged.groupBy(F.spark_partition_id().alias(_PART)).agg(
-        F.count(F.lit(1)).alias(_COUNT)
+    counts = {r[_PART]: r[_COUNT] for r in per_range}
+    offsets, running = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    offset = F.element_at(
+        F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
+        F.spark_partition_id() + 1,
     )
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).cast("long").alias(_OFFSET)
-    )
-    keyed = numbered.join(F.broadcast(offsets), _PART, "inner")
-    return keyed.select(
-        (F.col(_OFFSET) + F.col(_POS) + F.lit(1)).cast("long").alias(key_name),
-        *columns,
+    position = F.monotonically_increasing_id() - F.shiftleft(
+        F.spark_partition_id().cast("long"), _LOW_BITS
     )
+    keyed = ranged.select(*columns, (offset + position + F.lit(1)).alias(_OFFSET))
+    return keyed.select(F.col(_OFFSET).cast("long").alias(key_name), *columns)

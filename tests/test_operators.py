@@ -103,9 +103,9 @@ def test_surrogate_key_plan_has_no_single_partition_for_rows(spark):
     with contextlib.redirect_stdout(out):
         keyed.explain(mode="formatted")
     plan = out.getvalue()
-    # The only single-partition exchange carries one count per range.
-    assert plan.count("SinglePartition") <= 1
-    assert "BroadcastHashJoin" in plan
+    # Numbering is one projection over the checkpointed ranges: no exchange at all.
+    assert "Exchange" not in plan and "SinglePartition" not in plan
+    assert sorted(r["k"] for r in keyed.collect()) == list(range(1, 1001))
 
 
 def _lookup_rows(spark):
