@@ -79,13 +79,20 @@ def silver_products(
     )
 
 
-def silver_sales(crm_sales_details: DataFrame, as_of: AsOf, strict_dates: bool = False) -> DataFrame:
+def silver_sales(
+    crm_sales_details: DataFrame,
+    as_of: AsOf,
+    strict_dates: bool = False,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Sales lines with a parsed order date and repaired amount and unit price.
 
     Both repairs read the raw values.  An eight-digit order date that is no real
     date fails the job when ``strict_dates`` and becomes NULL otherwise.
+    ``keep`` names extra input columns carried through unchanged, first.
     """
     return crm_sales_details.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",

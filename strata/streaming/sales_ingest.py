@@ -6,9 +6,10 @@ load does, cleans the good ones with the silver sales rule and writes them;
 lines that cannot be typed go to a quarantine with line number and reason.
 
 Progress is kept in the stream's checkpoint folder.  Every micro-batch writes
-its output into a folder named by its batch id, replacing whatever a previous
-attempt of the same batch left there, so a batch that is replayed after a stop
-rewrites the same rows: no line is lost or written twice.
+its cleaned rows and its rejects in one pass into a folder named by its batch
+id (partitioned by ``kind``), replacing whatever a previous attempt of the same
+batch left there, so a batch that is replayed after a stop rewrites the same
+rows: no line is lost or written twice, and no batch is cached.
 
 The file's header is its lowest line number.  A marker recorded with the first
 micro-batch that sees the file remembers it, so later batches skip the header
@@ -29,6 +30,9 @@ from strata.sources.delivery import LINES_SCHEMA, type_lines
 
 SALES_FILE = "sales_details.csv"
 _BATCH = "batch_id"
+_KIND = "kind"
+_ROW = "row"
+_REJECT = "reject"
 _HEADER_SCHEMA = T.StructType([T.StructField("header_no", T.LongType(), True)])
 REJECT_SCHEMA = T.StructType(
     [
@@ -66,12 +70,8 @@ class SalesIngest:
         self.max_files_per_trigger = max_files_per_trigger
 
     @property
-    def rows_path(self) -> str:
-        return f"{self.output}/rows"
-
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.output}/rejects"
+    def batches_path(self) -> str:
+        return f"{self.output}/batches"
 
     @property
     def header_path(self) -> str:
@@ -92,18 +92,23 @@ class SalesIngest:
         return first
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Type and clean one micro-batch; write its rows and rejects in one pass.
+
+        Both go into the batch's own folder, partitioned by ``kind``; a replay of
+        the batch overwrites that folder.
+        """
         sales = batch.where(F.col("file_name") == SALES_FILE)
         header_no = self._header_no(sales, batch_id)
         data = sales if header_no is None else sales.where(F.col("line_no") != F.lit(header_no))
-        typed = type_lines(data, BRONZE["crm_sales_details"]).persist()
-        try:
-            good = typed.where(F.col("reason").isNull()).select(*BRONZE["crm_sales_details"].names)
-            rows = silver_sales(good, self.as_of).select(*SILVER["crm_sales_details"].names)
-            rows.write.mode("overwrite").parquet(f"{self.rows_path}/{_BATCH}={batch_id}")
-            rejects = typed.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.names)
-            rejects.write.mode("overwrite").parquet(f"{self.rejects_path}/{_BATCH}={batch_id}")
-        finally:
-            typed.unpersist()
+        typed = type_lines(data, BRONZE["crm_sales_details"])
+        cleaned = silver_sales(typed, self.as_of, keep=tuple(REJECT_SCHEMA.names))
+        kind = F.when(F.col("reason").isNull(), F.lit(_ROW)).otherwise(F.lit(_REJECT))
+        (
+            cleaned.withColumn(_KIND, kind)
+            .write.mode("overwrite")
+            .partitionBy(_KIND)
+            .parquet(f"{self.batches_path}/{_BATCH}={batch_id}")
+        )
 
     def run(self) -> None:
         """Process everything available now, then stop; resumes from the checkpoint."""
@@ -121,18 +126,22 @@ class SalesIngest:
         )
         query.awaitTermination()
 
+    def _written(self, kind: str, columns: list[str]) -> DataFrame | None:
+        schema = T.StructType(
+            [f for f in REJECT_SCHEMA.fields]
+            + [f for f in SILVER["crm_sales_details"].fields]
+            + [T.StructField(_BATCH, T.LongType()), T.StructField(_KIND, T.StringType())]
+        )
+        df = _read_or_none(self.spark, self.batches_path, schema)
+        return None if df is None else df.where(F.col(_KIND) == kind).select(*columns)
+
     def rows(self) -> DataFrame:
         """All silver sales rows written so far."""
-        schema = T.StructType(SILVER["crm_sales_details"].fields + [T.StructField(_BATCH, T.LongType())])
-        df = _read_or_none(self.spark, self.rows_path, schema)
-        if df is None:
-            return self.spark.createDataFrame([], SILVER["crm_sales_details"])
-        return df.select(*SILVER["crm_sales_details"].names)
+        names = SILVER["crm_sales_details"].names
+        df = self._written(_ROW, names)
+        return self.spark.createDataFrame([], SILVER["crm_sales_details"]) if df is None else df
 
     def rejects(self) -> DataFrame:
-        """All quarantined lines written so far."""
-        schema = T.StructType(REJECT_SCHEMA.fields + [T.StructField(_BATCH, T.LongType())])
-        df = _read_or_none(self.spark, self.rejects_path, schema)
-        if df is None:
-            return self.spark.createDataFrame([], REJECT_SCHEMA)
-        return df.select(*REJECT_SCHEMA.names)
+        """All quarantined lines written so far, with line number and reason."""
+        df = self._written(_REJECT, REJECT_SCHEMA.names)
+        return self.spark.createDataFrame([], REJECT_SCHEMA) if df is None else df
