@@ -201,9 +201,10 @@ def sales_by_country_year(sales: DataFrame, products: DataFrame, categories: Dat
 def shipping_delay_by_category(fact: DataFrame, products: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Days from order to shipment per product category, over the star.
 
-    For fact rows with both dates: lines, average and longest delay in days,
-    and lines shipped more than ``late_after_days`` days after the order.
-    Lines whose product has no category, or no product, form the NULL category.
+    For fact rows with both dates: lines, total and longest delay in days (the
+    mean delay is total over lines; totals stay exact), and lines shipped more
+    than ``late_after_days`` days after the order.  Lines whose product has no
+    category, or no product, form the NULL category.
     """
     cats = products.select(F.col("product_key").alias("_pkey"), "category")
     dated = fact.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()).select(
@@ -212,7 +213,7 @@ def shipping_delay_by_category(fact: DataFrame, products: DataFrame, late_after_
     joined = lookup_join(dated, cats, [F.col("product_key")], [F.col("_pkey")])
     return joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.round(F.avg("_days"), 4).alias("avg_days_to_ship"),
+        F.sum("_days").cast("long").alias("total_days_to_ship"),
         F.max("_days").alias("max_days_to_ship"),
         F.count_if(F.col("_days") > late_after_days).alias("late_lines"),
     )

@@ -154,7 +154,7 @@ fact_sales AS (
 SELECT
     p.category,
     CAST(count(*) AS BIGINT) AS lines,
-    round(avg(f.shipping_date - f.order_date), 4) AS avg_days_to_ship,
+    CAST(sum(f.shipping_date - f.order_date) AS BIGINT) AS total_days_to_ship,
     max(f.shipping_date - f.order_date) AS max_days_to_ship,
     CAST(count(*) FILTER (WHERE f.shipping_date - f.order_date > 7) AS BIGINT) AS late_lines
 FROM fact_sales AS f
