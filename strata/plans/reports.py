@@ -352,7 +352,7 @@ def sales_by_country_year(spark: SparkSession, folder: str, as_of: AsOf = REPORT
 
 def shipping_delay_by_category(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
                                late_after_days: int = 7) -> DataFrame:
-    """Order-to-shipment delay per product category: lines, mean, longest, late lines."""
+    """Order-to-shipment delay per product category: lines, total and longest days, late lines."""
     fact, products, _ = _star(spark, folder, as_of)
     return G.shipping_delay_by_category(fact, products, late_after_days)
 
