@@ -6,6 +6,7 @@ from strata.operators.history import (
     current_versions,
     largest_group,
     next_start_end_date,
+    previous_version_values,
     version_end_dates,
 )
 from strata.operators.joins import (
@@ -35,6 +36,7 @@ __all__ = [
     "lookup_join",
     "next_start_end_date",
     "not_in",
+    "previous_version_values",
     "resolve_keys",
     "unmatched_rows",
     "version_end_dates",

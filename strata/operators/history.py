@@ -85,6 +85,37 @@ def version_end_dates(
     return _end_dates_by_position(df, keys, start, out, tiebreak)
 
 
+def previous_version_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    value: str,
+    out: str,
+    tiebreak: Sequence[str] = (),
+    max_group_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous version of the same key (NULL for the first).
+
+    Same order and the same hot-group handling as ``version_end_dates``: a keyed
+    window while groups are bounded, else a join on global position - 1.
+    """
+    order = [F.col(start).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
+    if largest_group(df, keys) <= max_group_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(out, F.lag(F.col(value)).over(w))
+    numbered = with_surrogate_key(df, [F.col(k).asc_nulls_first() for k in keys] + order, _POS)
+    predecessor = numbered.select(
+        (F.col(_POS) + 1).alias("_next_pos"),
+        *[F.col(k).alias(f"_prev_key{i}") for i, k in enumerate(keys)],
+        F.col(value).alias("_prev_value"),
+    )
+    joined = lookup_join(numbered, predecessor, [F.col(_POS)], [F.col("_next_pos")])
+    same_key = F.lit(True)
+    for i, k in enumerate(keys):
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_prev_key{i}"))
+    return joined.select(*df.columns, F.when(same_key, F.col("_prev_value")).alias(out))
+
+
 def current_versions(df: DataFrame, end_col: str) -> DataFrame:
     """Keep open-ended versions: those whose end date is NULL."""
     return df.where(F.col(end_col).isNull())

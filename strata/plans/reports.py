@@ -40,7 +40,7 @@ from strata.functions.cleanse import (
 )
 from strata.operators import quality as Q
 from strata.operators.dedup import latest_per_key
-from strata.operators.history import version_end_dates
+from strata.operators.history import previous_version_values, version_end_dates
 from strata.operators.joins import lookup_join, not_in, unmatched_rows
 from strata.operators.keys import with_surrogate_key
 from strata.operators.profile import approx_key_cardinality as approx_cardinality
@@ -248,6 +248,32 @@ def product_version_end_dates(spark: SparkSession, folder: str) -> DataFrame:
     return version_end_dates(raw, ["prd_key"], "prd_start_date", "valid_to", ["prd_id"])
 
 
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product version's cost over its validity interval, beside the previous version's.
+
+    Versions of a raw product key are ordered by start date (NULL first), then
+    version id; ``valid_to`` is the rebuilt end date, costs follow the silver rule
+    (NULL is 0), and ``cost_change`` is the cost minus the previous version's.
+    """
+    raw = bronze(spark, folder, "crm_prd_info").select(
+        "prd_key", "prd_id", "prd_start_date", fill_default("prd_cost", 0).alias("cost")
+    )
+    with_end = version_end_dates(raw, ["prd_key"], "prd_start_date", "valid_to", ["prd_id"])
+    with_prev = previous_version_values(
+        with_end, ["prd_key"], "prd_start_date", "cost", "previous_cost", ["prd_id"]
+    )
+    return with_prev.select(
+        "prd_key",
+        product_number("prd_key").alias("product_number"),
+        "prd_id",
+        F.col("prd_start_date").alias("valid_from"),
+        "valid_to",
+        "cost",
+        "previous_cost",
+        (F.col("cost") - F.col("previous_cost")).alias("cost_change"),
+    )
+
+
 def current_product_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The current (latest-starting) version of every raw product key."""
     raw = bronze(spark, folder, "crm_prd_info").select("prd_key", "prd_start_date", "prd_id")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
-from strata.operators.history import version_end_dates
+from strata.operators.history import previous_version_values, version_end_dates
 from strata.operators.joins import lookup_join, not_in, unmatched_rows
 from strata.operators.keys import with_surrogate_key
 
@@ -69,6 +69,17 @@ def test_version_end_dates_hot_key_path_matches_window(spark):
     assert len(dated_current) == 1
 
 
+def test_previous_version_values_hot_key_path_matches_window(spark):
+    rows = [(i, "HOT", dt.date(2020, 1, 1) + dt.timedelta(days=i // 2) if i % 13 else None, i % 7)
+            for i in range(400)]
+    rows += [(1000 + i, f"K{i % 5}", dt.date(2021, 1, 1 + i % 20), i) for i in range(40)]
+    rows += [(2000, None, dt.date(2022, 1, 1), 5), (2001, None, None, 6)]
+    df = spark.createDataFrame(rows, "id long, k string, s date, v long").repartition(3)
+    window = previous_version_values(df, ["k"], "s", "v", "p", ["id"])
+    spread = previous_version_values(df, ["k"], "s", "v", "p", ["id"], max_group_rows=10)
+    assert sorted(tuple(r) for r in window.collect()) == sorted(tuple(r) for r in spread.collect())
+
+
 def _keys(df):
     return sorted(r["k"] for r in df.select("k").collect())
 
