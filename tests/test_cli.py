@@ -28,3 +28,8 @@ def test_refresh_command_from_csv_files(spark, scratch_dir, capsys):
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert set(printed) == {"dim_customers", "dim_products", "fact_sales"}
     assert int(printed["fact_sales"]) > 0
+
+
+def test_unknown_report_is_refused(spark, scratch_dir, capsys):
+    assert main(["report", "no_such_report", "--tables", data_dir("sf0.001"), "--output", scratch_dir]) == 2
+    assert "unknown report" in capsys.readouterr().err

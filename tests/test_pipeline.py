@@ -172,3 +172,13 @@ def test_silver_stops_at_first_failing_table(spark, scratch_dir):
     failed = [r for r in P.read_run_log(wh).collect() if r["status"] == "failed"]
     assert {r["table_name"] for r in failed} == {"crm_sales_details", None}
     assert all("impossible yyyyMMdd date" in r["error_message"] for r in failed)
+
+
+def test_replace_with_empty_result_empties_the_table(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.replace(SILVER_LAYER, "t", spark.createDataFrame([(1, "a")], "id int, v string"))
+    assert wh.replace(SILVER_LAYER, "t", spark.createDataFrame([], "id int, v string")) == 0
+    empty = wh.read(SILVER_LAYER, "t")
+    assert empty.count() == 0 and empty.columns == ["id", "v"]
+    assert wh.replace(SILVER_LAYER, "t", spark.createDataFrame([(2, "b")], "id int, v string")) == 1
+    assert _rows(wh.read(SILVER_LAYER, "t")) == [(2, "b")]
