@@ -14,6 +14,9 @@ Package layout:
 - ``sources``    reading raw tables, typing delivered text lines, safe table refreshes
 - ``plans``      the silver and gold models, the load jobs and the named reports
 - ``streaming``  incremental ingest of the sales file with Structured Streaming
+
+``python -m strata refresh ...`` runs the whole warehouse and
+``python -m strata report NAME ...`` writes one report (see ``strata.__main__``).
 """
 
 __version__ = "0.1.0"

@@ -53,7 +53,8 @@ class Warehouse:
     dynamic partition overwrite, so Spark writes the new files to its own
     staging folder and swaps them in for the old partition only when the job
     commits.  If computing the new rows fails, the old rows stay, and the rows
-    are written once.
+    are written once.  One load job writes to a warehouse at a time (the bronze
+    load's staging tables are shared by runs); readers may read at any time.
     """
 
     PARTITION = "contents"
