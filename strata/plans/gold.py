@@ -277,3 +277,21 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
         F.sum("_lines").cast("long").alias("lines"),
         F.sum("_amount").cast("long").alias("sales_amount"),
     )
+
+
+def late_deliveries_by_year(sales: DataFrame) -> DataFrame:
+    """Sales lines shipped after their due date, per order year.
+
+    Over cleaned sales lines: lines per order year (NULL year kept), lines whose
+    ship date is after the due date, and the total and longest days late among
+    those.  A line missing either date is not late.  One aggregate, combined
+    map-side.
+    """
+    days_late = F.datediff("sls_ship_date", "sls_due_date")
+    late = F.col("sls_ship_date") > F.col("sls_due_date")
+    return sales.groupBy(F.year("sls_order_date").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(late).alias("late_lines"),
+        F.sum(F.when(late, days_late)).cast("long").alias("total_days_late"),
+        F.max(F.when(late, days_late)).alias("max_days_late"),
+    )

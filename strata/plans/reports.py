@@ -395,6 +395,11 @@ def customer_cohorts(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_O
     return G.customer_cohorts(silver(spark, folder, "crm_sales_details", as_of))
 
 
+def late_deliveries_by_year(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Lines shipped after their due date per order year, with days late."""
+    return G.late_deliveries_by_year(silver(spark, folder, "crm_sales_details", as_of))
+
+
 def customer_order_counts(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Orders, lines, repaired amount and first and last order date per customer id."""
     sales = silver(spark, folder, "crm_sales_details", as_of)
