@@ -8,6 +8,7 @@ at any position, counted and searched without decoding.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import zlib
@@ -23,12 +24,12 @@ from strata.config import target_partitions
 from strata.llm.wavelet import WaveletMatrix
 
 # A segment is closed once it holds so many tokens.
-SEGMENT_TOKENS = 2_000_000
+SEGMENT_TOKENS = 1_000_000
 _SEGMENTS = (
     "shard int, segment int, tokens_before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, matrix binary"
 )
 _MARKS = ".,;:!?#$%&*|()[]{}<>/+=~^\"-"
-_WORDS_KNOWN = 1_000_000
+_WORDS_KNOWN = 750_000
 
 
 class WordTokenizer:
@@ -85,6 +86,12 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(map(known, words)), np.uint32) for words in split]
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(file: str) -> WordTokenizer:
+    """The tokenizer of a file; later tasks of a Python worker find its words known."""
+    return WordTokenizer(file)
+
+
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = 2, key: str = "doc_id", text: str = "text"
 ) -> None:
@@ -98,7 +105,7 @@ def write_tokens(
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(file)
+        tokenizer = word_tokenizer(file)
         bits = max(tokenizer.size - 1, end_id).bit_length()
         shard, number, before = TaskContext.get().partitionId(), 0, 0
         keys: list[int | None] = []
