@@ -104,12 +104,14 @@ def spread(edges: DataFrame, seeds: DataFrame, steps: int = 10, damping: float =
     return ranks
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], blocked_names: Sequence[str] = BLOCKED_NAMES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], blocked_names: Sequence[str] = BLOCKED_NAMES, threshold: float = 0.3
+) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` for every page.
 
     The longest rule that fits decides.  Any other page is blocked if its host was
-    blocked from the start, or has more distrust than trust and more than an even
-    share of it.  Blocked from the start are hosts under a rule that blocks a whole host, and those with one of
+    blocked from the start, or has more distrust than trust and more than
+    ``threshold`` times an even share of it.  Blocked from the start are hosts under a rule that blocks a whole host, and those with one of
     ``blocked_names`` between the dots and hyphens of their name; trusted are all
     others with pages that a rule allows.  Missing URLs have an empty host and are
     allowed.  Ranks are shares times the number of hosts, 0 where nothing arrives.
@@ -140,7 +142,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], blocked_names: Sequen
 
     scored = lookup_join(judged.drop("html"), scores, [F.col("host")], [F.col("_host")])
     trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    verdict = F.when(F.col("blocked") | (distrust > trust) & (distrust > 1), "block").otherwise("allow")
+    verdict = F.when(F.col("blocked") | (distrust > trust) & (distrust > threshold), "block").otherwise("allow")
     return scored.select(
         "page_id", "host", "path", F.col("_found.rule").alias("rule"),
         F.coalesce(F.col("_found.verdict"), verdict).alias("verdict"), trust.alias("trust"), distrust.alias("distrust"),
