@@ -66,14 +66,14 @@ def signature(hashes: np.ndarray) -> bytes:
 
 
 def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def described(text: str | None) -> tuple[int, bytes | None, bytes | None]:
+        found = shingle_hashes(text)
+        return (len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found)) if len(found) else (0, None, None)
+
     for rows in frames:
-        sets = [shingle_hashes(t) for t in rows["_text"]]
-        yield pd.DataFrame({
-            "_id": rows["_id"],
-            "n_shingles": [len(s) for s in sets],
-            "_class": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-            "_signature": [signature(s) if len(s) else None for s in sets],
-        })
+        each = pd.DataFrame([described(t) for t in rows["_text"]], columns=["n_shingles", "_class", "_signature"])
+        each.insert(0, "_id", rows["_id"].to_numpy())
+        yield each
 
 
 def _region_links(ids: np.ndarray, rows: np.ndarray) -> tuple[list[np.ndarray], int]:

@@ -117,40 +117,46 @@ def swap_groups(text: str, groups: Sequence[Sequence[str]] = GROUP_TERMS) -> str
 
 
 def fit_toxicity(
-    labelled: DataFrame,
-    text: str = "text",
-    label: str = "toxic",
+    docs: DataFrame,
+    labels: DataFrame,
     max_rows: int = 12_000,
     max_features: int = 5_000,
     counterfactual: float = 1.0,
     groups: Sequence[Sequence[str]] = GROUP_TERMS,
 ) -> ToxicityModel:
-    """Fit the classifier on at most ``max_rows`` distinct labelled texts.
-
-    The sample is the texts with the smallest hashes, the same on every run.
-    Rows without a label are left out; equal texts count once, toxic if any is.
-    The features are the ``max_features`` that mark toxic texts best.  Only
-    their numbers per text come to the driver, never the texts.  Without any
-    toxic example every score is 0.
+    """Fit the classifier on at most ``max_rows`` labelled documents.
+
+    ``docs`` holds ``doc_id`` and ``text``, ``labels`` holds ``doc_id`` and
+    ``toxic``.  The sample is the labels with the smallest hashes of their ids, the
+    same on every run; only their texts are looked up.  Missing labels are left
+    out; equal texts count once, toxic if any is.  The features are the
+    ``max_features`` that mark toxic texts best.  Only their numbers per text come
+    to the driver, never the texts.  Without any toxic example every score is 0.
     """
-    content = F.coalesce(F.col(text).cast("string"), F.lit(""))
     sample = (
-        labelled.where(F.col(label).isNotNull())
-        .groupBy(F.xxhash64(content).alias("_hash"))
-        .agg(F.first(content).alias("_text"), F.max(F.col(label).cast("int")).alias("_label"))
-        .orderBy("_hash").limit(max_rows)
+        labels.select(F.col("doc_id").alias("_of"), F.col("toxic").cast("int").alias("_label"))
+        .where("_of is not null and _label is not null")
+        .orderBy(F.xxhash64("_of"), "_of", "_label").limit(max_rows)
+    )
+    content = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select("doc_id", content.alias("_text"))
+    sampled = (
+        texts.join(F.broadcast(sample), F.col("doc_id") == F.col("_of"))  # at most max_rows rows
+        .groupBy(F.xxhash64("_text").alias("_hash")).agg(F.first("_text").alias("_text"), F.max("_label").alias("_label"))
     )
 
     def features_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in frames:
-            swapped = [swap_groups(t, groups) for t in rows["_text"]]
-            yield pd.DataFrame({
-                "_label": rows["_label"],
-                "_found": [sorted(text_features(t)) for t in rows["_text"]],
-                "_swapped": [None if t is None else sorted(text_features(t)) for t in swapped],
-            })
-
-    found = saved(sample.mapInPandas(features_of, "_label int, _found array<string>, _swapped array<string>"))
+        for batch in frames:
+            for start in range(0, len(batch), 100):  # features take far more memory than texts
+                rows = batch.iloc[start : start + 100]
+                swapped = [swap_groups(t, groups) for t in rows["_text"]]
+                yield pd.DataFrame({
+                    "_label": rows["_label"],
+                    "_found": [sorted(text_features(t)) for t in rows["_text"]],
+                    "_swapped": [None if t is None else sorted(text_features(t)) for t in swapped],
+                })
+
+    found = saved(sampled.mapInPandas(features_of, "_label int, _found array<string>, _swapped array<string>"))
     counted = found.agg(F.count(F.lit(1)).alias("rows"), F.sum("_label").alias("toxic")).first()
     if not counted["toxic"]:
         return ToxicityModel({}, -30.0)
@@ -193,9 +199,6 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     Repeated rows keep their number; a missing id is never held out.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    known = labels.select(F.col("doc_id").alias("_doc_id"), F.col("toxic").alias("_toxic"))
-    docs = docs.select("doc_id", "text")
-    labelled = docs.where(~held_out).join(known, F.col("doc_id") == F.col("_doc_id")).select("text", "_toxic")
-    model = fit_toxicity(labelled, label="_toxic")
+    model = fit_toxicity(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score_column(F.col("text")).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= threshold, 1).otherwise(0))

@@ -135,8 +135,7 @@ def test_held_out_accuracy_and_neutral_mentions(spark):
     assert all(scored[k].held_out for k in held) and all(scored[k].predicted == (k % 4 == 0) for k in held)
     assert scored[900].predicted == 0 and 0 <= scored[901].score < 0.3
 
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
-    score = lambda weight: fit_toxicity(labelled, counterfactual=weight).score("muslims live here")
+    score = lambda weight: fit_toxicity(docs, known, counterfactual=weight).score("muslims live here")
     assert score(20.0) < score(0.0)
     assert swap_groups("no such term") is None and swap_groups("Two women") == "two men"
 
