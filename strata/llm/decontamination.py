@@ -50,16 +50,21 @@ class _Codes(dict):
         return code
 
 
-def template(text: str | None, codes: dict[str, int] | None = None) -> tuple[np.ndarray, np.ndarray, list[str]]:
+# Later tasks of a Python worker find its words known.
+_CODES = _Codes()
+
+
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """A text's template: hash per word with placeholders, where those stand, and the words.
 
     A capitalised word is a name unless a sentence or line starts with it or all of it
     is in capitals.  A unit
     counts as one after a number.  Marks without letters or digits are left out.
     """
-    codes = _Codes() if codes is None else codes
+    if len(_CODES) > _WORDS_KNOWN:
+        _CODES.clear()
     words = (text or "").replace("\n", ". ").split()
-    found = np.array([codes[w] for w in words], np.uint64)
+    found = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
     flag = lambda f: (found & f) != 0
     stops, numbers = flag(_STOP), flag(_NUMERIC)
     names = flag(_CAPITAL) & ~np.r_[True, stops[:-1]][: len(found)]
@@ -82,20 +87,17 @@ def _windows(hashes: np.ndarray) -> np.ndarray:
 
 def _matches(frames: Iterator[pd.DataFrame], table: np.ndarray | None) -> Iterator[pd.DataFrame]:
     """The windows of each text that may be in the table, with their slots' values."""
-    codes = _Codes()
     for rows in frames:
         out = []
         for key, text in zip(rows["_key"], rows["_text"]):
-            hashes, slots, words = template(text, codes)
+            hashes, slots, words = template(text)
             windows = _windows(hashes)
-            # A template of placeholders alone says nothing.
-            said = np.convolve(~slots, np.ones(WINDOW, int), "valid")[: len(windows)] > 1 if len(windows) else []
-            hit = np.flatnonzero(said if table is None else said & table[windows >> np.uint64(64 - _TABLE_BITS)]) if len(windows) else []
+            hit = np.arange(len(windows)) if table is None else np.flatnonzero(table[windows >> np.uint64(64 - _TABLE_BITS)])
             for at in hit:
+                if slots[at : at + WINDOW].sum() > WINDOW - 2:  # hardly more than placeholders
+                    continue
                 filled = [_EDGES.sub("", words[i]).lower() for i in range(at, at + WINDOW) if slots[i]]
                 out.append((key, int(windows[at].astype(np.int64)), int(at), filled))
-            if len(codes) > _WORDS_KNOWN:
-                codes.clear()
         yield pd.DataFrame(out, columns=["_key", "_window", "_at", "_filled"])
 
 
