@@ -223,24 +223,27 @@ def sales_cost_at_order_date(sales: DataFrame, products: DataFrame) -> DataFrame
     """Each sales line costed at the product version valid on its order date.
 
     A version of a product number is valid from its start date through its
-    rebuilt end date (open-ended when the end is NULL).  Each line is matched to
-    every version of its product number (case and trailing spaces ignored)
-    valid on the order date; a line with no valid version, or no order date,
-    keeps one row with NULL version columns.  ``line_cost`` is quantity x cost
-    and ``margin`` the repaired amount minus that cost.
+    rebuilt end date; a missing date leaves that side open.  Each line is costed
+    once, by the valid version that starts last (then the highest version id);
+    case and trailing spaces of the number are ignored.  A line with no valid
+    version, or no order date, has NULL version columns.  ``line_cost`` is
+    quantity x cost and ``margin`` the repaired amount minus that cost.
     """
-    versions = products.select(
-        F.col("prd_key").alias("_v_number"),
-        F.col("prd_id").alias("version_id"),
-        F.col("prd_start_date").alias("_v_start"),
-        F.col("prd_end_date").alias("_v_end"),
-        F.col("prd_cost").alias("version_cost"),
+    # One row per product number with its few versions, so that no line repeats.
+    versions = products.groupBy(fold_key("prd_key").alias("_v_number")).agg(
+        F.collect_list(F.struct("prd_start_date", "prd_id", "prd_end_date", "prd_cost")).alias("_versions")
     )
-    valid = (F.col("_v_start") <= F.col("sls_order_date")) & (
-        F.col("_v_end").isNull() | (F.col("sls_order_date") <= F.col("_v_end"))
+    day = F.col("sls_order_date")
+    valid = F.filter(
+        "_versions",
+        lambda v: (v["prd_start_date"].isNull() | (v["prd_start_date"] <= day))
+        & (v["prd_end_date"].isNull() | (day <= v["prd_end_date"])) & day.isNotNull(),
+    )
+    costed = (
+        lookup_join(sales, versions, [fold_key("sls_prd_key")], [F.col("_v_number")])
+        .withColumn("_version", F.array_max(valid))
+        .withColumns({"version_id": F.col("_version.prd_id"), "version_cost": F.col("_version.prd_cost")})
     )
-    costed = lookup_join(sales, versions, [fold_key("sls_prd_key")], [fold_key("_v_number")],
-                         also=valid)
     line_cost = F.col("sls_quantity").cast("long") * F.col("version_cost")
     return costed.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -113,7 +113,7 @@ def load_bronze(
     after typing.  Rejected lines are kept in the ``rejects`` layer with line number
     and reason.  A file with more than ``max_errors`` rejects fails and its
     bronze table keeps its previous contents; otherwise the table is replaced
-    by the good lines.
+    by the good lines.  A step that raises is logged as failed as well.
     """
     own_log = log is None
     log = log or RunLog(warehouse)
@@ -130,30 +130,35 @@ def load_bronze(
             log.record(BRONZE_LAYER, table, 0, start, "failed", message)
             results.append(FileLoad(file_name, table, 0, 0, "failed"))
             continue
-        typed = type_lines(file_lines(lines, file_name, headers[file_name]), schema)
-        obs = Observation(f"bronze_{table}_{uuid.uuid4().hex}")
-        counted = typed.observe(
-            obs,
-            F.count_if(F.col("reason").isNull()).alias("good"),
-            F.count_if(F.col("reason").isNotNull()).alias("bad"),
-        )
-        staged, _ = warehouse.stage(BRONZE_LAYER, table, counted)
-        good, bad = int(obs.get["good"]), int(obs.get["bad"])
-        warehouse.replace(
-            REJECTS_LAYER, table,
-            staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
-        )
-        if bad > max_errors:
-            failures += 1
-            message = f"{file_name}: {bad} rejected lines exceed max_errors={max_errors}"
-            log.record(BRONZE_LAYER, table, 0, start, "failed", message)
-            results.append(FileLoad(file_name, table, 0, bad, "failed"))
-        else:
+        try:
+            typed = type_lines(file_lines(lines, file_name, headers[file_name]), schema)
+            obs = Observation(f"bronze_{table}_{uuid.uuid4().hex}")
+            counted = typed.observe(
+                obs,
+                F.count_if(F.col("reason").isNull()).alias("good"),
+                F.count_if(F.col("reason").isNotNull()).alias("bad"),
+            )
+            staged, _ = warehouse.stage(BRONZE_LAYER, table, counted)
+            good, bad = int(obs.get["good"]), int(obs.get["bad"])
             warehouse.replace(
-                BRONZE_LAYER, table, staged.where(F.col("reason").isNull()).select(*schema.names)
+                REJECTS_LAYER, table,
+                staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
             )
-            log.record(BRONZE_LAYER, table, good, start)
-            results.append(FileLoad(file_name, table, good, bad, "loaded"))
+            if bad > max_errors:
+                failures += 1
+                message = f"{file_name}: {bad} rejected lines exceed max_errors={max_errors}"
+                log.record(BRONZE_LAYER, table, 0, start, "failed", message)
+                results.append(FileLoad(file_name, table, 0, bad, "failed"))
+            else:
+                warehouse.replace(
+                    BRONZE_LAYER, table, staged.where(F.col("reason").isNull()).select(*schema.names)
+                )
+                log.record(BRONZE_LAYER, table, good, start)
+                results.append(FileLoad(file_name, table, good, bad, "loaded"))
+        except Exception as error:  # any failing step is logged; the other files still load
+            failures += 1
+            log.record(BRONZE_LAYER, table, 0, start, "failed", f"{file_name}: {error}"[:2000])
+            results.append(FileLoad(file_name, table, 0, 0, "failed"))
     status = "failed" if failures else "ok"
     error = f"{failures} file(s) failed" if failures else None
     log.record(BRONZE_LAYER, None, None, layer_start, status, error)

@@ -756,14 +756,18 @@ def refresh_warehouse(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_
 
 
 def load_run_log(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
-                 warehouse: str | None = None) -> DataFrame:
-    """Load the delivery through bronze and silver once and return the run log rows."""
+                 warehouse: str | None = None, max_errors: int = 10) -> DataFrame:
+    """Load the delivery through bronze and silver once and return the run log rows.
+
+    Silver is left out when a bronze file fails; the log then holds the failure.
+    """
     wh = _new_warehouse(spark, warehouse)
     log = P.RunLog(wh)
     try:
-        P.load_bronze(delivery_lines(spark, folder), wh, log=log)
-        raw = {t: wh.read(BRONZE_LAYER, t, BRONZE[t]) for t in TABLE_ORDER}
-        P.load_silver(raw, wh, as_of, log=log)
+        files = P.load_bronze(delivery_lines(spark, folder), wh, max_errors, log=log)
+        if all(f.status == "loaded" for f in files):
+            raw = {t: wh.read(BRONZE_LAYER, t, BRONZE[t]) for t in TABLE_ORDER}
+            P.load_silver(raw, wh, as_of, log=log)
     finally:
         log.flush()
     return P.read_run_log(wh).select(
@@ -777,8 +781,7 @@ def incremental_sales_ingest(spark: SparkSession, folder: str, as_of: AsOf = REP
     out = output or scratch_path(spark, "strata-sales-stream")
     ingest = SalesIngest(
         spark,
-        source=folder,
-        file_glob="extract_lines.parquet",
+        source=f"{folder}/extract_lines.parque[t]",  # a pattern finds a single file and a folder of part files
         output=f"{out}/data",
         checkpoint=f"{out}/checkpoint",
         as_of=as_of,

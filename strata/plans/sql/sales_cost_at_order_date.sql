@@ -34,19 +34,28 @@ s_sales AS (
              THEN CAST(sls_sales // nullif(sls_quantity, 0) AS INTEGER) ELSE sls_price END AS sls_price,
         TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
     FROM crm_sales_details
+),
+s_costed AS (
+    SELECT
+        s.*,
+        (
+            SELECT first(struct_pack(id := p.prd_id, cost := p.prd_cost) ORDER BY p.prd_start_date DESC NULLS LAST, p.prd_id DESC)
+            FROM s_products AS p
+            WHERE upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' '))
+              AND (p.prd_start_date IS NULL OR p.prd_start_date <= s.sls_order_date)
+              AND (p.prd_end_date IS NULL OR s.sls_order_date <= p.prd_end_date)
+              AND s.sls_order_date IS NOT NULL
+        ) AS v
+    FROM s_sales AS s
 )
 SELECT
-    s.sls_ord_num AS order_number,
-    s.sls_prd_key AS product_number,
-    s.sls_order_date AS order_date,
-    p.prd_id AS version_id,
-    p.prd_cost AS version_cost,
-    s.sls_quantity AS quantity,
-    s.sls_sales AS sales_amount,
-    CAST(s.sls_quantity AS BIGINT) * p.prd_cost AS line_cost,
-    CAST(s.sls_sales AS BIGINT) - CAST(s.sls_quantity AS BIGINT) * p.prd_cost AS margin
-FROM s_sales AS s
-LEFT JOIN s_products AS p
-    ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.prd_key, ' '))
-   AND p.prd_start_date <= s.sls_order_date
-   AND (p.prd_end_date IS NULL OR s.sls_order_date <= p.prd_end_date)
+    sls_ord_num AS order_number,
+    sls_prd_key AS product_number,
+    sls_order_date AS order_date,
+    v.id AS version_id,
+    v.cost AS version_cost,
+    sls_quantity AS quantity,
+    sls_sales AS sales_amount,
+    CAST(sls_quantity AS BIGINT) * v.cost AS line_cost,
+    CAST(sls_sales AS BIGINT) - CAST(sls_quantity AS BIGINT) * v.cost AS margin
+FROM s_costed

@@ -42,9 +42,9 @@ REASON_BAD_INTEGER = "bad_integer"
 REASON_BAD_DATE = "bad_date"
 REASON_TOO_LONG = "too_long"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_COMPACT_DATE_TEXT = r"^[0-9]{8}$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_COMPACT_DATE_TEXT = r"^[0-9]{8}\z"
 
 TABLE_OF_FILE = dict(SOURCE_FILES)
 

@@ -33,7 +33,6 @@ _BATCH = "batch_id"
 _KIND = "kind"
 _ROW = "row"
 _REJECT = "reject"
-_HEADER_SCHEMA = T.StructType([T.StructField("header_no", T.LongType(), True)])
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),
@@ -73,24 +72,6 @@ class SalesIngest:
     def batches_path(self) -> str:
         return f"{self.output}/batches"
 
-    @property
-    def header_path(self) -> str:
-        return f"{self.output}/header"
-
-    def _header_no(self, batch: DataFrame, batch_id: int):
-        """The file's header line number, recorded by the first batch that saw the file."""
-        marker = _read_or_none(self.spark, self.header_path, _HEADER_SCHEMA)
-        if marker is not None:
-            row = marker.agg(F.min("header_no").alias("h")).first()
-            if row["h"] is not None:
-                return row["h"]
-        first = batch.agg(F.min("line_no").alias("h")).first()["h"]
-        if first is not None:
-            self.spark.createDataFrame([(first,)], _HEADER_SCHEMA).write.mode("overwrite").parquet(
-                f"{self.header_path}/{_BATCH}={batch_id}"
-            )
-        return first
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Type and clean one micro-batch; write its rows and rejects in one pass.
 
@@ -98,9 +79,7 @@ class SalesIngest:
         the batch overwrites that folder.
         """
         sales = batch.where(F.col("file_name") == SALES_FILE)
-        header_no = self._header_no(sales, batch_id)
-        data = sales if header_no is None else sales.where(F.col("line_no") != F.lit(header_no))
-        typed = type_lines(data, BRONZE["crm_sales_details"])
+        typed = type_lines(sales, BRONZE["crm_sales_details"])
         cleaned = silver_sales(typed, self.as_of, keep=tuple(REJECT_SCHEMA.names))
         kind = F.when(F.col("reason").isNull(), F.lit(_ROW)).otherwise(F.lit(_REJECT))
         (
@@ -133,7 +112,11 @@ class SalesIngest:
             + [T.StructField(_BATCH, T.LongType()), T.StructField(_KIND, T.StringType())]
         )
         df = _read_or_none(self.spark, self.batches_path, schema)
-        return None if df is None else df.where(F.col(_KIND) == kind).select(*columns)
+        if df is None:
+            return None
+        # The file's first line is its header, in whichever batch it arrived.
+        header_no = df.agg(F.min("line_no")).first()[0]
+        return df.where((F.col(_KIND) == kind) & (F.col("line_no") != F.lit(header_no))).select(*columns)
 
     def rows(self) -> DataFrame:
         """All silver sales rows written so far."""

@@ -103,3 +103,17 @@ def test_fact_keeps_every_sales_line_with_unique_dimension_keys(spark):
     assert fact.count() == 5000
     assert fact.where(F.col("product_key").isNull()).count() == sales.where(
         (F.col("id") % 37) >= 30).count()
+
+
+def test_each_line_is_costed_once_at_its_order_date(spark):
+    versions = spark.createDataFrame(
+        [(1, "A", None, dt.date(2020, 12, 31), 5), (2, "A", dt.date(2021, 1, 1), None, 7), (3, "A", dt.date(2021, 1, 1), None, 8)],
+        "prd_id long, prd_key string, prd_start_date date, prd_end_date date, prd_cost int",
+    )
+    days = {"old": dt.date(2019, 5, 1), "new": dt.date(2022, 5, 1), "none": None}
+    lines = [(k, "a ", d, 2, 30) for k, d in days.items()] + [("orphan", "B", days["new"], 1, 9)]
+    sales = spark.createDataFrame(
+        lines, "sls_ord_num string, sls_prd_key string, sls_order_date date, sls_quantity int, sls_sales int"
+    )
+    found = sorted((r.order_number, r.version_id, r.line_cost, r.margin) for r in G.sales_cost_at_order_date(sales, versions).collect())
+    assert found == [("new", 3, 16, 14), ("none", None, None, None), ("old", 1, 10, 20), ("orphan", None, None, None)]

@@ -182,3 +182,21 @@ def test_replace_with_empty_result_empties_the_table(spark, scratch_dir):
     assert empty.count() == 0 and empty.columns == ["id", "v"]
     assert wh.replace(SILVER_LAYER, "t", spark.createDataFrame([(2, "b")], "id int, v string")) == 1
     assert _rows(wh.read(SILVER_LAYER, "t")) == [(2, "b")]
+
+
+def test_failed_bronze_steps_are_logged(spark, scratch_dir, monkeypatch):
+    folder = data_dir("sf0.001")
+    log = R.load_run_log(spark, folder, warehouse=f"{scratch_dir}/strict", max_errors=0).collect()
+    assert {r["layer"] for r in log} == {"bronze"} and "failed" in {r["status"] for r in log}
+
+    stage = Warehouse.stage
+
+    def broken(self, layer, table, rows):
+        if table == "crm_prd_info":
+            raise OSError("disk is full")
+        return stage(self, layer, table, rows)
+
+    monkeypatch.setattr(Warehouse, "stage", broken)
+    log = {r["table_name"]: r for r in R.load_run_log(spark, folder, warehouse=f"{scratch_dir}/raising").collect()}
+    assert log["crm_prd_info"]["status"] == "failed" and "disk is full" in log["crm_prd_info"]["error_message"]
+    assert log["crm_cust_info"]["status"] == "ok" and log[None]["status"] == "failed"

@@ -63,3 +63,17 @@ def test_stream_resumes_without_loss_or_repeats(spark, scratch_dir):
     assert got == _expected(spark, folder)
     rejects = stream.rejects().collect()
     assert all(r["file_name"] == "sales_details.csv" and r["reason"] for r in rejects)
+
+
+def test_a_folder_of_part_files_with_the_header_last(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    lines = R.delivery_lines(spark, folder).repartitionByRange(3, "file_name", "line_no").cache()
+    lines.sort("line_no", ascending=False).write.parquet(f"{scratch_dir}/in/extract_lines.parquet")
+    whole = R.incremental_sales_ingest(spark, f"{scratch_dir}/in", AS_OF, output=f"{scratch_dir}/whole")
+    assert Counter(tuple(r) for r in whole.collect()) == _expected(spark, folder)
+    one_by_one = SalesIngest(spark, f"{scratch_dir}/late", f"{scratch_dir}/out", f"{scratch_dir}/ckpt", AS_OF)
+    middle = lines.where("file_name = 'sales_details.csv'").selectExpr("percentile(line_no, 0.5)").first()[0]
+    for part in (f"line_no >= {middle}", f"line_no < {middle}"):
+        lines.where(part).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/late")
+        one_by_one.run()
+    assert Counter(tuple(r) for r in one_by_one.rows().collect()) == _expected(spark, folder)
