@@ -58,8 +58,8 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """A text's template: hash per word with placeholders, where those stand, and the words.
 
     A capitalised word is a name unless a sentence or line starts with it or all of it
-    is in capitals.  A unit
-    counts as one after a number.  Marks without letters or digits are left out.
+    is in capitals.  A unit counts as one after a number.  Marks without letters or
+    digits are left out.
     """
     if len(_CODES) > _WORDS_KNOWN:
         _CODES.clear()
