@@ -46,6 +46,7 @@ from strata.operators.keys import with_surrogate_key
 from strata.operators.profile import approx_key_cardinality as approx_cardinality
 from strata.plans import gold as G
 from strata.plans import pipeline as P
+from strata.plans import sales_reports as B
 from strata.plans import silver as S
 from strata.schemas import BRONZE, SOURCE_FILES, TABLE_ORDER
 from strata.sources.delivery import (
@@ -702,6 +703,44 @@ def gold_quality_checks(spark: SparkSession, folder: str, as_of: AsOf = REPORT_A
     ])
 
 
+# ---------------------------------------------------------------------------
+# sales reports
+
+
+def report_sales_monthly(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Monthly orders, customers, quantity and amount, with running and year-before amounts."""
+    return B.monthly_sales(silver(spark, folder, "crm_sales_details", as_of))
+
+
+def report_customers(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much it bought."""
+    return B.customer_scores(
+        silver(spark, folder, "crm_cust_info", as_of), silver(spark, folder, "crm_sales_details", as_of)
+    )
+
+
+def report_products(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Every product with its sales, buyers, sales rank and cumulative revenue share."""
+    return B.product_ranking(
+        silver(spark, folder, "crm_prd_info", as_of), silver(spark, folder, "crm_sales_details", as_of)
+    )
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift."""
+    return B.products_bought_together(bronze(spark, folder, "crm_sales_details"))
+
+
+def repeat_purchase_intervals(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Days between consecutive orders of a customer, per order year."""
+    return B.reorder_intervals(silver(spark, folder, "crm_sales_details", as_of))
+
+
+def reconcile_sales_layers(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Sales lines and amounts per year in the raw table, in silver and in the gold fact."""
+    return B.sales_reconciliation(bronze(spark, folder, "crm_sales_details"), fact_sales(spark, folder, as_of))
+
+
 # ---------------------------------------------------------------------------
 # delivery files
 
