@@ -27,12 +27,13 @@ from strata.config import AsOf, now_as_of
 from strata.functions.cleanse import seconds_between
 from strata.plans import gold as G
 from strata.plans.silver import SILVER_MODELS
-from strata.schemas import BRONZE, SILVER, SOURCE_FILES, TABLE_ORDER
+from strata.schemas import BRONZE, GOLD, SILVER, SOURCE_FILES, TABLE_ORDER
 from strata.sources.delivery import file_lines, header_lines, type_lines
 from strata.sources.tables import BRONZE_LAYER, GOLD_LAYER, SILVER_LAYER, Warehouse
 
 LOG_LAYER = "_log"
 LOG_TABLE = "load_run_log"
+ERROR_TABLE = "load_error_log"
 REJECTS_LAYER = "rejects"
 
 LOG_SCHEMA = T.StructType(
@@ -49,6 +50,14 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Failed files of bronze loads.  ``error_number`` says what went wrong (see below),
+# ``error_state`` how far the file came: 1 delivered, 2 typed.
+ERROR_SCHEMA = (
+    "run_id string, table_name string, error_message string, error_number int, error_state int, "
+    "rows_rejected bigint, first_rejected_line bigint"
+)
+FILE_MISSING, TOO_MANY_REJECTS, STEP_RAISED = 1, 2, 3
+
 GOLD_OBJECTS = ["dim_customers", "dim_products", "fact_sales"]
 
 
@@ -63,6 +72,7 @@ class RunLog:
     warehouse: Warehouse
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     rows: list[tuple] = field(default_factory=list)
+    errors: list[tuple] = field(default_factory=list)
 
     def record(self, layer: str, table: str | None, rows: int | None, start: float,
                status: str = "ok", error: str | None = None) -> None:
@@ -74,6 +84,12 @@ class RunLog:
             )
         )
 
+    def record_file_error(self, table: str, start: float, message: str, number: int, state: int,
+                          rejected: int = 0, first_rejected: int | None = None) -> None:
+        """Log a failed file both as a step and, with its details, as an error."""
+        self.record(BRONZE_LAYER, table, 0, start, "failed", message)
+        self.errors.append((self.run_id, table, message, number, state, rejected, first_rejected))
+
     def flush(self) -> None:
         """Append the recorded rows to the log table (earlier runs' rows stay)."""
         if self.rows:
@@ -83,6 +99,11 @@ class RunLog:
             )
             self.warehouse.append(LOG_LAYER, LOG_TABLE, steps.select(*LOG_SCHEMA.names))
             self.rows = []
+        if self.errors:
+            self.warehouse.append(
+                LOG_LAYER, ERROR_TABLE, self.warehouse.spark.createDataFrame(self.errors, ERROR_SCHEMA)
+            )
+            self.errors = []
 
 
 def read_run_log(warehouse: Warehouse) -> DataFrame:
@@ -90,6 +111,13 @@ def read_run_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LOG_LAYER, LOG_TABLE, LOG_SCHEMA)
 
 
+def read_error_log(warehouse: Warehouse) -> DataFrame:
+    """The failed files of all bronze loads."""
+    if not warehouse.exists(LOG_LAYER, ERROR_TABLE):
+        return warehouse.spark.createDataFrame([], ERROR_SCHEMA)
+    return warehouse.read(LOG_LAYER, ERROR_TABLE)
+
+
 @dataclass
 class FileLoad:
     file_name: str
@@ -125,11 +153,11 @@ def load_bronze(
         start = time.time()
         schema = BRONZE[table]
         if file_name not in headers:
-            message = f"{file_name}: not in the delivery"
             failures += 1
-            log.record(BRONZE_LAYER, table, 0, start, "failed", message)
+            log.record_file_error(table, start, f"{file_name}: not in the delivery", FILE_MISSING, 0)
             results.append(FileLoad(file_name, table, 0, 0, "failed"))
             continue
+        bad, first_bad, state = 0, None, 1
         try:
             typed = type_lines(file_lines(lines, file_name, headers[file_name]), schema)
             obs = Observation(f"bronze_{table}_{uuid.uuid4().hex}")
@@ -137,9 +165,10 @@ def load_bronze(
                 obs,
                 F.count_if(F.col("reason").isNull()).alias("good"),
                 F.count_if(F.col("reason").isNotNull()).alias("bad"),
+                F.min(F.when(F.col("reason").isNotNull(), F.col("line_no"))).alias("first_bad"),
             )
             staged, _ = warehouse.stage(BRONZE_LAYER, table, counted)
-            good, bad = int(obs.get["good"]), int(obs.get["bad"])
+            good, bad, first_bad, state = int(obs.get["good"]), int(obs.get["bad"]), obs.get["first_bad"], 2
             warehouse.replace(
                 REJECTS_LAYER, table,
                 staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
@@ -147,7 +176,7 @@ def load_bronze(
             if bad > max_errors:
                 failures += 1
                 message = f"{file_name}: {bad} rejected lines exceed max_errors={max_errors}"
-                log.record(BRONZE_LAYER, table, 0, start, "failed", message)
+                log.record_file_error(table, start, message, TOO_MANY_REJECTS, state, bad, first_bad)
                 results.append(FileLoad(file_name, table, 0, bad, "failed"))
             else:
                 warehouse.replace(
@@ -157,8 +186,9 @@ def load_bronze(
                 results.append(FileLoad(file_name, table, good, bad, "loaded"))
         except Exception as error:  # any failing step is logged; the other files still load
             failures += 1
-            log.record(BRONZE_LAYER, table, 0, start, "failed", f"{file_name}: {error}"[:2000])
-            results.append(FileLoad(file_name, table, 0, 0, "failed"))
+            message = f"{file_name}: {error}"[:2000]
+            log.record_file_error(table, start, message, STEP_RAISED, state, bad, first_bad)
+            results.append(FileLoad(file_name, table, 0, bad, "failed"))
     status = "failed" if failures else "ok"
     error = f"{failures} file(s) failed" if failures else None
     log.record(BRONZE_LAYER, None, None, layer_start, status, error)
@@ -225,26 +255,29 @@ def publish_gold(warehouse: Warehouse, log: RunLog | None = None) -> dict[str, i
 
     The dimensions are written first; the fact then takes its surrogate keys from
     the written dimensions, so every non-NULL key in the fact exists in its
-    dimension.  Returns the row count of each gold table.
+    dimension.  Readers turn to the new star in one step once all three tables
+    are written; after a failure they go on with the whole former star.
+    Returns the row count of each gold table.
     """
     own_log = log is None
     log = log or RunLog(warehouse)
     silver = {t: warehouse.read(SILVER_LAYER, t, SILVER[t]) for t in TABLE_ORDER}
     counts = {}
     layer_start = time.time()
+    slot = warehouse.free_slot(GOLD_LAYER)
     steps = [
         ("dim_customers", lambda: G.dim_customers(
             silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])),
         ("dim_products", lambda: G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])),
         ("fact_sales", lambda: G.fact_sales(
             silver["crm_sales_details"],
-            warehouse.read(GOLD_LAYER, "dim_products"),
-            warehouse.read(GOLD_LAYER, "dim_customers"))),
+            warehouse.read(GOLD_LAYER, "dim_products", slot=slot),
+            warehouse.read(GOLD_LAYER, "dim_customers", slot=slot))),
     ]
     for name, build in steps:
         start = time.time()
         try:
-            counts[name] = warehouse.replace(GOLD_LAYER, name, build())
+            counts[name] = warehouse.replace(GOLD_LAYER, name, build(), slot)
         except Exception as exc:
             log.record(GOLD_LAYER, name, None, start, "failed", _message(exc))
             log.record(GOLD_LAYER, None, None, layer_start, "failed", _message(exc))
@@ -252,16 +285,38 @@ def publish_gold(warehouse: Warehouse, log: RunLog | None = None) -> dict[str, i
                 log.flush()
             raise LoadError(f"gold.{name}: {_message(exc)}") from exc
         log.record(GOLD_LAYER, name, counts[name], start)
+    warehouse.release(GOLD_LAYER, slot)
     log.record(GOLD_LAYER, None, None, layer_start)
     if own_log:
         log.flush()
     return counts
 
 
-def publish_gold_views(warehouse: Warehouse) -> None:
-    """Make the gold tables readable by name in SQL."""
-    for name in GOLD_OBJECTS:
-        warehouse.publish_view(GOLD_LAYER, name)
+LAYERS = {BRONZE_LAYER: BRONZE, SILVER_LAYER: SILVER, GOLD_LAYER: GOLD}
+
+
+def publish_schemas(warehouse: Warehouse) -> None:
+    """Make the tables of all three layers readable as ``bronze.*``, ``silver.*`` and ``gold.*``."""
+    for layer, tables in LAYERS.items():
+        for table, schema in tables.items():
+            warehouse.publish_view(layer, table, schema)
+
+
+def describe_schemas(spark: SparkSession) -> DataFrame:
+    """What a new session finds in the published schemas: one row per object and column."""
+    reader = spark.newSession()
+    found = []
+    for layer, tables in LAYERS.items():
+        for table in tables:
+            published = reader.table(f"{layer}.{table}")
+            rows = published.count()
+            for position, column in enumerate(published.schema, start=1):
+                kind = column.dataType.simpleString().upper()
+                found.append((layer, table, column.name, position, kind, rows))
+    return spark.createDataFrame(
+        found,
+        "schema_name string, object_name string, column_name string, position int, data_type string, row_count bigint",
+    )
 
 
 def refresh_warehouse(

@@ -44,6 +44,7 @@ from strata.operators.history import previous_version_values, version_end_dates
 from strata.operators.joins import lookup_join, not_in, unmatched_rows
 from strata.operators.keys import with_surrogate_key
 from strata.operators.profile import approx_key_cardinality as approx_cardinality
+from strata.plans import deliveries as D
 from strata.plans import gold as G
 from strata.plans import pipeline as P
 from strata.plans import sales_reports as B
@@ -55,7 +56,7 @@ from strata.sources.delivery import (
     rejected_lines,
     typed_file,
 )
-from strata.sources.tables import BRONZE_LAYER, Warehouse, read_table
+from strata.sources.tables import BRONZE_LAYER, SILVER_LAYER, Warehouse, read_table
 from strata.streaming.sales_ingest import SalesIngest
 
 
@@ -814,6 +815,53 @@ def load_run_log(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
     )
 
 
+def load_error_log(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the delivery without tolerating rejected lines; the files that fail, with their errors."""
+    wh = _new_warehouse(spark, warehouse)
+    log = P.RunLog(wh)
+    try:
+        P.load_bronze(delivery_lines(spark, folder), wh, max_errors=0, log=log)
+    finally:
+        log.flush()
+    return P.read_error_log(wh).where(F.col("run_id") == log.run_id)
+
+
+def warehouse_catalog(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
+                      warehouse: str | None = None) -> DataFrame:
+    """Publish bronze, silver and gold as named schemas; list their objects, columns and row counts."""
+    wh = _new_warehouse(spark, warehouse)
+    for table in TABLE_ORDER:
+        wh.replace(BRONZE_LAYER, table, bronze(spark, folder, table))
+    P.load_silver({t: wh.read(BRONZE_LAYER, t, BRONZE[t]) for t in TABLE_ORDER}, wh, as_of)
+    P.publish_gold(wh)
+    P.publish_schemas(wh)
+    return P.describe_schemas(spark)
+
+
+def append_sales_delivery(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
+                          warehouse: str | None = None) -> DataFrame:
+    """Add the delivered sales lines to the silver sales of the raw table; all rows afterwards."""
+    wh = _new_warehouse(spark, warehouse)
+    if not wh.exists(SILVER_LAYER, "crm_sales_details"):
+        wh.replace(SILVER_LAYER, "crm_sales_details", silver(spark, folder, "crm_sales_details", as_of))
+    D.append_sales(delivery_lines(spark, folder), wh, as_of)
+    return wh.read(SILVER_LAYER, "crm_sales_details")
+
+
+def upsert_customers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Customers of the delivery, stored with keys, then brought up to date from the customer table."""
+    wh = _new_warehouse(spark, warehouse)
+    if not wh.exists(SILVER_LAYER, D.CUSTOMERS):
+        delivered = typed_file(delivery_lines(spark, folder), "cust_info.csv")
+        D.update_customers(accepted_rows(delivered, BRONZE["crm_cust_info"]), wh)
+    return D.update_customers(bronze(spark, folder, "crm_cust_info"), wh)
+
+
+def preview_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored table, the rows that loading the delivery would keep, drop and add."""
+    return D.preview_changes(delivery_lines(spark, folder), {t: bronze(spark, folder, t) for t in TABLE_ORDER})
+
+
 def incremental_sales_ingest(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
                              output: str | None = None) -> DataFrame:
     """Stream the delivered sales lines into silver sales rows; all rows once drained."""

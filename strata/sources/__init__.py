@@ -9,15 +9,13 @@ from strata.sources.delivery import (
     type_lines,
     typed_file,
 )
-from strata.sources.tables import Warehouse, audit_column, insert_select, read_table
+from strata.sources.tables import Warehouse, read_table
 
 __all__ = [
     "LINES_SCHEMA",
     "Warehouse",
     "accepted_rows",
-    "audit_column",
     "file_lines",
-    "insert_select",
     "read_delivery_files",
     "read_table",
     "rejected_lines",
