@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Fixed check time used by the named reports in ``strata.plans.reports`` so that
@@ -14,9 +13,10 @@ from pyspark.sql import functions as F
 # the wall-clock time of the run instead.
 REPORT_AS_OF = "2026-01-01 00:00:00"
 
-# A lookup side is broadcast only when it provably holds at most this many rows;
-# beyond it the join shuffles both sides (with the big side's hot keys salted).
+# A lookup side is broadcast only when it provably holds at most this many rows and
+# bytes; beyond them the join shuffles both sides (with the big side's hot keys salted).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 AsOf = str | dt.datetime | dt.date | None
 
@@ -43,8 +43,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or one already
-    set on the context).  Only a local-mode session without one gets a private
-    temporary folder, since there every task runs on the same machine.
+    set on the context).  Only a local-mode session without one gets a folder
+    below ``spark.sql.warehouse.dir``, since there every task runs on the same
+    machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,7 +55,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
     elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-checkpoint-"))
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     else:
         raise RuntimeError(
             "spark.checkpoint.dir must name a folder shared by all executors"
@@ -62,6 +63,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

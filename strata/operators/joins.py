@@ -1,35 +1,37 @@
-"""Joins between a large table and a lookup, chosen by checked sizes.
-
-A lookup is broadcast only after ``fits_broadcast`` has counted it and found at
-most ``max_broadcast_rows`` rows; the large side then never moves.  A larger
-lookup is joined by shuffle on the key and a salt.  One count over the large
-side's key columns (combined map-side) finds the keys holding more than
-``hot_key_rows`` rows; those keys, and NULL keys (which can never match), are
-spread over enough salt buckets that no bucket holds more than about
-``hot_key_rows`` of their rows, and only the lookup rows of hot keys are
-replicated once per bucket.  Every other key keeps salt 0, so the large side
-is read once and shuffled once.  Results equal a plain join's on every path.
+"""Joins between a large table and lookups, chosen by checked sizes.
+
+A lookup is broadcast only after ``fits_broadcast`` has measured it; the large
+side then never moves.  A larger lookup is joined by shuffle on the key and a
+salt.  One count over the large side's key columns (combined map-side) finds the
+keys holding more than ``hot_key_rows`` rows.  Each of them is spread over as many
+salts as its own rows need, and its lookup rows are repeated once per salt; every
+other key keeps salt 0.  NULL keys, which can never match, are spread freely.
+A chain of lookups counts the keys of all its joins in one pass over the base
+table, so that no join repeats the ones before it.  Results equal a plain join's
+on every path.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.config import BROADCAST_MAX_ROWS, checkpoint_dir
+from strata.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, checkpoint_dir
 
 # A key holding more rows than this on the large side is spread over salts.
 HOT_KEY_ROWS = 1_000_000
+# Hot keys that are spread, the largest first; their list is broadcast.
+MOST_HOT_KEYS = 100_000
 # Session settings that override the two bounds.
 BROADCAST_SETTING = "strata.join.broadcastMaxRows"
 HOT_KEY_SETTING = "strata.join.hotKeyRows"
 
 _SALT = "_join_salt"
-_HOT = "_join_hot"
+_SALTS = "_join_salts"
 _ANTI = ("left_anti", "anti", "leftanti")
 _SEMI = ("left_semi", "semi", "leftsemi")
 
@@ -42,16 +44,26 @@ def _limit(df: DataFrame, value: int | None, setting: str, default: int) -> int:
     return int(configured) if configured else default
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    An exact distributed count: each task sends one partial count, so the check
-    costs one pass over ``df`` and never gathers rows in one place.  The bound
+    Exact distributed sums: each task sends one partial sum, so the check costs
+    one pass over ``df`` and never gathers rows in one place.  The row bound
     defaults to the session setting ``strata.join.broadcastMaxRows``, else
     ``BROADCAST_MAX_ROWS``.
     """
     max_rows = _limit(df, max_rows, BROADCAST_SETTING, BROADCAST_MAX_ROWS)
-    return df.count() <= max_rows
+    lengths = [F.lit(8 * len(df.columns))]
+    for field in df.schema:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            value = value.cast("string")
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            continue
+        lengths.append(F.coalesce(F.octet_length(value), F.lit(0)))
+    row_bytes = reduce(lambda x, y: x + y, lengths)
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes.cast("long")).alias("bytes")).first()
+    return size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
 
 
 def _output(joined: DataFrame, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -60,6 +72,69 @@ def _output(joined: DataFrame, left: DataFrame, right: DataFrame, how: str) -> D
     return joined.select(*left.columns, *right.columns)
 
 
+def hot_keys(df: DataFrame, keys: Sequence[Sequence[Column]], hot_key_rows: int) -> list[DataFrame]:
+    """For each key (a list of expressions over ``df``), its values with more than ``hot_key_rows`` rows.
+
+    One pass counts all keys.  Columns: ``_lk0``, ``_lk1``, ... and ``_rows``.
+    """
+    checkpoint_dir(df.sparkSession)
+    names = [[f"_key{i}_{j}" for j in range(len(key))] for i, key in enumerate(keys)]
+    flat = [n for group in names for n in group]
+    values = df.select(*[e.alias(n) for key, group in zip(keys, names) for e, n in zip(key, group)])
+    counts = (
+        values.groupingSets([[F.col(n) for n in group] for group in names], *[F.col(n) for n in flat])
+        .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > hot_key_rows)
+        .checkpoint()
+    )
+    found = []
+    for group in names:
+        # grouping_id has a bit for each column that isn't part of the set, the first one highest.
+        absent = sum(1 << (len(flat) - 1 - p) for p, n in enumerate(flat) if n not in group)
+        found.append(counts.where(F.col("_set") == absent).select(
+            *[F.col(n).alias(f"_lk{i}") for i, n in enumerate(group)], "_rows"
+        ))
+    return found
+
+
+def _shuffled_join(left: DataFrame, right: DataFrame, left_on: Sequence[Column], right_on: Sequence[Column],
+                   how: str, also: Column | None, hot: DataFrame, hot_key_rows: int) -> DataFrame:
+    """Join by shuffle, each key of ``hot`` spread over as many salts as its rows need."""
+    lk = [f"_lk{i}" for i in range(len(left_on))]
+    rk = [f"_rk{i}" for i in range(len(right_on))]
+    lhs = left.select("*", *[e.alias(n) for e, n in zip(left_on, lk)])
+    rhs = right.select("*", *[e.alias(n) for e, n in zip(right_on, rk)])
+    any_null = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in lk])
+    stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.sum("_rows").alias("rows")).first()
+    if stats["keys"] > MOST_HOT_KEYS:
+        # At most this many keys can hold more than their share of the rows.
+        hot = hot.where(F.col("_rows") > stats["rows"] // MOST_HOT_KEYS)
+    extra = [] if also is None else [also]
+    if stats["keys"]:
+        salts = hot.where(~any_null).select(*lk, F.ceil(F.col("_rows") / hot_key_rows).cast("int").alias(_SALTS))
+        # The input partition's index spreads exact copies of a row over the salts
+        # (a retried task keeps its index, so the salt of a row does not change).
+        row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns])
+        free = F.pmod(row_hash, F.lit(1 << 30))
+        lhs = lhs.join(F.broadcast(salts), lk, "left").withColumn(
+            _SALT, F.when(any_null, free).otherwise(F.pmod(row_hash, F.coalesce(_SALTS, F.lit(1)))).cast("int")
+        )
+        renamed = salts.select(*[F.col(a).alias(b) for a, b in zip(lk, rk)], _SALTS)
+        rhs = rhs.join(F.broadcast(renamed), rk, "left").withColumn(
+            _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(_SALTS, F.lit(1)) - 1))
+        )
+        extra.append(lhs[_SALT] == rhs[_SALT])
+    return _output(lhs.join(rhs, [lhs[a] == rhs[b] for a, b in zip(lk, rk)] + extra, how), left, right, how)
+
+
+def _broadcast_join(left: DataFrame, right: DataFrame, left_on: Sequence[Column], right_on: Sequence[Column],
+                    how: str, also: Column | None) -> DataFrame:
+    lhs = left.select("*", *[e.alias(f"_lk{i}") for i, e in enumerate(left_on)])
+    rhs = right.select("*", *[e.alias(f"_rk{i}") for i, e in enumerate(right_on)])
+    cond = [lhs[f"_lk{i}"] == rhs[f"_rk{i}"] for i in range(len(left_on))] + ([] if also is None else [also])
+    return _output(lhs.join(F.broadcast(rhs), cond, how), left, right, how)
+
+
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
@@ -81,55 +156,34 @@ def lookup_join(
     default to session settings (``strata.join.broadcastMaxRows``,
     ``strata.join.hotKeyRows``), else to the library defaults.
     """
-    max_broadcast_rows = _limit(left, max_broadcast_rows, BROADCAST_SETTING, BROADCAST_MAX_ROWS)
+    if fits_broadcast(right, max_broadcast_rows):
+        return _broadcast_join(left, right, left_on, right_on, how, also)
     hot_key_rows = max(1, _limit(left, hot_key_rows, HOT_KEY_SETTING, HOT_KEY_ROWS))
-    lk = [f"_lk{i}" for i in range(len(left_on))]
-    rk = [f"_rk{i}" for i in range(len(right_on))]
-    lhs = left.select("*", *[e.alias(n) for e, n in zip(left_on, lk)])
-    rhs = right.select("*", *[e.alias(n) for e, n in zip(right_on, rk)])
+    hot = hot_keys(left, [left_on], hot_key_rows)[0]
+    return _shuffled_join(left, right, left_on, right_on, how, also, hot, hot_key_rows)
 
-    extra = [] if also is None else [also]
 
-    if fits_broadcast(right, max_broadcast_rows):
-        cond = [lhs[a] == rhs[b] for a, b in zip(lk, rk)] + extra
-        return _output(lhs.join(F.broadcast(rhs), cond, how), left, right, how)
-
-    checkpoint_dir(left.sparkSession)
-    hot = (
-        lhs.groupBy(*lk).agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_key_rows)
-        .checkpoint(eager=True)
-    )
-    stats = hot.agg(F.count(F.lit(1)).alias("keys"), F.max("_rows").alias("top")).first()
-    if stats["keys"] == 0:
-        cond = [lhs[a] == rhs[b] for a, b in zip(lk, rk)] + extra
-        return _output(lhs.join(rhs, cond, how), left, right, how)
+def lookup_chain(
+    df: DataFrame,
+    lookups: Sequence[tuple[DataFrame, Column, Column]],
+    max_broadcast_rows: int | None = None,
+) -> DataFrame:
+    """Left joins from one table to several lookups, each on one key.
 
-    buckets = max(2, math.ceil(stats["top"] / hot_key_rows))
-    any_null = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in lk])
-    # The input partition's index spreads exact copies of a row over the salts
-    # (a retried task keeps its index, so the salt of a row does not change).
-    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns])
-    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
-    hot_keys = hot.where(~any_null).select(*lk, F.lit(True).alias(_HOT))
-    if stats["keys"] <= max_broadcast_rows:
-        # Flag hot keys on both sides map-side; only their lookup rows are replicated.
-        flagged_l = lhs.join(F.broadcast(hot_keys), lk, "left")
-        salt_l = F.when(F.col(_HOT) | any_null, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
-        flagged_r = rhs.join(
-            F.broadcast(hot_keys.select(*[F.col(a).alias(b) for a, b in zip(lk, rk)], _HOT)), rk, "left"
-        )
-        salt_r = F.explode(F.when(F.col(_HOT), all_salts).otherwise(F.array(F.lit(0))))
-    else:
-        # Too many hot keys to flag by broadcast: spread every key.
-        flagged_l, flagged_r = lhs, rhs
-        salt_l = F.pmod(row_hash, F.lit(buckets))
-        salt_r = F.explode(all_salts)
-    salted_l = flagged_l.withColumn(_SALT, salt_l)
-    salted_r = flagged_r.withColumn(_SALT, salt_r)
-    cond = [salted_l[a] == salted_r[b] for a, b in zip(lk, rk)]
-    cond.append(salted_l[_SALT] == salted_r[_SALT])
-    return _output(salted_l.join(salted_r, cond + extra, how), left, right, how)
+    Each lookup is ``(lookup, df_key, lookup_key)``, with ``df_key`` over ``df``'s own
+    columns.  Hot keys are counted once, on ``df``, for all lookups too large to
+    broadcast.
+    """
+    hot_key_rows = max(1, _limit(df, None, HOT_KEY_SETTING, HOT_KEY_ROWS))
+    large = [i for i, (lookup, _, _) in enumerate(lookups) if not fits_broadcast(lookup, max_broadcast_rows)]
+    hot = dict(zip(large, hot_keys(df, [[lookups[i][1]] for i in large], hot_key_rows))) if large else {}
+    out = df
+    for i, (lookup, df_key, lookup_key) in enumerate(lookups):
+        if i in hot:
+            out = _shuffled_join(out, lookup, [df_key], [lookup_key], "left", None, hot[i], hot_key_rows)
+        else:
+            out = _broadcast_join(out, lookup, [df_key], [lookup_key], "left", None)
+    return out
 
 
 def left_lookup(
@@ -153,10 +207,7 @@ def enrich_master(
     Each source is ``(lookup, master_key, lookup_key)``.  A key repeated in a
     source repeats the master row, and a master row without matches stays once.
     """
-    out = master
-    for lookup, master_key, lookup_key in sources:
-        out = left_lookup(out, lookup, master_key, lookup_key, max_broadcast_rows)
-    return out
+    return lookup_chain(master, sources, max_broadcast_rows)
 
 
 def resolve_keys(
@@ -173,12 +224,11 @@ def resolve_keys(
     so the lookup stays narrow.  An orphan keeps its row with a NULL key; a
     natural key repeated in a dimension repeats the fact row.
     """
-    out = fact
-    for i, (dim, fact_key, natural, surrogate) in enumerate(dimensions):
-        name = f"_natural{i}"
-        narrow = dim.select(F.col(natural).alias(name), F.col(surrogate))
-        out = lookup_join(out, narrow, [fact_key], [F.col(name)], "left", max_broadcast_rows).drop(name)
-    return out
+    lookups = [
+        (dim.select(F.col(natural).alias(f"_natural{i}"), F.col(surrogate)), fact_key, F.col(f"_natural{i}"))
+        for i, (dim, fact_key, natural, surrogate) in enumerate(dimensions)
+    ]
+    return lookup_chain(fact, lookups, max_broadcast_rows).drop(*[f"_natural{i}" for i in range(len(lookups))])
 
 
 def not_in(
@@ -218,16 +268,9 @@ def unmatched_rows(
 
     Each lookup is ``(lookup, df_key, lookup_key_column)``.
     """
-    flagged = df
-    flags = []
-    for i, (lookup, df_key, lookup_col) in enumerate(lookups):
-        flag = f"_found{i}"
-        keys = lookup.select(F.col(lookup_col).alias(f"_key{i}")).distinct().withColumn(flag, F.lit(True))
-        flagged = lookup_join(
-            flagged, keys, [df_key], [F.col(f"_key{i}")], "left", max_broadcast_rows
-        ).drop(f"_key{i}")
-        flags.append(flag)
-    missing = F.lit(False)
-    for flag in flags:
-        missing = missing | F.col(flag).isNull()
-    return flagged.where(missing).select(*df.columns)
+    keys = [
+        (lookup.select(F.col(name).alias(f"_key{i}")).where(F.col(f"_key{i}").isNotNull()).distinct(), df_key, F.col(f"_key{i}"))
+        for i, (lookup, df_key, name) in enumerate(lookups)
+    ]
+    missing = reduce(lambda x, y: x | y, [F.col(f"_key{i}").isNull() for i in range(len(keys))])
+    return lookup_chain(df, keys, max_broadcast_rows).where(missing).select(*df.columns)

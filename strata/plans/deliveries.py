@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.config import AsOf, now_as_of
+from strata.config import AsOf, checkpointed, now_as_of
 from strata.operators.dedup import latest_per_key
 from strata.operators.keys import with_surrogate_key
 from strata.plans.pipeline import REJECTS_LAYER
@@ -70,7 +70,7 @@ def update_customers(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
     else:
         stored = extract.limit(0).withColumn("customer_key", F.lit(0).cast("long"))
     # Checkpointed, since the table is read and replaced in one job.
-    warehouse.replace(SILVER_LAYER, CUSTOMERS, merge_customers(stored, extract).checkpoint())
+    warehouse.replace(SILVER_LAYER, CUSTOMERS, checkpointed(merge_customers(stored, extract)))
     return warehouse.read(SILVER_LAYER, CUSTOMERS)
 
 

@@ -11,9 +11,10 @@ size and otherwise shuffles, spreading the large side's hot keys over salts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.config import checkpointed
 from strata.functions.cleanse import fold_key, prefer_source
 from strata.operators.history import current_versions
 from strata.operators.joins import enrich_master, lookup_join, resolve_keys
@@ -41,7 +42,7 @@ def customers_with_erp(customers: DataFrame, demographics: DataFrame, locations:
     return joined.drop("_demo_cid", "_loc_cid")
 
 
-def resolved_gender() -> F.Column:
+def resolved_gender() -> Column:
     """CRM gender unless it is Unknown, then ERP gender, then Unknown."""
     return prefer_source(F.col("cst_gender"), F.col("erp_gender"))
 
@@ -128,39 +129,43 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     )
 
 
+def _repeated(keys: DataFrame, name: str) -> DataFrame:
+    """Keys in more than one row, as ``name``, with their number of rows as ``_times``."""
+    counts = keys.toDF(name).where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("_times"))
+    return counts.where("_times > 1")
+
+
+def _sums(lines: Column, quantity: Column, amount: Column, times: Column) -> list[Column]:
+    return [
+        F.sum(lines * times).cast("long").alias("lines"),
+        F.sum(quantity * times).cast("long").alias("quantity"),
+        F.sum(amount * times).cast("long").alias("sales_amount"),
+    ]
+
+
+def _times() -> Column:
+    """How often a line counts after the join to the repeated keys."""
+    return F.coalesce(F.col("_times"), F.lit(1))
+
+
 def sales_by_category_year(sales: DataFrame, products: DataFrame, categories: DataFrame,
                            customers_joined: DataFrame) -> DataFrame:
     """Lines, quantity and amount per product category and order year over the star.
 
-    Equal to grouping ``fact_sales`` joined to ``dim_products``, but the sales are
-    first aggregated per (product number, customer id, year) map-side, so the
-    joins see one row per such combination instead of one per line.  A sales
-    group then counts once per matching product row (each carrying its category)
-    and as many times as its customer id has dimension rows, exactly as the fact
-    repeats lines.
+    Equal to grouping ``fact_sales`` joined to ``dim_products``.  A line counts as
+    often as its customer id has dimension rows; only ids with several need a
+    join for that, a short list.  The lines are then summed per product and year
+    within each task, so only those sums are shuffled and joined to the products.
     """
-    groups = sales.groupBy(
-        fold_key("sls_prd_key").alias("_pk"),
-        F.col("sls_cust_id").alias("_cid"),
-        F.year("sls_order_date").alias("order_year"),
-    ).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("sls_quantity").alias("_q"),
-        F.sum("sls_sales").alias("_a"),
-    )
-    prod = current_products(products, categories).select(
-        F.col("product_number").alias("_p_number"), "category"
-    )
-    mult = customers_joined.groupBy(F.col("cst_id").alias("_c_id")).agg(
-        F.count(F.lit(1)).alias("_m")
-    )
-    with_cat = lookup_join(groups, prod, [F.col("_pk")], [fold_key("_p_number")])
-    with_mult = lookup_join(with_cat, mult, [F.col("_cid")], [F.col("_c_id")])
-    m = F.coalesce(F.col("_m"), F.lit(1))
-    return with_mult.groupBy("category", "order_year").agg(
-        F.sum(F.col("_n") * m).cast("long").alias("lines"),
-        F.sum(F.col("_q") * m).cast("long").alias("quantity"),
-        F.sum(F.col("_a") * m).cast("long").alias("sales_amount"),
+    repeated = _repeated(customers_joined.select("cst_id"), "_c_id")
+    counted = lookup_join(sales, repeated, [F.col("sls_cust_id")], [F.col("_c_id")])
+    groups = checkpointed(counted.groupBy(fold_key("sls_prd_key").alias("_pk"), F.year("sls_order_date").alias("order_year")).agg(
+        *_sums(F.lit(1), F.col("sls_quantity"), F.col("sls_sales"), _times())
+    ))
+    prod = current_products(products, categories).select(fold_key("product_number").alias("_p_number"), "category")
+    joined = lookup_join(groups, prod, [F.col("_pk")], [F.col("_p_number")])
+    return joined.groupBy("category", "order_year").agg(
+        *_sums(F.col("lines"), F.col("quantity"), F.col("sales_amount"), F.lit(1))
     )
 
 
@@ -168,54 +173,43 @@ def sales_by_country_year(sales: DataFrame, products: DataFrame, categories: Dat
                           customers_joined: DataFrame) -> DataFrame:
     """Lines, quantity and amount per customer country and order year over the star.
 
-    Equal to grouping ``fact_sales`` joined to ``dim_customers`` by country, with
-    the same pre-aggregation as ``sales_by_category_year``: sales per (product
-    number, customer id, year) count once per matching product row and once per
-    matching customer row, each customer row carrying its country.
+    Equal to grouping ``fact_sales`` joined to ``dim_customers`` by country.  As in
+    ``sales_by_category_year``, a line first counts as often as its product has
+    dimension rows; lines are then summed per customer and year.
     """
-    groups = sales.groupBy(
-        fold_key("sls_prd_key").alias("_pk"),
-        F.col("sls_cust_id").alias("_cid"),
-        F.year("sls_order_date").alias("order_year"),
-    ).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("sls_quantity").alias("_q"),
-        F.sum("sls_sales").alias("_a"),
-    )
-    prod = current_products(products, categories).groupBy(
-        fold_key("product_number").alias("_p_number")
-    ).agg(F.count(F.lit(1)).alias("_pm"))
-    countries = customers_joined.groupBy(
-        F.col("cst_id").alias("_c_id"), F.col("erp_country").alias("country")
-    ).agg(F.count(F.lit(1)).alias("_cm"))
-    with_prod = lookup_join(groups, prod, [F.col("_pk")], [F.col("_p_number")])
-    with_country = lookup_join(with_prod, countries, [F.col("_cid")], [F.col("_c_id")])
-    m = F.coalesce(F.col("_pm"), F.lit(1)) * F.coalesce(F.col("_cm"), F.lit(1))
-    return with_country.groupBy("country", "order_year").agg(
-        F.sum(F.col("_n") * m).cast("long").alias("lines"),
-        F.sum(F.col("_q") * m).cast("long").alias("quantity"),
-        F.sum(F.col("_a") * m).cast("long").alias("sales_amount"),
+    numbers = current_products(products, categories).select(fold_key("product_number"))
+    counted = lookup_join(sales, _repeated(numbers, "_p_number"), [fold_key("sls_prd_key")], [F.col("_p_number")])
+    groups = checkpointed(counted.groupBy("sls_cust_id", F.year("sls_order_date").alias("order_year")).agg(
+        *_sums(F.lit(1), F.col("sls_quantity"), F.col("sls_sales"), _times())
+    ))
+    countries = customers_joined.select(F.col("cst_id").alias("_c_id"), F.col("erp_country").alias("country"))
+    joined = lookup_join(groups, countries, [F.col("sls_cust_id")], [F.col("_c_id")])
+    return joined.groupBy("country", "order_year").agg(
+        *_sums(F.col("lines"), F.col("quantity"), F.col("sales_amount"), F.lit(1))
     )
 
 
 def shipping_delay_by_category(fact: DataFrame, products: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Days from order to shipment per product category, over the star.
 
-    For fact rows with both dates: lines, total and longest delay in days (the
-    mean delay is total over lines; totals stay exact), and lines shipped more
-    than ``late_after_days`` days after the order.  Lines whose product has no
-    category, or no product, form the NULL category.
+    For fact rows with both dates: lines, total and longest delay in days, and
+    lines shipped more than ``late_after_days`` days after the order.  Lines
+    shipped before their order date are data errors: ``early_lines`` counts them,
+    and they add nothing to the delays.  Lines whose product has no category, or
+    no product, form the NULL category.
     """
     cats = products.select(F.col("product_key").alias("_pkey"), "category")
     dated = fact.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()).select(
         "product_key", F.datediff("shipping_date", "order_date").alias("_days")
     )
     joined = lookup_join(dated, cats, [F.col("product_key")], [F.col("_pkey")])
+    delay = F.when(F.col("_days") >= 0, F.col("_days"))
     return joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("_days").cast("long").alias("total_days_to_ship"),
-        F.max("_days").alias("max_days_to_ship"),
+        F.sum(delay).cast("long").alias("total_days_to_ship"),
+        F.max(delay).alias("max_days_to_ship"),
         F.count_if(F.col("_days") > late_after_days).alias("late_lines"),
+        F.count_if(F.col("_days") < 0).alias("early_lines"),
     )
 
 

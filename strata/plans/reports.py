@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.config import REPORT_AS_OF, AsOf, as_of_literal, scratch_path
+from strata.config import REPORT_AS_OF, AsOf, as_of_literal, checkpointed, scratch_path
 from strata.functions.cleanse import (
     CRM_GENDER,
     ERP_GENDER,
@@ -354,7 +354,7 @@ def star_integrity_orphans(spark: SparkSession, folder: str, as_of: AsOf = REPOR
     """Fact rows whose product or customer key is NULL or finds no dimension row."""
     fact, products, customers = _star(spark, folder, as_of)
     return unmatched_rows(
-        fact,
+        checkpointed(fact),  # so that its joins run once
         [(products, F.col("product_key"), "product_key"),
          (customers, F.col("customer_key"), "customer_key")],
     )
@@ -480,6 +480,8 @@ def negative_or_missing_cost(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_references(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """References that will not join: ERP ids unknown to the CRM, sales with unknown keys."""
     s = _silver_set(spark, folder, as_of)
+    # Three checks read the customers' keys.
+    s["crm_cust_info"] = checkpointed(s["crm_cust_info"].select("cst_id", "cst_key"))
     checks = [
         ("demographics_customer", s["erp_cust_az12"], "cid", s["crm_cust_info"], "cst_key"),
         ("location_customer", s["erp_loc_a101"], "cid", s["crm_cust_info"], "cst_key"),

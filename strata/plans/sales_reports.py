@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.config import checkpointed
 from strata.functions.cleanse import fold_key, parse_int_date, repair_amount
 from strata.operators.history import previous_version_values
-from strata.operators.joins import lookup_join
+from strata.operators.joins import lookup_chain, lookup_join
 from strata.operators.totals import totals_before
 
 
@@ -64,7 +65,8 @@ def customer_scores(customers: DataFrame, sales: DataFrame) -> DataFrame:
         F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("sales_amount"),
     )
     ids = customers.select(F.col("cst_id").alias("customer_id"))
-    known = ids.join(bought, F.col("customer_id") == F.col("sls_cust_id"), "left").checkpoint()  # one row per id on both sides
+    # One row per id on both sides.
+    known = checkpointed(ids.join(bought, F.col("customer_id") == F.col("sls_cust_id"), "left"))
     buyers = known.where("sls_cust_id is not null")
     scores = {
         "recency_score": _fifth(buyers, "last_order_date"),
@@ -95,12 +97,12 @@ def product_ranking(products: DataFrame, sales: DataFrame) -> DataFrame:
         F.sum("sls_sales").alias("sales_amount"),
         F.max("sls_order_date").alias("last_order_date"),
     )
-    every = per_product.join(catalog, F.col("product_number") == F.col("_number"), "full").select(
+    every = checkpointed(per_product.join(catalog, F.col("product_number") == F.col("_number"), "full").select(
         F.coalesce("product_number", "_number").alias("product_number"),
         F.col("_number").isNotNull().alias("in_catalog"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "customers", "quantity", "sales_amount")],
         "last_order_date",
-    ).checkpoint()
+    ))
     amounts = every.groupBy(F.col("sales_amount").alias("_amount")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("sales_amount").alias("revenue")
     )
@@ -122,19 +124,21 @@ def products_bought_together(raw_sales: DataFrame) -> DataFrame:
     An order holds each product once.  ``lift`` is 1 where two products meet as
     often as independent purchases would.
     """
-    baskets = raw_sales.select(
+    baskets = checkpointed(raw_sales.select(
         fold_key("sls_ord_num").alias("_order"), fold_key("sls_prd_key").alias("_product")
-    ).where("_product is not null").distinct().checkpoint()
+    ).where("_product is not null").distinct())
     orders = baskets.agg(F.count_distinct("_order")).first()[0]
-    per_product = baskets.groupBy("_product").agg(F.count(F.lit(1)).alias("_orders")).checkpoint()
+    per_product = checkpointed(baskets.groupBy("_product").agg(F.count(F.lit(1)).alias("_orders")))
     first = baskets.select("_order", F.col("_product").alias("product_a"))
     second = baskets.select("_order", F.col("_product").alias("product_b"))
-    pairs = first.join(second, "_order").where("product_a < product_b").groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("orders_together")
-    ).checkpoint()
-    for side in ("a", "b"):
-        counts = per_product.select(F.col("_product").alias(f"_{side}"), F.col("_orders").alias(f"orders_{side}"))
-        pairs = lookup_join(pairs, counts, [F.col(f"product_{side}")], [F.col(f"_{side}")]).drop(f"_{side}")
+    shared = first.join(second, "_order").where("product_a < product_b")
+    pairs = checkpointed(shared.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    counts = [
+        (per_product.select(F.col("_product").alias(f"_{side}"), F.col("_orders").alias(f"orders_{side}")),
+         F.col(f"product_{side}"), F.col(f"_{side}"))
+        for side in ("a", "b")
+    ]
+    pairs = lookup_chain(pairs, counts).drop("_a", "_b")
     chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.select("*", (F.col("orders_together") * F.lit(float(orders)) / chance).alias("lift"))
 

@@ -154,9 +154,10 @@ fact_sales AS (
 SELECT
     p.category,
     CAST(count(*) AS BIGINT) AS lines,
-    CAST(sum(f.shipping_date - f.order_date) AS BIGINT) AS total_days_to_ship,
-    max(f.shipping_date - f.order_date) AS max_days_to_ship,
-    CAST(count(*) FILTER (WHERE f.shipping_date - f.order_date > 7) AS BIGINT) AS late_lines
+    CAST(sum(f.shipping_date - f.order_date) FILTER (WHERE f.shipping_date >= f.order_date) AS BIGINT) AS total_days_to_ship,
+    max(f.shipping_date - f.order_date) FILTER (WHERE f.shipping_date >= f.order_date) AS max_days_to_ship,
+    CAST(count(*) FILTER (WHERE f.shipping_date - f.order_date > 7) AS BIGINT) AS late_lines,
+    CAST(count(*) FILTER (WHERE f.shipping_date < f.order_date) AS BIGINT) AS early_lines
 FROM fact_sales AS f
 LEFT JOIN dim_products AS p ON p.product_key = f.product_key
 WHERE f.order_date IS NOT NULL AND f.shipping_date IS NOT NULL

@@ -72,12 +72,10 @@ class Warehouse:
 
     def _last_release(self, layer: str) -> tuple[int, str]:
         """Number and slot of a layer's last release; 0 and the constant partition before any."""
-        if layer != GOLD_LAYER:
-            return 0, self.CURRENT
-        try:
-            releases = self.spark.read.schema("release bigint, slot string").parquet(self.path(layer, self.RELEASES))
-        except AnalysisException:
+        path = self.path(layer, self.RELEASES)
+        if layer != GOLD_LAYER or not self._has_folder(path):
             return 0, self.CURRENT
+        releases = self.spark.read.schema("release bigint, slot string").parquet(path)
         last = releases.agg(F.max(F.struct("release", "slot")).alias("last")).first()["last"]
         return (last["release"], last["slot"]) if last else (0, self.CURRENT)
 
@@ -95,10 +93,15 @@ class Warehouse:
         row = self.spark.createDataFrame([(number, slot)], "release bigint, slot string").coalesce(1)
         row.write.mode("append").parquet(self.path(layer, self.RELEASES))
 
+    def _has_folder(self, path: str) -> bool:
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(context._jsc.hadoopConfiguration()).exists(folder)
+
     def exists(self, layer: str, table: str) -> bool:
+        path = self.data_path(layer, table)
         try:
-            self.spark.read.parquet(self.data_path(layer, table)).schema
-            return True
+            return self._has_folder(path) and bool(self.spark.read.parquet(path).columns)
         except AnalysisException:
             return False
 
