@@ -5,7 +5,9 @@ MinHash signature, and several sorted orders of all signatures are made, each
 starting at other positions.  Classes that share a prefix in an order are its
 region; a crowded region is cut along the order, so that its parts share longer
 prefixes.  In each part, classes propose links to those they agree with most and
-to the part's centre.  Proposed links are confirmed on the full sets.
+to the part's centre.  Proposed links are confirmed on the full sets.  Where a
+crowded region still holds several groups after that, their sets are compared in
+blocks, so that no link between them is missed.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ CROWDED = 4096
 SMALL = 32
 # Links that a member of a larger region proposes, beside the one to its centre.
 PARTNERS = 3
+# Sets, and word pairs in them, on each side of a block of comparisons.
+BLOCK_SETS = 2_000
+BLOCK_PAIRS = 1_500_000
 
 _RANDOM = np.random.default_rng(20_011)
 _FACTORS = _RANDOM.integers(0, 1 << 32, POSITIONS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -107,12 +112,14 @@ def _propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def links(ids: np.ndarray, orders: np.ndarray, rows: np.ndarray) -> pd.DataFrame:
         same = (orders[1:] == orders[:-1]) & (rows[1:, :DEPTH] == rows[:-1, :DEPTH]).all(axis=1)
         edges = np.flatnonzero(np.diff(np.r_[False, same, False].astype(np.int8)))
-        found = [np.zeros((0, 2), np.int64)]
+        found = [np.zeros((0, 3), np.int64)]
         for start, end in edges.reshape(-1, 2):
-            found += _region_links(ids[start : end + 1], rows[start : end + 1])[0]
+            crowded = end + 1 - start > SMALL
+            for pairs in _region_links(ids[start : end + 1], rows[start : end + 1])[0]:
+                found.append(np.column_stack([np.sort(pairs, axis=1), np.full(len(pairs), crowded)]))
         pairs = np.concatenate(found)
-        pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "crowded": pairs[:, 2] == 1})
 
     for frame in frames:
         new = np.frombuffer(b"".join(frame["_row"]), ">u2").reshape(-1, POSITIONS).astype(np.uint16)
@@ -133,7 +140,10 @@ def _propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def propose_links(classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of class ids that some order of the forest brings together."""
+    """Distinct pairs ``a < b`` of class ids that some order of the forest brings together.
+
+    ``crowded`` tells that a pair comes from a region too large to propose all of its pairs.
+    """
     width = 2 * DEPTH
     turned = [
         F.struct(
@@ -144,20 +154,29 @@ def propose_links(classes: DataFrame) -> DataFrame:
     ]
     forest = classes.select("_id", F.inline(F.array(*turned)))
     ranged = forest.repartitionByRange(target_partitions(classes.sparkSession), "_order", "_row", "_id")
-    return ranged.sortWithinPartitions("_order", "_row", "_id").mapInPandas(_propose, "a long, b long").distinct()
+    proposed = ranged.sortWithinPartitions("_order", "_row", "_id").mapInPandas(_propose, "a long, b long, crowded boolean")
+    return proposed.groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
 
 
-def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int = 80) -> DataFrame:
-    """The pairs whose full sets share at least ``percent`` of their union.
+def paired_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``_id`` and ``_set``, the full set, of every text that occurs in a pair.
 
-    ``texts`` holds ``_id`` and ``_text``; only texts that occur in a pair are
-    turned into sets and moved.
+    ``texts`` holds ``_id`` and ``_text``; no other text is turned into a set or moved.
     """
 
     def sets_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
             yield pd.DataFrame({"_id": rows["_id"], "_set": [shingle_hashes(t).tobytes() for t in rows["_text"]]})
 
+    involved = saved(pairs.select(F.explode(F.array("a", "b")).alias("_of")).distinct())
+    return saved(
+        lookup_join(texts, involved, [F.col("_id")], [F.col("_of")], "left_semi").mapInPandas(sets_of, "_id long, _set binary")
+    )
+
+
+def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int = 80) -> DataFrame:
+    """The pairs whose full sets share at least ``percent`` of their union."""
+
     def confirmed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
             keep = []
@@ -171,16 +190,90 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int = 80) -> Data
                 keep.append(100 * shared >= percent * (both - shared))
             yield rows.loc[np.array(keep, bool), ["a", "b"]]
 
-    involved = saved(pairs.select(F.explode(F.array("a", "b")).alias("_of")).distinct())
-    sets = saved(
-        lookup_join(texts, involved, [F.col("_id")], [F.col("_of")], "left_semi").mapInPandas(sets_of, "_id long, _set binary")
-    )
     first = sets.select(F.col("_id").alias("_a"), F.col("_set").alias("_x"))
     second = sets.select(F.col("_id").alias("_b"), F.col("_set").alias("_y"))
     joined = pairs.join(first, F.col("a") == F.col("_a")).join(second, F.col("b") == F.col("_b"))
     return joined.select("a", "b", "_x", "_y").mapInPandas(confirmed, "a long, b long")
 
 
+def _compare_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links from the rows outside the largest group to others, one per row and group."""
+    outside = rows["_outside"].to_numpy()
+    sets = [np.frombuffer(x, np.uint64) for x in rows["_set"]]
+    sizes = np.array([len(x) for x in sets])
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    # Only word pairs that occur on both sides can be shared.
+    both = np.bincount(place[outside[owner]], minlength=len(values)) * np.bincount(place[~outside[owner]], minlength=len(values))
+    column = np.where(both > 0, np.cumsum(both > 0) - 1, -1)[place]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    number = np.where(outside, np.cumsum(outside), np.cumsum(~outside)) - 1
+    shared = np.zeros((int(outside.sum()), int((~outside).sum())), np.float32)
+    for start in range(0, int((both > 0).sum()), 2048):
+        a, b = np.searchsorted(column, [start, start + 2048])
+        sides = []
+        for side, n in ((outside, shared.shape[0]), (~outside, shared.shape[1])):
+            at = np.flatnonzero(side[owner[a:b]]) + a
+            held = np.zeros((n, 2048), np.float32)
+            held[number[owner[at]], column[at] - start] = 1
+            sides.append(held)
+        shared += sides[0] @ sides[1].T
+    ids, groups = rows["_id"].to_numpy(), rows["_group"].to_numpy()
+    union = sizes[outside][:, None] + sizes[~outside][None] - shared
+    x, y = np.nonzero((100 * shared >= percent * union) & (groups[outside][:, None] != groups[~outside][None]))
+    _, first = np.unique(np.column_stack([x, groups[~outside][y]]), axis=0, return_index=True)
+    return pd.DataFrame({"a": ids[outside][x[first]], "b": ids[~outside][y[first]]})
+
+
+def link_crowded_groups(pairs: DataFrame, groups: DataFrame, sets: DataFrame, percent: int = 80) -> DataFrame | None:
+    """Links between groups that a crowded region brought together but no confirmed pair joined.
+
+    Such groups are compared set by set: all but the largest one of a region with
+    everything in it.  Both sides are cut into blocks of bounded size, and each block
+    gives at most one link per set and group.  None if no groups are left apart.
+    """
+    known = groups.select(F.col("node").alias("_node"), F.col("component").alias("_group"))
+    apart = pairs.where("crowded").select("a", "b")
+    for end in ("a", "b"):
+        apart = lookup_join(apart, known, [F.col(end)], [F.col("_node")]).select(
+            *[F.coalesce("_group", end).alias(end) if c == end else F.col(c) for c in ("a", "b")]
+        )
+    apart = saved(apart.where("a <> b").distinct())
+    if apart.isEmpty():
+        return None
+    regions = saved(connected_components(apart).select(F.col("node").alias("_of"), F.col("component").alias("_region")))
+    grouped = lookup_join(sets, known, [F.col("_id")], [F.col("_node")]).select(
+        "_id", "_set", F.coalesce("_group", "_id").alias("_group")
+    )
+    members = saved(lookup_join(grouped, regions, [F.col("_group")], [F.col("_of")], "inner").select("_id", "_set", "_group", "_region"))
+    by_group = members.groupBy("_region", "_group").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("_set") / 8).alias("size")
+    )
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK_SETS, size / BLOCK_PAIRS, F.lit(1)))
+    total = by_group.groupBy(F.col("_region").alias("_r")).agg(
+        F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "size", "_group")).alias("top")
+    )
+    plan = saved(total.select(
+        "_r", F.col("top._group").alias("_largest"), blocks(F.col("n"), F.col("size")).alias("_all"),
+        blocks(F.col("n") - F.col("top.n"), F.col("size") - F.col("top.size")).alias("_rest"),
+    ))
+    planned = lookup_join(members, plan, [F.col("_region")], [F.col("_r")], "inner")
+    hashed = F.xxhash64("_id")
+    columns = ["_region", "_id", "_set", "_group"]
+    everything = planned.select(
+        *columns, F.lit(False).alias("_outside"), F.pmod(hashed, "_all").alias("_i"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_rest") - 1)).alias("_j"),
+    )
+    rest = planned.where("_group <> _largest").select(
+        *columns, F.lit(True).alias("_outside"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("_all") - 1)).alias("_i"),
+        F.pmod(hashed, "_rest").alias("_j"),
+    )
+    return everything.union(rest).groupBy("_region", "_i", "_j").applyInPandas(
+        lambda rows: _compare_block(rows, percent), "a long, b long"
+    )
+
+
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with its near-duplicate group.
 
@@ -201,7 +294,12 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
         .agg(F.min("_id").alias("_id"), F.first("_signature").alias("_signature"))
     )
     pairs = saved(propose_links(classes.where("_id is not null")))
-    groups = connected_components(confirm_links(pairs, source))
+    sets = paired_sets(pairs, source)
+    links = saved(confirm_links(pairs, sets))
+    groups = connected_components(links)
+    more = link_crowded_groups(pairs, groups, sets)
+    if more is not None:
+        groups = connected_components(links.union(more))
     named = lookup_join(classes.select("_class", "_id"), groups, [F.col("_id")], [F.col("node")]).select(
         F.col("_class").alias("_of"), F.coalesce("component", "_id").alias("_component")
     )

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from helpers import ODD_ROWS, STORY, documents
 from pyspark.sql import functions as F
+from strata.llm import near_duplicates
 from strata.llm.components import connected_components
 from strata.llm.decontamination import find_benchmark_leaks
 from strata.llm.near_duplicates import group_near_duplicates
@@ -66,6 +67,21 @@ def word_pairs(text):
     return frozenset(zip(words, words[1:])) if len(words) > 1 else frozenset(words)
 
 
+def smallest_linked(texts):
+    """The smallest key reachable from each key, found by comparing all pairs of texts."""
+    smallest = {k: k for k in texts}
+
+    def root(k):
+        return k if smallest[k] == k else root(smallest[k])
+
+    for a in texts:
+        for b in texts:
+            if a < b and 100 * (shared := len(texts[a] & texts[b])) >= 80 * (len(texts[a]) + len(texts[b]) - shared) and shared:
+                x, y = sorted((root(a), root(b)))
+                smallest[y] = x
+    return {k: root(k) for k in texts}
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rng, rows, key = random.Random(3), [], 0
     for group in range(12):
@@ -76,25 +92,25 @@ def test_near_duplicate_groups_equal_brute_force(spark):
             key += 1
     rows += [(1000 + (k or 0), t) for k, t, *_ in ODD_ROWS if k] + [(None, STORY)]
     texts = {k: word_pairs(t) for k, t in rows if k is not None}
-    smallest = {k: k for k in texts}
-
-    def root(k):
-        return k if smallest[k] == k else root(smallest[k])
-
-    for a in texts:
-        for b in texts:
-            shared = len(texts[a] & texts[b])
-            if a < b and shared and 100 * shared >= 80 * len(texts[a] | texts[b]):
-                x, y = sorted((root(a), root(b)))
-                smallest[y] = x
+    smallest = smallest_linked(texts)
     found = group_near_duplicates(documents(spark, rows)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == {
-        k: (len(s), root(k)) for k, s in texts.items()
+        k: (len(s), smallest[k]) for k, s in texts.items()
     }
     assert all(r.kept == (r.doc_id == r.component_id) for r in found if r.doc_id is not None)
     assert [r.kept for r in found if r.doc_id is None] == [False]  # its text has a document with an id
 
 
+def test_no_link_is_missed_in_a_crowded_group(spark, monkeypatch):
+    # Most pairs of these texts are just below or just above the least similarity.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 150)
+    rng, base = random.Random(8), made_up(8, 150)
+    rows = [(i, " ".join([w if rng.random() > 0.05 else f"{w}{i}" for w in base])) for i in range(500)]
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(documents(spark, rows)).collect()}
+    assert found == smallest_linked({k: word_pairs(t) for k, t in rows})
+    assert 50 < len(set(found.values())) < 450
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 100 + i) for i in range(1, 30)] + [(201, 200), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
