@@ -2,9 +2,9 @@
 
 A template declares the control strings around a turn, the roles that bear loss,
 and which role may follow which.  A finite-state machine walks the turns of each
-conversation in order, checks the roles, and emits the formatted text with the
-span that counts for the loss.  Control strings inside texts are escaped, so the
-formatted text can be read back exactly.
+conversation in order, checks the roles, and emits text segments, each with a flag
+that tells whether it counts for the loss.  Control strings inside texts are
+escaped, so the formatted text can be read back exactly.
 """
 
 from __future__ import annotations
@@ -54,12 +54,10 @@ class ChatTemplate:
         """Undo ``escape``."""
         return self._inside(r"\\+").sub(lambda m: m[0][1:], text)
 
-    def format_turn(self, role: str, text: str, first: bool) -> tuple[str, int, int]:
-        """A formatted turn, and where the part under the loss begins and ends."""
+    def format_turn(self, role: str, text: str, first: bool) -> tuple[list[str], list[bool]]:
+        """The segments of a turn, and for each whether it counts for the loss."""
         head = f"{self.begin if first else ''}{self.role}{self.escape(role)}{self.text}"
-        body = self.escape(text)
-        start = len(head)
-        return head + body + self.end, start, start + len(body) if role in self.loss_roles else start
+        return [head, self.escape(text), self.end], [False, role in self.loss_roles, False]
 
     def read_turn(self, formatted: str) -> tuple[str, str]:
         """The role and text of a formatted turn."""
@@ -74,11 +72,11 @@ def in_turn_order(conversations: DataFrame) -> DataFrame:
 
 
 def format_conversations(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per turn, in order: ``conv_id``, ``turn_no``, ``formatted``, ``loss_start``, ``loss_end``, ``in_order``.
+    """One row per turn, in order: ``conv_id``, ``turn_no``, ``segments``, ``loss`` and ``in_order``.
 
-    A conversation's formatted text is its turns' texts joined.  The span from
-    ``loss_start`` to ``loss_end`` counts for the loss; it is empty for roles
-    without loss.  ``in_order`` tells whether the role may follow the one before.
+    A conversation's formatted text is all of its segments joined.  ``loss`` holds a
+    flag per segment: true for the texts of roles that bear loss.  ``in_order``
+    tells whether the role may follow the one before.
     Missing roles and texts are empty strings; repeated rows are turns of their
     own.  Turns stream through a task one by one, so a conversation of any length
     fits in memory.
@@ -95,10 +93,10 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = Chat
                 fine = role in template.after.get(state, ())
                 out.append((key, number, *template.format_turn(role, text, number == 0), fine))
                 number, state = number + 1, role
-            yield pd.DataFrame(out, columns=["conv_id", "turn_no", "formatted", "loss_start", "loss_end", "in_order"]).astype({"conv_id": "Int64"})
+            yield pd.DataFrame(out, columns=["conv_id", "turn_no", "segments", "loss", "in_order"]).astype({"conv_id": "Int64"})
 
     return in_turn_order(conversations).mapInPandas(
-        formatted, "conv_id long, turn_no int, formatted string, loss_start int, loss_end int, in_order boolean"
+        formatted, "conv_id long, turn_no int, segments array<string>, loss array<boolean>, in_order boolean"
     )
 
 
@@ -126,13 +124,14 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                     if open_one:
                         done.append(closed())
                     open_one = [None if pd.isna(row.conv_id) else int(row.conv_id), 0, hashlib.sha256(), 0, hashlib.sha256(), 0, True]
-                role, text = template.read_turn(row.formatted)
-                learnt = template.unescape(row.formatted[row.loss_start : row.loss_end])
+                written = "".join(row.segments)
+                role, text = template.read_turn(written)
+                learnt = "".join([template.unescape(part) for part, flag in zip(row.segments, row.loss) if flag])
                 open_one[2].update(f"{role}\n{text}\n".encode("utf-8", "surrogatepass"))
                 open_one[4].update(learnt.encode("utf-8", "surrogatepass"))
                 open_one[1] += 1
                 open_one[3] += len(learnt)
-                open_one[5] += len(row.formatted)
+                open_one[5] += len(written)
                 open_one[6] = open_one[6] and bool(row.in_order)
             yield pd.DataFrame(done, columns=columns).astype({"conv_id": "Int64"})
         if open_one:

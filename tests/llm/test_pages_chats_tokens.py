@@ -70,9 +70,10 @@ CONTROLS = st.sampled_from(["<s>", "</s>", "[INST]", "[/INST]", "\\", "<", "[",
 @given(st.lists(CONTROLS, max_size=12).map("".join), st.lists(CONTROLS, max_size=6).map("".join), st.booleans())
 def test_turns_round_trip(text, role, first):
     template = ChatTemplate()
-    formatted, start, end = template.format_turn(role, text, first)
-    assert template.read_turn(formatted) == (role, text)
-    assert template.escape(text).count("[/INST]") == template.escape(text).count("</s>") == 0 and start == end
+    segments, loss = template.format_turn(role, text, first)
+    assert template.read_turn("".join(segments)) == (role, text)
+    assert template.escape(text).count("[/INST]") == template.escape(text).count("</s>") == 0
+    assert [s for s, flag in zip(segments, loss, strict=True) if flag] == ([template.escape(text)] if role == "assistant" else [])
 
 
 def test_conversations_are_ordered_checked_and_read_back(spark):
