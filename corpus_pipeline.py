@@ -32,8 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return _without(docs, group_near_duplicates(docs).where("not kept"))
+    """Keep one document of each near-duplicate group, by runs of five words."""
+    return _without(docs, group_near_duplicates(docs, length=5).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

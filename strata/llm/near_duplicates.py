@@ -1,6 +1,6 @@
 """Near-duplicate groups through an LSH forest of MinHash signatures.
 
-Documents with the same set of word pairs form one class.  Each class gets a
+Documents with the same set of shingles (words in a row) form one class.  Each class gets a
 MinHash signature, and several sorted orders of all signatures are made, each
 starting at other positions.  Classes that share a prefix in an order are its
 region; a crowded region is cut along the order, so that its parts share longer
@@ -37,7 +37,7 @@ CROWDED = 4096
 SMALL = 32
 # Links that a member of a larger region proposes, beside the one to its centre.
 PARTNERS = 3
-# Sets, and word pairs in them, on each side of a block of comparisons.
+# Sets, and shingles in them, on each side of a block of comparisons.
 BLOCK_SETS = 2_000
 BLOCK_PAIRS = 1_500_000
 
@@ -47,16 +47,21 @@ _OFFSETS = _RANDOM.integers(0, 1 << 32, POSITIONS, dtype=np.uint64).astype(np.ui
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xFF51AFD7ED558CCD))
 
 
-def shingle_hashes(text: str | None) -> np.ndarray:
-    """The distinct pairs of neighbouring words, A-Z lower-cased, as sorted 64-bit hashes.
+def shingle_hashes(text: str | None, length: int = 5) -> np.ndarray:
+    """The distinct runs of ``length`` words, A-Z lower-cased, as sorted 64-bit hashes.
 
-    A single word stands for itself; a text without words has none.
+    A text of fewer words is one shingle; a text without words has none.
     """
     words = [xxhash.xxh3_64_intdigest(w) for w in (text or "").encode("utf-8", "surrogatepass").lower().split()]
     hashes = np.array(words, np.uint64)
-    pairs = hashes[:-1] * _MIX[0] + hashes[1:] * _MIX[1] if len(hashes) > 1 else hashes
-    pairs = (pairs ^ (pairs >> np.uint64(32))) * _MIX[2]
-    return np.unique(pairs ^ (pairs >> np.uint64(29)))
+    if not words:
+        return hashes
+    length = min(length, len(words))
+    runs = np.zeros(len(words) - length + 1, np.uint64)
+    for i in range(length):
+        runs = runs * _MIX[0] + hashes[i : i + len(runs)] * _MIX[1]
+    runs = (runs ^ (runs >> np.uint64(32))) * _MIX[2]
+    return np.unique(runs ^ (runs >> np.uint64(29)))
 
 
 def signature(hashes: np.ndarray) -> bytes:
@@ -70,9 +75,9 @@ def signature(hashes: np.ndarray) -> bytes:
     return ((least * np.uint32(0x85EBCA6B)) >> np.uint32(16)).astype(">u2").tobytes()
 
 
-def _describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _describe(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     def described(text: str | None) -> tuple[int, bytes | None, bytes | None]:
-        found = shingle_hashes(text)
+        found = shingle_hashes(text, length)
         return (len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found)) if len(found) else (0, None, None)
 
     for rows in frames:
@@ -158,7 +163,7 @@ def propose_links(classes: DataFrame) -> DataFrame:
     return proposed.groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
 
 
-def paired_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def paired_sets(pairs: DataFrame, texts: DataFrame, length: int = 5) -> DataFrame:
     """``_id`` and ``_set``, the full set, of every text that occurs in a pair.
 
     ``texts`` holds ``_id`` and ``_text``; no other text is turned into a set or moved.
@@ -166,7 +171,7 @@ def paired_sets(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def sets_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
-            yield pd.DataFrame({"_id": rows["_id"], "_set": [shingle_hashes(t).tobytes() for t in rows["_text"]]})
+            yield pd.DataFrame({"_id": rows["_id"], "_set": [shingle_hashes(t, length).tobytes() for t in rows["_text"]]})
 
     involved = saved(pairs.select(F.explode(F.array("a", "b")).alias("_of")).distinct())
     return saved(
@@ -203,7 +208,7 @@ def _compare_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     sizes = np.array([len(x) for x in sets])
     values, place = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
-    # Only word pairs that occur on both sides can be shared.
+    # Only shingles that occur on both sides can be shared.
     both = np.bincount(place[outside[owner]], minlength=len(values)) * np.bincount(place[~outside[owner]], minlength=len(values))
     column = np.where(both > 0, np.cumsum(both > 0) - 1, -1)[place]
     order = np.argsort(column, kind="stable")
@@ -274,11 +279,11 @@ def link_crowded_groups(pairs: DataFrame, groups: DataFrame, sets: DataFrame, pe
     )
 
 
-def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 5) -> DataFrame:
     """One row per document with its near-duplicate group.
 
-    Two documents are linked when their sets of lower-cased word pairs share at
-    least 80 % of their union.  Columns: the key, ``n_shingles`` (size of the
+    Two documents are linked when their sets of shingles, ``length`` lower-cased
+    words in a row, share at least 80 % of their union.  Columns: the key, ``n_shingles`` (size of the
     set), ``component_id`` (the smallest key reachable over links, its own
     included) and ``kept`` (true for that smallest key).  Documents without words
     are linked with nothing.  A document without a key belongs to the group of
@@ -287,14 +292,14 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     source = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).cast("string").alias("_text"))
     described = saved(
-        source.mapInPandas(_describe, "_id long, n_shingles long, _class binary, _signature binary")
+        source.mapInPandas(lambda frames: _describe(frames, length), "_id long, n_shingles long, _class binary, _signature binary")
     )
     classes = saved(
         described.where("_class is not null").groupBy("_class")
         .agg(F.min("_id").alias("_id"), F.first("_signature").alias("_signature"))
     )
     pairs = saved(propose_links(classes.where("_id is not null")))
-    sets = paired_sets(pairs, source)
+    sets = paired_sets(pairs, source, length)
     links = saved(confirm_links(pairs, sets))
     groups = connected_components(links)
     more = link_crowded_groups(pairs, groups, sets)

@@ -45,8 +45,8 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return group_near_duplicates(table(spark, folder, "documents"))
+    """The near-duplicate group of every document, by pairs of words."""
+    return group_near_duplicates(table(spark, folder, "documents"), length=2)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,7 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     rows += [(1000 + (k or 0), t) for k, t, *_ in ODD_ROWS if k] + [(None, STORY)]
     texts = {k: word_pairs(t) for k, t in rows if k is not None}
     smallest = smallest_linked(texts)
-    found = group_near_duplicates(documents(spark, rows)).collect()
+    found = group_near_duplicates(documents(spark, rows), length=2).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == {
         k: (len(s), smallest[k]) for k, s in texts.items()
     }
@@ -106,11 +106,20 @@ def test_no_link_is_missed_in_a_crowded_group(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 150)
     rng, base = random.Random(8), made_up(8, 150)
     rows = [(i, " ".join([w if rng.random() > 0.05 else f"{w}{i}" for w in base])) for i in range(500)]
-    found = {r.doc_id: r.component_id for r in group_near_duplicates(documents(spark, rows)).collect()}
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(documents(spark, rows), length=2).collect()}
     assert found == smallest_linked({k: word_pairs(t) for k, t in rows})
     assert 50 < len(set(found.values())) < 450
 
 
+def test_shingle_length_decides_on_texts_in_between(spark):
+    words = made_up(4, 100)
+    changed = [w + "x" if i % 20 == 10 else w for i, w in enumerate(words)]  # 89 of 109 pairs, 71 of 121 runs of five
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(changed))])
+    kept = lambda found: {r.doc_id for r in found.collect() if r.kept}
+    assert kept(group_near_duplicates(docs, length=2)) == {1}
+    assert kept(group_near_duplicates(docs)) == {1, 2}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 100 + i) for i in range(1, 30)] + [(201, 200), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
