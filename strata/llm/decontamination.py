@@ -3,18 +3,20 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders.  Windows of five template words are hashed and joined with those of
 the benchmark.  A match counts only if its slots are filled consistently: where
-the question repeats a value, so must the document.
+the question repeats a value, so must the document.  Windows of the plain
+lower-cased words are a second key, so that a copy is also found where numbers and
+names fill the text or capitals were changed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.text import saved
@@ -54,8 +56,8 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """A text's template: hash per word with placeholders, where those stand, and the words.
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """A text's template: hash per word with placeholders, without them, where those stand, and the words.
 
     A capitalised word is a name unless a sentence or line starts with it or all of it
     is in capitals.  A unit counts as one after a number.  Marks without letters or
@@ -69,48 +71,74 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
     stops, numbers = flag(_STOP), flag(_NUMERIC)
     names = flag(_CAPITAL) & ~np.r_[True, stops[:-1]][: len(found)]
     units = flag(_UNIT) & np.r_[False, numbers[:-1]][: len(found)]
-    hashes = found & ~np.uint64(15)
+    plain = found & ~np.uint64(15)
+    hashes = plain.copy()
     hashes[names], hashes[units], hashes[numbers] = _NAME_CODE, _UNIT_CODE, _NUMBER_CODE
-    real = hashes != 0
-    return hashes[real], (names | units | numbers)[real], [words[i] for i in np.flatnonzero(real)] if not real.all() else words
+    real = plain != 0
+    kept = [words[i] for i in np.flatnonzero(real)] if not real.all() else words
+    return hashes[real], plain[real], (names | units | numbers)[real], kept
 
 
-def _windows(hashes: np.ndarray) -> np.ndarray:
-    """One hash for every ``WINDOW`` words in a row."""
-    n = max(0, len(hashes) - WINDOW + 1)
-    total = np.zeros(n, np.uint64)
-    for i in range(WINDOW):
+def _windows(hashes: np.ndarray, width: int = WINDOW) -> np.ndarray:
+    """One hash for every ``width`` words in a row."""
+    n = max(0, len(hashes) - width + 1)
+    total = np.full(n, WINDOW - width, np.uint64)
+    for i in range(width):
         total = (total ^ hashes[i : i + n]) * _HASH
         total ^= total >> np.uint64(31)
     return total
 
 
-def _matches(frames: Iterator[pd.DataFrame], table: np.ndarray | None) -> Iterator[pd.DataFrame]:
-    """The windows of each text that may be in the table, with their slots' values."""
+def _matches(frames: Iterator[pd.DataFrame], table: np.ndarray | None, short: Sequence[int]) -> Iterator[pd.DataFrame]:
+    """The windows of each text that may be in the table, with their slots' values.
+
+    Without a table, a text shorter than a window is one window.  With one, windows
+    of the ``short`` widths are looked up too; a single word only where it is the text.
+    """
     for rows in frames:
         out = []
         for key, text in zip(rows["_key"], rows["_text"]):
-            hashes, slots, words = template(text)
-            windows = _windows(hashes)
-            hit = np.arange(len(windows)) if table is None else np.flatnonzero(table[windows >> np.uint64(64 - _TABLE_BITS)])
-            for at in hit:
-                if slots[at : at + WINDOW].sum() > WINDOW - 2:  # hardly more than placeholders
+            hashes, plain, slots, words = template(text)
+            n = len(words)
+
+            def hits(windows: np.ndarray) -> np.ndarray:
+                return np.arange(len(windows)) if table is None else np.flatnonzero(table[windows >> np.uint64(64 - _TABLE_BITS)])
+
+            windows, exact = _windows(hashes), _windows(plain)
+            for at in hits(windows):
+                held = slots[at : at + WINDOW]
+                if held.sum() > WINDOW - 2:  # hardly more than placeholders
                     continue
                 filled = [_EDGES.sub("", words[i]).lower() for i in range(at, at + WINDOW) if slots[i]]
-                out.append((key, int(windows[at].astype(np.int64)), int(at), filled))
-        yield pd.DataFrame(out, columns=["_key", "_window", "_at", "_filled"])
-
+                out.append((key, int(windows[at].astype(np.int64)), int(at), WINDOW, True, n, filled))
+            for at in hits(exact):
+                if exact[at] != windows[at]:  # else the template says the same
+                    out.append((key, int(exact[at].astype(np.int64)), int(at), WINDOW, False, n, []))
+            for width in short if table is not None else [n] if 0 < n < WINDOW else []:
+                if width > 1 or n == 1:
+                    exact = _windows(plain, width)
+                    out += [(key, int(exact[at].astype(np.int64)), int(at), width, False, n, []) for at in hits(exact)]
+        yield pd.DataFrame(out, columns=["_key", "_window", "_at", "_width", "_template", "_words", "_filled"])
+
+
+def template_windows(
+    texts: DataFrame, key: str, text: str, table: np.ndarray | None = None, short: Sequence[int] = ()
+) -> DataFrame:
+    """The windows of every text, or those in the table.
 
-def template_windows(texts: DataFrame, key: str, text: str, table: np.ndarray | None = None) -> DataFrame:
-    """``_key``, ``_window``, ``_at`` and ``_filled`` for the windows of every text, or those in the table."""
+    Columns: ``_key``, ``_window`` (hash), ``_at`` (first word), ``_width``,
+    ``_template`` (false for plain words), ``_words`` (of the text) and ``_filled``.
+    """
     kind = texts.schema[key].dataType.simpleString()
     packed = None if table is None else np.packbits(table)
 
     def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _matches(frames, None if packed is None else np.unpackbits(packed).astype(bool))
+        return _matches(frames, None if packed is None else np.unpackbits(packed).astype(bool), short)
 
     narrow = texts.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
-    return narrow.mapInPandas(found, f"_key {kind}, _window long, _at int, _filled array<string>")
+    return narrow.mapInPandas(
+        found, f"_key {kind}, _window long, _at int, _width int, _template boolean, _words int, _filled array<string>"
+    )
 
 
 def find_benchmark_leaks(
@@ -119,8 +147,9 @@ def find_benchmark_leaks(
     """One row per document and benchmark item of which it holds at least ``share``.
 
     Columns: the two keys, ``matched_windows``, ``item_windows`` and ``verbatim``
-    (no slot was filled anew).  Missing and empty texts match nothing, nor do items
-    of fewer than five words.  Repeated rows give one result.
+    (no slot was filled anew).  Missing and empty texts match nothing.  Items of two
+    to four words are found as they stand, those of one word only as a whole text.
+    Repeated rows give one result.
 
     A document's windows are first looked up in a bit table of the benchmark's, so
     only likely matches are joined; the join decides.
@@ -129,33 +158,49 @@ def find_benchmark_leaks(
     items = items.withColumn("_version", F.struct("_item", F.xxhash64("_text").alias("_hash")))
     known = saved(
         template_windows(items, "_version", "_text").select(
-            F.col("_key").alias("_version"), F.col("_window").alias("_of"), F.col("_at").alias("_place"), F.col("_filled").alias("_asked")
+            F.col("_key").alias("_version"), F.col("_window").alias("_of"), F.col("_at").alias("_place"),
+            F.col("_width").alias("_wide"), F.col("_template").alias("_typed"), F.col("_words").alias("_long"), F.col("_filled").alias("_asked"),
         )
     )
-    sizes = known.groupBy(F.col("_version").alias("_sized")).agg(F.count(F.lit(1)).alias("item_windows"))
+    sizes = known.groupBy(F.col("_version").alias("_sized")).agg(
+        F.countDistinct("_place").alias("item_windows"), F.sum(F.col("_typed").cast("int")).alias("_item_templates"),
+        F.max("_long").alias("_item_words"),
+    )
     table = np.zeros(1 << _TABLE_BITS, bool)
     # At most one number for each place in the table.
     places = known.select(F.shiftrightunsigned("_of", 64 - _TABLE_BITS).alias("place")).distinct()
     table[places.toPandas()["place"].to_numpy(np.int64)] = True
+    short = [r["_wide"] for r in known.where(F.col("_wide") < WINDOW).select("_wide").distinct().collect()]  # four at most
 
-    hits = template_windows(docs, key, text, table)
+    hits = template_windows(docs, key, text, table, short).drop("_words")
     joined = lookup_join(hits, known, [F.col("_window")], [F.col("_of")], "inner")
     # One occurrence of an item in a document keeps the same distance between their words.
-    runs = joined.groupBy("_key", "_version", (F.col("_at") - F.col("_place")).alias("_shift")).agg(
-        F.collect_set("_place").alias("_places"),
-        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("_asked", "_filled")))).alias("_slots"),
+    runs = joined.groupBy("_key", "_version", "_long", (F.col("_at") - F.col("_place")).alias("_shift")).agg(
+        F.collect_set(F.struct("_place", "_width", (F.col("_typed") & F.col("_template")).alias("_template"))).alias("_places"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("_asked", "_filled")))).alias("_slots"),
     )
     asked = F.array_distinct(F.transform("_slots", lambda s: s["_asked"]))
     changed = F.exists("_slots", lambda s: s["_asked"] != s["_filled"])
     consistent = runs.where(F.size(asked) == F.size("_slots"))
     covered = (
-        consistent.select("_key", "_version", changed.alias("_changed"), F.explode("_places").alias("_place"))
-        .groupBy("_key", "_version", "_place").agg(F.min("_changed").alias("_changed"))
-        .groupBy("_key", "_version").agg(F.count(F.lit(1)).alias("matched_windows"), (~F.max("_changed")).alias("verbatim"))
+        consistent.select(
+            "_key", "_version", changed.alias("_changed"),
+            F.inline("_places"),
+        )
+        .groupBy("_key", "_version", "_place", "_width")
+        .agg(F.min("_changed").alias("_changed"), F.max("_template").alias("_template"))
+        .groupBy("_key", "_version").agg(
+            F.count(F.lit(1)).alias("matched_windows"), (~F.max("_changed")).alias("verbatim"),
+            F.sum(F.col("_template").cast("int")).alias("_templates"),
+        )
     )
     sized = lookup_join(covered, sizes, [F.col("_version")], [F.col("_sized")], "inner")
+    held = (
+        (F.col("matched_windows") >= share * F.col("item_windows"))
+        | (F.col("_item_templates") > 0) & (F.col("_templates") >= share * F.col("_item_templates"))
+    )
     return (
-        sized.where(F.col("matched_windows") >= share * F.col("item_windows"))
+        sized.where(held)
         .groupBy(F.col("_key").alias(key), F.col("_version._item").alias(item))
         .agg(*[F.max(c).alias(c) for c in ("matched_windows", "item_windows", "verbatim")])
     )

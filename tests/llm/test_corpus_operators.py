@@ -141,6 +141,19 @@ def test_reworded_values_are_found_and_clean_texts_are_not(spark):
     assert {key for key, *_ in found} <= {1, 2, 5}  # one value changed in one of two places is another text
 
 
+def leaks(spark, texts, items):
+    """Which item each text holds, by the places of both in their lists; all are made up for these tests."""
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in find_benchmark_leaks(documents(spark, list(enumerate(texts))), table).collect()}
+
+
+def test_copies_are_found_whatever_their_words(spark):
+    noise = " ".join(made_up(23, 30))
+    items = ["12 + 7 + 30 + 4 + 55 + 6 = 114", "Is water wet?", "Did Anna meet Boris before Clara met Doris in Rome?", "Where do most penguins live today?"]
+    texts = [f"{noise} {items[0]} {noise}", f"{noise} {items[1]} {noise}", f"{noise} {items[2].lower()} {noise}", f"{noise} {items[2].upper()} {noise}", f"{noise}, {items[3]} {noise}", noise + " is water cold"]
+    assert leaks(spark, texts, items) == {(0, 0), (1, 1), (2, 2), (3, 2), (4, 3)}
+
+
 # Toxicity
 
 
