@@ -23,6 +23,9 @@ from strata.llm.text import saved
 from strata.operators.joins import lookup_join
 
 WINDOW = 5
+# Words in a row of an item that count as a quotation, and the least that do in a short item.
+QUOTED = 13
+QUOTED_SHORT = 8
 UNITS = frozenset(
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds "
     "ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks "
@@ -141,10 +144,21 @@ def template_windows(
     )
 
 
+def _covered(places: Column) -> Column:
+    """How many words windows cover, given structs of ``_place`` and ``_width``."""
+    each = F.transform(places, lambda p: F.sequence(p["_place"], p["_place"] + p["_width"] - 1))
+    return F.size(F.array_distinct(F.flatten(each)))
+
+
 def find_benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, share: float = 0.8, key: str = "doc_id", item: str = "item_id", text: str = "text"
 ) -> DataFrame:
-    """One row per document and benchmark item of which it holds at least ``share``.
+    """One row per document and benchmark item that it holds or quotes at length.
+
+    An item is held with at least ``share`` of its windows, or of its words if these
+    are eight or more, so one changed word costs little.  It is quoted with 13 of its
+    words, values included, at their distances in the item; in an item of under 18
+    words all but five are enough, but no fewer than eight.
 
     Columns: the two keys, ``matched_windows``, ``item_windows`` and ``verbatim``
     (no slot was filled anew).  Missing and empty texts match nothing.  Items of two
@@ -182,25 +196,28 @@ def find_benchmark_leaks(
     asked = F.array_distinct(F.transform("_slots", lambda s: s["_asked"]))
     changed = F.exists("_slots", lambda s: s["_asked"] != s["_filled"])
     consistent = runs.where(F.size(asked) == F.size("_slots"))
+    enough = F.least(F.lit(QUOTED), F.greatest(F.lit(QUOTED_SHORT), F.col("_long") - WINDOW))
     covered = (
         consistent.select(
-            "_key", "_version", changed.alias("_changed"),
+            "_key", "_version", changed.alias("_changed"), (~changed & (_covered(F.col("_places")) >= enough)).alias("_quoted"),
             F.inline("_places"),
         )
         .groupBy("_key", "_version", "_place", "_width")
-        .agg(F.min("_changed").alias("_changed"), F.max("_template").alias("_template"))
+        .agg(F.min("_changed").alias("_changed"), F.max("_quoted").alias("_quoted"), F.max("_template").alias("_template"))
         .groupBy("_key", "_version").agg(
-            F.count(F.lit(1)).alias("matched_windows"), (~F.max("_changed")).alias("verbatim"),
+            F.count(F.lit(1)).alias("matched_windows"), (~F.max("_changed")).alias("verbatim"), F.max("_quoted").alias("_quoted"),
             F.sum(F.col("_template").cast("int")).alias("_templates"),
+            _covered(F.collect_list(F.struct("_place", "_width"))).alias("_covered"),
         )
     )
     sized = lookup_join(covered, sizes, [F.col("_version")], [F.col("_sized")], "inner")
     held = (
         (F.col("matched_windows") >= share * F.col("item_windows"))
         | (F.col("_item_templates") > 0) & (F.col("_templates") >= share * F.col("_item_templates"))
+        | (F.col("_covered") >= QUOTED_SHORT) & (F.col("_covered") >= share * F.col("_item_words"))
     )
     return (
-        sized.where(held)
+        sized.where(held | F.col("_quoted"))
         .groupBy(F.col("_key").alias(key), F.col("_version._item").alias(item))
         .agg(*[F.max(c).alias(c) for c in ("matched_windows", "item_windows", "verbatim")])
     )

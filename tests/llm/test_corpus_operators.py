@@ -147,6 +147,15 @@ def leaks(spark, texts, items):
     return {(r.doc_id, r.item_id) for r in find_benchmark_leaks(documents(spark, list(enumerate(texts))), table).collect()}
 
 
+def test_edited_and_partly_quoted_items_are_found(spark):
+    short, long, noise = made_up(20, 20), made_up(21, 59), " ".join(made_up(22, 40))
+    edited = [" ".join([noise, *short[:i], "other", *short[i + 1 :], noise]) for i in range(20)]
+    longer = " ".join([noise, *short[:9], "added", *short[9:], noise])
+    clean = [noise, " ".join([noise, *short[:7], noise]), " ".join([noise, *long[20:30], noise])]
+    found = leaks(spark, [*edited, longer, " ".join([noise, *long[12:47], noise]), *clean], [" ".join(short), " ".join(long)])
+    assert found == {(i, 0) for i in range(21)} | {(21, 1)}
+
+
 def test_copies_are_found_whatever_their_words(spark):
     noise = " ".join(made_up(23, 30))
     items = ["12 + 7 + 30 + 4 + 55 + 6 = 114", "Is water wet?", "Did Anna meet Boris before Clara met Doris in Rome?", "Where do most penguins live today?"]
