@@ -14,6 +14,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import xxhash
@@ -47,7 +48,14 @@ ASIDE_WORDS = frozenset(
     "pagination popup promo promoted promotion related search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget widgets".split()
 )
-_MAIN = re.compile(r"(?:^|/)(?:article|main)(?=[./]|$)|(?:^|[./])main(?=[./]|$)")
+_WORDS = "|".join(sorted(ASIDE_WORDS))
+#: Whole names of classes and ids that mark an aside: such a word, or one with what it belongs to or consists of.
+_ASIDE_NAME = re.compile(
+    rf"(?:(?:site|page|main|post|entry|top|primary|secondary|mobile|footer|header)[-_]+)?(?:{_WORDS})"
+    r"(?:[-_]+(?:area|banner|bar|box|buttons|form|items|links|list|menu|notice|posts|section|widget))?"
+)
+_OTHER_ARTICLES = re.compile(r"[.](?:comments?|related|promo|promoted)(?:[-_]+[a-z]+)?(?=[./]|$)")
+_MAIN = re.compile(r"(?:^|/)(?:article|main)(?=[./]|$)|(?:^|[./])main(?:-?content)?(?=[./]|$)")
 # Pages on which a text must stand before it counts as the host's own furniture.
 _SHARED_BY = 4
 _HOSTS_AT_ONCE = 5_000
@@ -92,20 +100,53 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
             while stack and stack[-1][0] in ends:
                 stack.pop()
         if tag != "hr":
-            marks = re.findall(r"[a-z]+", " ".join(a or b or c for a, b, c in _MARKS.findall(match[4] or "")).lower())
-            stack.append((tag, ".".join([tag, *marks])))
+            marks = " ".join(a or b or c for a, b, c in _MARKS.findall(match[4] or "")).lower().split()
+            names = [re.sub(r"[^a-z_-]+", "", mark).strip("-_") for mark in marks]  # numbers differ from page to page
+            stack.append((tag, ".".join([tag, *filter(None, names)])))
     close_block()
-    return found
+    return _free_article(found)
+
+
+def _marked(label: str) -> bool:
+    """Whether an element's class, id or role says that it is an aside."""
+    tag, *marks = label.split(".")
+    return tag not in ("html", "body", "main") and any(_ASIDE_NAME.fullmatch(m) for m in marks)
+
+
+def _free_article(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The blocks; elements that are or hold the article or main element lose what marks them as asides."""
+    freed = set()
+    for wanted in ("article", "main"):
+        for place in dict.fromkeys([place for place, _ in blocks if wanted in place]):
+            labels = place.split("/")
+            tags = [label.split(".")[0] for label in labels]
+            if wanted not in tags:
+                continue
+            around = labels[: tags.index(wanted) + 1]
+            if not (ASIDE_TAGS - {"form"}).isdisjoint(tags[: len(around)]):
+                continue
+            if wanted == "article" and _OTHER_ARTICLES.search("/".join(around)):  # a comment or a teaser
+                continue
+            freed |= {"/".join(around[: i + 1]) for i, label in enumerate(around) if tags[i] == "form" or _marked(label)}
+            break
+    if not freed:
+        return blocks
+
+    def plain(place: str) -> str:
+        labels = place.split("/")
+        whole = ["/".join(labels[: i + 1]) for i in range(len(labels))]
+        return "/".join([label.split(".")[0].replace("form", "div") if w in freed else label for w, label in zip(whole, labels)])
 
+    return [(plain(place), text) for place, text in blocks]
 
+
+@lru_cache(maxsize=50_000)
 def is_aside(place: str) -> bool:
     """True for a place inside navigation, adverts, forms, comments and the like."""
     inside = False
     for label in place.split("/"):
-        tag, *marks = label.split(".")
-        if tag in ASIDE_TAGS or tag == "header" and not inside:
-            return True
-        if tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(marks):
+        tag = label.split(".")[0]
+        if tag in ASIDE_TAGS or tag == "header" and not inside or _marked(label):
             return True
         inside = inside or tag in ("article", "main")
     return False

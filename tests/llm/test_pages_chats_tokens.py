@@ -39,6 +39,18 @@ def test_main_text_with_and_without_an_article_element(spark):
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
+def test_wrappers_of_the_article_are_no_asides(spark):
+    article = "<article><p>The story.</p></article>"
+    rows = [
+        (1, "http://a.com/", f'<div class="content-sidebar-wrap">{article}<div class="widget-area">Ads</div></div>'),
+        (2, "http://b.com/", '<div class="has-sidebar"><p>The story.</p></div><div class="sidebar">Links</div>'),
+        (3, "http://c.com/", '<article class="post comments-open"><p>The story.</p><div id="comments">Nice</div></article>'),
+        (4, "http://d.com/", f'<form id="f"><div class="widget">{article}</div></form>'),
+        (5, "http://e.com/", '<div class="post"><p>The story.</p></div><div class="comments"><article class="comment">Nice</article></div>'),
+    ]
+    assert {r.page_id: r.text for r in extract_main_text(pages(spark, rows)).collect()} == dict.fromkeys(range(1, 6), "The story.")
+
+
 def test_alignment_makes_options_groups_and_slots():
     one, two = (page_expression(page_blocks(h)) for h in ("<h1>A</h1><p>x</p><div>same</div>", "<h1>B</h1><p>x</p><p>y</p><hr><table>t</table><div>same</div>"))
     items = [(place, optional, repeated, text is None) for place, optional, repeated, text, *_ in align(one, two)]
