@@ -1,9 +1,9 @@
-"""Extract the main text of web pages with wrappers inferred per host.
+"""Extract the main text of web pages with wrappers inferred per host and layout.
 
 A page is read as a stream of text blocks, each named by the tags around it.
 Runs of blocks fold into repeated groups, which gives a union-free regular
 expression of the page.  The expressions of a host's pages are aligned one after
-another: blocks that some pages lack become optional, differing counts become
+another, separately for each layout: blocks that some pages lack become optional, differing counts become
 repeated groups, and differing texts become slots.  The wrapper so formed tells
 the parts that carry a host's own text from those that all of its pages share.
 """
@@ -56,6 +56,9 @@ _ASIDE_NAME = re.compile(
 )
 _OTHER_ARTICLES = re.compile(r"[.](?:comments?|related|promo|promoted)(?:[-_]+[a-z]+)?(?=[./]|$)")
 _MAIN = re.compile(r"(?:^|/)(?:article|main)(?=[./]|$)|(?:^|[./])main(?:-?content)?(?=[./]|$)")
+# Blocks that only arrange others, and those that belong to the text around them.
+_CONTAINERS = frozenset("html body div section center table tbody tr td".split())
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # Pages on which a text must stand before it counts as the host's own furniture.
 _SHARED_BY = 4
 _HOSTS_AT_ONCE = 5_000
@@ -152,6 +155,26 @@ def is_aside(place: str) -> bool:
     return False
 
 
+def page_layout(blocks: list[tuple[str, str]]) -> int:
+    """A number for the kind of page: one with an article or main element, else by the container of most of its text."""
+    own = [(place, len(text)) for place, text in blocks if not is_aside(place)]
+    if any(_MAIN.search(place) for place, _ in own):
+        return 0
+    root = ""
+    while True:
+        below: dict[str, int] = {}
+        for place, size in own:
+            step, inner, _ = place[len(root) :].partition("/")
+            if place.startswith(root) and (inner or step.split(".")[0] in _CONTAINERS):
+                below[f"{root}{step}/"] = below.get(f"{root}{step}/", 0) + size
+        if not below:
+            return xxhash.xxh3_64_intdigest(root) >> 1 | 1
+        best = max(below, key=lambda k: (below[k], k))
+        if best[len(root) :].rstrip("/").split(".")[0] not in _CONTAINERS:
+            return xxhash.xxh3_64_intdigest(root) >> 1 | 1
+        root = best
+
+
 # An item of a wrapper: place, optional, repeated, hash of its text or None for a slot, characters, pages.
 Item = tuple[str, bool, bool, int | None, int, int]
 
@@ -206,7 +229,7 @@ def align(first: list[Item], second: list[Item]) -> list[Item]:
 
 
 def main_places(wrapper: list[Item]) -> list[str]:
-    """The places of a host's wrapper that hold main text.
+    """The places of a layout's wrapper that hold main text.
 
     Within an article or main element everything counts but asides.  Without one,
     the blocks below the element that holds most of the varying text count, but for
@@ -222,6 +245,8 @@ def main_places(wrapper: list[Item]) -> list[str]:
     total, root = sum(item[4] for item in varying), ""
     while True:  # go down while one element holds nearly all of the text
         below: dict[str, int] = {}
+        if any(i[0].startswith(root) and i[0][len(root) :].split(".")[0] in _PROSE and "/" not in i[0][len(root) :] for i in varying):
+            break  # text of its own would be lost
         for place, *_, size, _pages in varying:
             if place.startswith(root) and place != root.rstrip("/"):
                 step = place[len(root) :].split("/")
@@ -235,28 +260,29 @@ def main_places(wrapper: list[Item]) -> list[str]:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``_host`` and ``_places`` (of main text) from ``_host`` and ``_html`` of all pages.
+    """``_host``, ``_layout`` and ``_places`` (of main text) from ``_host`` and ``_html`` of all pages.
 
-    Every task aligns its own pages first and passes on one wrapper per host; these
+    Every task aligns its own pages first and passes on one wrapper per host and layout; these
     are aligned in two steps, so no task reads the pages of a host together.
     Equal pages count once in a row.
     """
-    schema = "_host string, _part int, _wrapper string"
+    schema = "_host string, _layout long, _part int, _wrapper string"
 
     def of_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, list[Item]] = {}
+        wrappers: dict[tuple[str, int], list[Item]] = {}
         part = TaskContext.get().partitionId()
 
         def written() -> pd.DataFrame:
-            rows = [(host, part % 64, json.dumps(wrapper)) for host, wrapper in wrappers.items()]
+            rows = [(*kind, part % 64, json.dumps(wrapper)) for kind, wrapper in wrappers.items()]
             wrappers.clear()
-            return pd.DataFrame(rows, columns=["_host", "_part", "_wrapper"])
+            return pd.DataFrame(rows, columns=["_host", "_layout", "_part", "_wrapper"])
 
         for rows in frames:
             for host, page in zip(rows["_host"], rows["_html"]):
-                expression = page_expression(page_blocks(page))
-                known = wrappers.get(host)
-                wrappers[host] = expression if known is None else align(known, expression)
+                blocks = page_blocks(page)
+                expression, kind = page_expression(blocks), (host, page_layout(blocks))
+                known = wrappers.get(kind)
+                wrappers[kind] = expression if known is None else align(known, expression)
             if len(wrappers) > _HOSTS_AT_ONCE:
                 yield written()
         yield written()
@@ -269,13 +295,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return wrapper or []
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"_host": rows["_host"].iloc[:1], "_part": 0, "_wrapper": json.dumps(aligned(rows))})
+        return pd.DataFrame({"_host": rows["_host"].iloc[:1], "_layout": rows["_layout"].iloc[:1], "_part": 0, "_wrapper": json.dumps(aligned(rows))})
 
     def finished(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"_host": rows["_host"].iloc[:1], "_places": [main_places(aligned(rows))]})
+        return pd.DataFrame({"_host": rows["_host"].iloc[:1], "_layout": rows["_layout"].iloc[:1], "_places": [main_places(aligned(rows))]})
 
-    parts = pages.mapInPandas(of_pages, schema).groupBy("_host", "_part").applyInPandas(merged, schema)
-    return parts.groupBy("_host").applyInPandas(finished, "_host string, _places array<string>")
+    parts = pages.mapInPandas(of_pages, schema).groupBy("_host", "_layout", "_part").applyInPandas(merged, schema)
+    return parts.groupBy("_host", "_layout").applyInPandas(finished, "_host string, _layout long, _places array<string>")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -284,11 +310,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The text is the page's article without menus, headers, footers, sidebars,
     notices, adverts, forms, comments and markup: its blocks in page order with an
     empty line between them.  A missing page has an empty text; pages without a host
-    share one wrapper.
+    count as one host.
     """
     host, _ = host_and_path(F.col("url").cast("string"))
     source = pages.select("page_id", "url", host.alias("_host"), F.col("html").cast("string").alias("_html"))
-    wrappers = saved(infer_wrappers(source.select("_host", "_html"))).withColumnRenamed("_host", "_of")
+    wrappers = saved(infer_wrappers(source.select("_host", "_html"))).withColumnsRenamed({"_host": "_of", "_layout": "_kind"})
+
+    @F.pandas_udf("long")
+    def layouts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([page_layout(page_blocks(page)) for page in batch], dtype="int64")
 
     def extracted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in frames:
@@ -298,7 +329,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts.append("\n\n".join([text for place, text in page_blocks(page) if place in wanted]))
             yield pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
-    joined = lookup_join(source, wrappers, [F.col("_host")], [F.col("_of")])
+    laid_out = source.withColumn("_layout", layouts("_html"))
+    joined = lookup_join(laid_out, wrappers, [F.col("_host"), F.col("_layout")], [F.col("_of"), F.col("_kind")])
     kind = pages.schema["page_id"].dataType.simpleString()
     return joined.select("page_id", "url", "_html", "_places").mapInPandas(
         extracted, f"page_id {kind}, url string, text string, n_chars long"

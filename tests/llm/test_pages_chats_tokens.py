@@ -51,6 +51,19 @@ def test_wrappers_of_the_article_are_no_asides(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages(spark, rows)).collect()} == dict.fromkeys(range(1, 6), "The story.")
 
 
+def test_a_host_with_two_layouts_loses_no_text(spark):
+    frame = '<body><div class="top">Our site</div><div class="page">{}</div><div class="low">Write to us</div></body>'
+    story, item = '<div class="story"><p>A long story with the number {0}</p></div>', '<div class="item"><div class="facts">Facts on the item {0}</div></div>'
+    kinds = [(12, story, "A long story with the number {0}"), (4, item, "Facts on the item {0}"), (4, "<article><p>News {0}</p></article>", "News {0}")]
+    rows, expected = [], {}
+    for count, body, text in kinds:
+        for _ in range(count):
+            for host in ("http://a.com/", None):
+                expected[len(rows)] = text.format(len(rows))
+                rows.append((len(rows), host, frame.format(body.format(len(rows)))))
+    assert {r.page_id: r.text for r in extract_main_text(pages(spark, rows)).collect()} == expected
+
+
 def test_alignment_makes_options_groups_and_slots():
     one, two = (page_expression(page_blocks(h)) for h in ("<h1>A</h1><p>x</p><div>same</div>", "<h1>B</h1><p>x</p><p>y</p><hr><table>t</table><div>same</div>"))
     items = [(place, optional, repeated, text is None) for place, optional, repeated, text, *_ in align(one, two)]
