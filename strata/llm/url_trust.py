@@ -1,8 +1,8 @@
 """Judge URLs by rules, and all other hosts by trust that flows over links.
 
-Trust starts at trusted hosts and follows links; distrust starts at blocked hosts
-and goes against them, to the hosts that link there.  Both are personalised
-PageRanks over host edges.
+Trust starts at trusted hosts and follows links, as a personalised PageRank over
+host edges.  Distrust goes against them: it is the chance that a walk along links
+from a host ends at a blocked one, however many other hosts link there too.
 """
 
 from __future__ import annotations
@@ -79,25 +79,26 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return both.where("source <> target and source <> '' and target <> ''").distinct()
 
 
-def spread(edges: DataFrame, seeds: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
-    """Personalised PageRank: ``kind``, ``host`` and ``rank`` from seeds of one or more kinds.
+def link_weights(edges: DataFrame, damping: float = 0.85) -> DataFrame:
+    """``source``, ``target`` and ``part``, the share of ``damping`` that each of a source's links gets."""
+    degrees = edges.groupBy(F.col("source").alias("s")).agg(F.count(F.lit(1)).alias("degree"))
+    return edges.join(degrees, F.col("source") == F.col("s")).select("source", "target", (damping / F.col("degree")).alias("part"))
 
-    ``edges`` holds ``kind``, ``source`` and ``target``; ``seeds`` holds ``kind``
-    and ``host``.  Each kind's seeds share a weight of 1.
+
+def spread(weighted: DataFrame, seeds: DataFrame, steps: int = 10) -> DataFrame:
+    """``kind``, ``host`` and ``rank`` after ranks of one or more kinds have moved from seeds over edges.
+
+    ``weighted`` holds ``kind``, ``source``, ``target`` and ``part``, how much of a
+    rank moves.  ``seeds`` holds ``kind``, ``host``, the first ``rank`` and ``back``,
+    what a seed gets again in every step.
     """
-    degrees = edges.groupBy(F.col("kind").alias("k"), F.col("source").alias("s")).agg(F.count(F.lit(1)).alias("degree"))
-    weighted = saved(
-        edges.join(degrees, (F.col("kind") == F.col("k")) & (F.col("source") == F.col("s"))).select(
-            F.col("kind").alias("k"), "source", "target", (damping / F.col("degree")).alias("part")
-        )
-    )
-    totals = F.broadcast(seeds.groupBy(F.col("kind").alias("k")).agg(F.count(F.lit(1)).alias("n")))  # a row per kind
-    start = saved(seeds.join(totals, F.col("kind") == F.col("k")).select("kind", "host", (1 / F.col("n")).alias("rank")))
-    ranks = start
+    weighted = saved(weighted.withColumnRenamed("kind", "k"))
+    start = saved(seeds)
+    ranks = start.select("kind", "host", "rank")
     for step in range(1, steps + 1):
         flow = ranks.join(weighted, (F.col("kind") == F.col("k")) & (F.col("host") == F.col("source")))
         moved = flow.select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("part")).alias("rank"))
-        back = start.select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank"))
+        back = start.select("kind", "host", F.col("back").alias("rank"))
         ranks = moved.union(back).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         if step % 5 == 0:
             ranks = saved(ranks)
@@ -111,10 +112,11 @@ def judge_urls(
 
     The longest rule that fits decides.  Any other page is blocked if its host was
     blocked from the start, or has more distrust than trust and more than
-    ``threshold`` times an even share of it.  Blocked from the start are hosts under a rule that blocks a whole host, and those with one of
-    ``blocked_names`` between the dots and hyphens of their name; trusted are all
-    others with pages that a rule allows.  Missing URLs have an empty host and are
-    allowed.  Ranks are shares times the number of hosts, 0 where nothing arrives.
+    ``threshold``.  Blocked from the start are hosts under a rule that blocks a
+    whole host, and those with one of ``blocked_names`` between the dots and hyphens of
+    their name, also where only links name them; trusted are all others with pages that
+    a rule allows.  Missing URLs have an empty host and are allowed.  Trust is a share
+    times the number of hosts with pages; distrust lies between 0 and 1.
     """
     host, path = host_and_path(F.col("url").cast("string"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"), F.col("html").cast("string").alias("html"))
@@ -122,18 +124,27 @@ def judge_urls(
 
     whole = matching_rule(F.col("host"), F.lit("/"), [r for r in rules if r.path == "/"])["verdict"]
     named = F.arrays_overlap(F.split("host", r"[.-]"), F.array(*[F.lit(n) for n in blocked_names]).cast("array<string>"))
-    hosts = saved(
-        judged.where("host <> ''").groupBy("host").agg(F.max(F.col("_found.verdict") == "allow").alias("allowed"))
+    edges = saved(host_edges(split))
+    paged = judged.where("host <> ''").select("host", (F.col("_found.verdict") == "allow").alias("allowed"), F.lit(True).alias("paged"))
+    linked = edges.select(F.explode(F.array("source", "target")).alias("host"), F.lit(False).alias("allowed"), F.lit(False).alias("paged"))
+    every = saved(
+        paged.union(linked).groupBy("host").agg(F.max("allowed").alias("allowed"), F.max("paged").alias("paged"))
         .withColumn("blocked", named | F.coalesce(whole == "block", F.lit(False)))
     )
-    kind = F.when(F.col("blocked"), "distrust").when(F.col("allowed"), "trust")
-    seeds = hosts.select(kind.alias("kind"), "host").where("kind is not null")
-    edges = saved(host_edges(split))
-    along = edges.select(F.lit("trust").alias("kind"), "source", "target")
-    against = edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"))
+    hosts = every.where("paged")
+    count, trusted = hosts.count(), every.where("allowed and not blocked").count()
+    damping, even = 0.85, count / max(1, trusted)
+    seeds = every.where("blocked").select(F.lit("distrust").alias("kind"), "host", F.lit(1.0).alias("rank"), F.lit(1.0).alias("back")).union(
+        every.where("allowed and not blocked").select(F.lit("trust"), "host", F.lit(even), F.lit(even * (1 - damping)))
+    )
+    links = saved(link_weights(edges, damping))
+    along = links.select(F.lit("trust").alias("kind"), "source", "target", "part")
+    # A walk ends at the first blocked host, so no distrust moves on into one.
+    blocked = every.where("blocked").select(F.col("host").alias("_blocked"))
+    open_links = lookup_join(links, blocked, [F.col("source")], [F.col("_blocked")], "left_anti")
+    against = open_links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "part")
     ranks = spread(along.union(against), seeds)
-    count = hosts.count()
-    of = lambda k: F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)) * count
+    of = lambda k: F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0))
     ranked = ranks.groupBy(F.col("host").alias("_host")).agg(of("trust").alias("trust"), of("distrust").alias("distrust"))
     scores = saved(
         hosts.join(ranked, F.col("host") == F.col("_host"), "left")
