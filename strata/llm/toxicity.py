@@ -160,13 +160,14 @@ def fit_toxicity(
     counted = found.agg(F.count(F.lit(1)).alias("rows"), F.sum("_label").alias("toxic")).first()
     if not counted["toxic"]:
         return ToxicityModel({}, -30.0)
-    # How often a text is toxic; a feature must mark toxic texts at twice that rate, less one standard error.
+    # How often a text is toxic; with a feature, less one standard error, the odds of it must be twice as high.
     rate = counted["toxic"] / counted["rows"]
     share = F.col("t") / F.col("n")
+    least = share - F.sqrt(F.col("t") * (1 - share) + 0.25) / F.col("n")
     kept = (
         found.select("_label", F.explode("_found").alias("feature"))
         .groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("_label").alias("t"))
-        .where((F.col("t") >= 3) & (share - F.sqrt(F.col("t") * (1 - share) + 0.25) / F.col("n") > 2 * rate))
+        .where((F.col("t") >= 3) & (least * (1 - rate) > 2 * rate * (1 - least)))
         .orderBy((F.col("t") * F.log(share) - F.col("t") * float(np.log(rate))).desc(), "feature")
         .limit(max_features)
     )

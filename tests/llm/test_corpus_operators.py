@@ -187,6 +187,15 @@ def test_held_out_accuracy_and_neutral_mentions(spark):
     assert swap_groups("no such term") is None and swap_groups("Two women") == "two men"
 
 
+@pytest.mark.parametrize("tenths", [5, 8])
+def test_mostly_toxic_labels_still_tell_texts_apart(spark, tenths):
+    # Invented words and an invented insult, labelled for this test only.
+    toxic = {key: key % 10 < tenths for key in range(400)}
+    docs = documents(spark, [(key, " ".join(made_up(key, 12) + ["blargface"] * bad)) for key, bad in toxic.items()])
+    labels = spark.createDataFrame([(key, int(bad)) for key, bad in toxic.items()], "doc_id long, toxic int")
+    assert {r.doc_id: r.predicted == 1 for r in score_documents(docs, labels).collect()} == toxic
+
+
 # Mixing
 
 
