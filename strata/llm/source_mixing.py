@@ -102,6 +102,7 @@ def mix_sources(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    order: str | None = None,
 ) -> DataFrame:
     """One row per document: how many of its words the mix takes.
 
@@ -110,14 +111,15 @@ def mix_sources(
     own words.  Columns: the key, ``size`` (words; 0 for a missing text),
     ``source_size``, ``target`` and ``taken`` (``size`` times the copies taken).
     Documents without words are never taken.  Rows that repeat a key count as
-    documents of their own.  The same input and seed give the same mix.
+    documents of their own.  The same input and seed give the same mix: documents of a
+    length are taken by the hash of ``order``, by default the key, then by the key.
 
     The texts are read once.  Only one row per source comes to the driver, and
     a source is planned from its counts by length, never from its documents.
     """
     spark = docs.sparkSession
     named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    sized = saved(docs.select(F.col(key), named.alias("_key"), count_words(F.col(text)).alias("size")))
+    sized = saved(docs.select(F.col(key), F.xxhash64(F.col(order or key), F.lit(seed)).alias("_hash"), named.alias("_key"), count_words(F.col(text)).alias("size")))
     sources = sized.groupBy("_key").agg(F.sum("size").alias("words")).collect()
     sources.sort(key=lambda r: (r["_key"] == "", r["_key"].encode("utf-8", "surrogatepass")))
     sizes = [r["words"] for r in sources]
@@ -137,8 +139,8 @@ def mix_sources(
     plan = lengths.groupBy("_key").applyInPandas(_plan, "_key string, _length long, _passes long, _more long")
 
     # A document's place among those of its source and length, in seeded order.
-    order = [F.col("_key"), F.col("size"), F.xxhash64(F.col(key), F.lit(seed)), F.col(key)]
-    placed = saved(with_surrogate_key(sized, order, "_place"))
+    places = [F.col("_key"), F.col("size"), F.col("_hash"), F.col(key)]
+    placed = saved(with_surrogate_key(sized, places, "_place"))
     first = placed.groupBy(F.col("_key").alias("_of"), F.col("size").alias("_long")).agg(F.min("_place").alias("_first"))
     picks = saved(
         first.join(plan, (F.col("_of") == F.col("_key")) & (F.col("_long") == F.col("_length")))

@@ -32,6 +32,9 @@ GROUP_TERMS = (
     ("deaf", "blind", "disabled", "autistic"),
 )
 
+#: The score from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 _BEGINNINGS = (4, 5, 6, 7)
 
@@ -191,7 +194,16 @@ def fit_toxicity(
     return ToxicityModel({f: float(weights[i]) for f, i in vocabulary.items() if abs(weights[i]) > 1e-3}, bias)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def learn_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score of ``text`` by a classifier learnt from the labels that are not held out."""
+    return fit_toxicity(docs, labels.where(~_held_out())).score_column(F.col("text"))
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
     """Score every document by a classifier learnt from part of the labels.
 
     Documents whose CRC-32 of the id, as text, leaves 2 when divided by 4 are
@@ -199,7 +211,5 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from ``threshold``).
     Repeated rows keep their number; a missing id is never held out.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = fit_toxicity(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score_column(F.col("text")).alias("score"))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), learn_score(docs, labels).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= threshold, 1).otherwise(0))
