@@ -137,8 +137,9 @@ def judge_urls(
     seeds = every.where("blocked").select(F.lit("distrust").alias("kind"), "host", F.lit(1.0).alias("rank"), F.lit(1.0).alias("back")).union(
         every.where("allowed and not blocked").select(F.lit("trust"), "host", F.lit(even), F.lit(even * (1 - damping)))
     )
-    links = saved(link_weights(edges, damping))
-    along = links.select(F.lit("trust").alias("kind"), "source", "target", "part")
+    along = link_weights(edges, damping).select(F.lit("trust").alias("kind"), "source", "target", "part")
+    # A host doesn't answer for others below its parent domain, so no walk goes up there.
+    links = link_weights(edges.where(~F.col("source").endswith(F.concat(F.lit("."), "target"))), damping)
     # A walk ends at the first blocked host, so no distrust moves on into one.
     blocked = every.where("blocked").select(F.col("host").alias("_blocked"))
     open_links = lookup_join(links, blocked, [F.col("source")], [F.col("_blocked")], "left_anti")

@@ -77,8 +77,9 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_however_many_they_are(spark
     rows = [(i, f"http://linker{i}.org/", link.format("casino.com")) for i in range(20)]  # has no page itself
     rows += [(100 + i, f"http://seller{i}.org/", link.format("pills.com")) for i in range(20)] + [(200, "http://pills.com/", None)]
     rows += [(300 + i, f"http://clean{i}.org/", "".join(link.format(f"clean{j}.org") for j in range(10)) + link.format("casino.com") * (i == 0)) for i in range(10)]
+    rows += [(400, "http://casino.shared.org/", None), (401, "http://neighbour.shared.org/", None)]
     found = {r.page_id: r.verdict for r in judge_urls(pages(spark, rows), []).collect()}
-    assert found == {k: "allow" if k >= 300 else "block" for k in found} and len(found) == 51
+    assert found == {k: "allow" if 300 <= k != 400 else "block" for k in found} and len(found) == 53
 
 
 def test_url_rules_and_trust(spark):
