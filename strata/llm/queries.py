@@ -6,15 +6,13 @@ its companions, and returns one row per document, page or conversation.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import scratch_path
 from strata.llm.decontamination import find_benchmark_leaks
 from strata.llm.html_extraction import extract_main_text
-from strata.llm.manifest import build_manifest, document_digest, fold, siblings
+from strata.llm.language_id import identify_languages
 from strata.llm.near_duplicates import group_near_duplicates
 from strata.llm.quality_rules import judge_documents
 from strata.llm.sharding import assign_shards
@@ -85,17 +83,6 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(table(spark, folder, "documents"), SHARDS)
 
 
-def corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's leaf and proof in the corpus manifest, and whether its present text fits them.
-
-    As a drill, every fifth document or so is checked with its text in lower case.
-    """
-    docs = table(spark, folder, "documents")
-    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
-    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, document_digest(docs, lower))
-    manifest = build_manifest(docs, {"changed": changed})
-    folded = manifest.withColumn("folded_root", fold(F.coalesce("changed", "leaf"), F.col("path")))
-    return folded.select(
-        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root",
-        (F.col("folded_root") == F.col("root")).alias("verified"),
-    )
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from part of them."""
+    return identify_languages(table(spark, folder, "documents"))
