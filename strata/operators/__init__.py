@@ -1,5 +1,5 @@
 """DataFrame operators of the warehouse: deduplication, version history, surrogate
-keys, size-checked joins, data-quality checks and profiles."""
+keys, size-checked joins, as-of and overlap joins, data-quality checks and profiles."""
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.history import (
@@ -9,6 +9,7 @@ from strata.operators.history import (
     previous_version_values,
     version_end_dates,
 )
+from strata.operators.intervals import overlapping_pairs
 from strata.operators.joins import (
     enrich_master,
     fits_broadcast,
@@ -22,6 +23,8 @@ from strata.operators.keys import with_surrogate_key
 from strata.operators.profile import approx_key_cardinality
 from strata.operators.quality import RowCheck, ValueCheck, check_summary
 
+from strata.operators.running import latest_before, max_before
+
 __all__ = [
     "RowCheck",
     "ValueCheck",
@@ -31,11 +34,14 @@ __all__ = [
     "enrich_master",
     "fits_broadcast",
     "largest_group",
+    "latest_before",
     "latest_per_key",
     "left_lookup",
     "lookup_join",
+    "max_before",
     "next_start_end_date",
     "not_in",
+    "overlapping_pairs",
     "previous_version_values",
     "resolve_keys",
     "unmatched_rows",

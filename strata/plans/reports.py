@@ -41,15 +41,17 @@ from strata.functions.cleanse import (
 from strata.operators import quality as Q
 from strata.operators.dedup import latest_per_key
 from strata.operators.history import previous_version_values, version_end_dates
+from strata.operators.intervals import overlapping_pairs
 from strata.operators.joins import lookup_join, not_in, unmatched_rows
 from strata.operators.keys import with_surrogate_key
 from strata.operators.profile import approx_key_cardinality as approx_cardinality
 from strata.plans import deliveries as D
+from strata.plans import event_reports as E
 from strata.plans import gold as G
 from strata.plans import pipeline as P
 from strata.plans import sales_reports as B
 from strata.plans import silver as S
-from strata.schemas import BRONZE, SOURCE_FILES, TABLE_ORDER
+from strata.schemas import BRONZE, EVENTS, SOURCE_FILES, TABLE_ORDER
 from strata.sources.delivery import (
     LINES_SCHEMA,
     accepted_rows,
@@ -385,6 +387,19 @@ def shipping_delay_by_category(spark: SparkSession, folder: str, as_of: AsOf = R
     return G.shipping_delay_by_category(fact, products, late_after_days)
 
 
+def overlapping_product_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of versions of one product that the source declares valid on the same day.
+
+    Takes the delivered dates, not the rebuilt ones, and joins versions under all category prefixes.
+    """
+    products = bronze(spark, folder, "crm_prd_info")
+    number = F.nullif(fold_key(product_number("prd_key")), F.lit(""))
+    pairs = overlapping_pairs(
+        products.withColumn("product_number", number), "product_number", "prd_id", "prd_start_date", "prd_end_date"
+    )
+    return pairs.withColumnsRenamed({"id_a": "prd_id_a", "id_b": "prd_id_b"})
+
+
 def sales_cost_at_order_date(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
     """Each cleaned sales line costed at the product version valid on its order date."""
     return G.sales_cost_at_order_date(
@@ -744,6 +759,25 @@ def reconcile_sales_layers(spark: SparkSession, folder: str, as_of: AsOf = REPOR
     return B.sales_reconciliation(bronze(spark, folder, "crm_sales_details"), fact_sales(spark, folder, as_of))
 
 
+# ---------------------------------------------------------------------------
+# user events
+
+
+def events(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of user events."""
+    return read_table(spark, folder, "events", EVENTS)
+
+
+def purchases_with_last_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase with the same user's latest view before it, to credit what led to the sale."""
+    return E.purchases_with_last_view(events(spark, folder))
+
+
+def signup_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each user got from signup over view and click to purchase within a day."""
+    return E.funnel_steps(events(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # delivery files
 

@@ -17,6 +17,7 @@ def _schema(ddl: str) -> T.StructType:
         "STRING": T.StringType(),
         "INT": T.IntegerType(),
         "BIGINT": T.LongType(),
+        "DOUBLE": T.DoubleType(),
         "DATE": T.DateType(),
         "TIMESTAMP_NTZ": T.TimestampNTZType(),
     }
@@ -69,6 +70,11 @@ SILVER = {
     ),
 }
 
+# What users did on the web shop, one row per event.
+EVENTS = _schema(
+    "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING"
+)
+
 # Gold: the star schema.
 GOLD = {
     "dim_customers": _schema(

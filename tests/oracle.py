@@ -19,6 +19,7 @@ RAW_TABLES = [
     "erp_loc_a101",
     "erp_px_cat_g1v2",
     "extract_lines",
+    "events",
 ]
 
 
