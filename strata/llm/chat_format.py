@@ -16,7 +16,8 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from strata.llm.text import map_keyed
 
 
 @dataclass(frozen=True)
@@ -87,16 +88,17 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = Chat
         for rows in frames:
             out = []
             for key, role, text in zip(rows["conv_id"], rows["role"], rows["text"]):
-                key, role, text = None if pd.isna(key) else int(key), role or "", text or ""
+                role, text = role or "", text or ""
                 if key != current:
                     current, number, state = key, 0, "start"
                 fine = role in template.after.get(state, ())
                 out.append((key, number, *template.format_turn(role, text, number == 0), fine))
                 number, state = number + 1, role
-            yield pd.DataFrame(out, columns=["conv_id", "turn_no", "segments", "loss", "in_order"]).astype({"conv_id": "Int64"})
+            yield pd.DataFrame(out, columns=["conv_id", "turn_no", "segments", "loss", "in_order"])
 
-    return in_turn_order(conversations).mapInPandas(
-        formatted, "conv_id long, turn_no int, segments array<string>, loss array<boolean>, in_order boolean"
+    return map_keyed(
+        in_turn_order(conversations), "conv_id", formatted,
+        "turn_no int, segments array<string>, loss array<boolean>, in_order boolean",
     )
 
 
@@ -123,7 +125,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                 if row.turn_no == 0:
                     if open_one:
                         done.append(closed())
-                    open_one = [None if pd.isna(row.conv_id) else int(row.conv_id), 0, hashlib.sha256(), 0, hashlib.sha256(), 0, True]
+                    open_one = [row.conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, True]
                 written = "".join(row.segments)
                 role, text = template.read_turn(written)
                 learnt = "".join([template.unescape(part) for part, flag in zip(row.segments, row.loss) if flag])
@@ -133,11 +135,11 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                 open_one[3] += len(learnt)
                 open_one[5] += len(written)
                 open_one[6] = open_one[6] and bool(row.in_order)
-            yield pd.DataFrame(done, columns=columns).astype({"conv_id": "Int64"})
+            yield pd.DataFrame(done, columns=columns)
         if open_one:
-            yield pd.DataFrame([closed()], columns=columns).astype({"conv_id": "Int64"})
+            yield pd.DataFrame([closed()], columns=columns)
 
-    return formatted.mapInPandas(
-        read,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, valid boolean",
+    return map_keyed(
+        formatted, "conv_id", read,
+        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, valid boolean",
     )

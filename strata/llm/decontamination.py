@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import saved
+from strata.llm.text import exact_id, map_keyed, saved
 from strata.operators.joins import lookup_join
 
 WINDOW = 5
@@ -40,7 +40,7 @@ _CAPITAL, _STOP, _NUMERIC, _UNIT = (np.uint64(1 << i) for i in range(4))
 _NAME_CODE, _NUMBER_CODE, _UNIT_CODE = (np.uint64(xxhash.xxh3_64_intdigest(k) & ~15) for k in ("<name>", "<number>", "<unit>"))
 # Windows of documents are looked up in a table of so many bits before the join.
 _TABLE_BITS = 22
-_WORDS_KNOWN = 500_000
+_WORDS_KNOWN = 200_000
 
 
 class _Codes(dict):
@@ -55,7 +55,7 @@ class _Codes(dict):
         return code
 
 
-# Later tasks of a Python worker find its words known.
+# The words that a task has seen.
 _CODES = _Codes()
 
 
@@ -132,15 +132,17 @@ def template_windows(
     Columns: ``_key``, ``_window`` (hash), ``_at`` (first word), ``_width``,
     ``_template`` (false for plain words), ``_words`` (of the text) and ``_filled``.
     """
-    kind = texts.schema[key].dataType.simpleString()
     packed = None if table is None else np.packbits(table)
 
     def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return _matches(frames, None if packed is None else np.unpackbits(packed).astype(bool), short)
+        try:
+            yield from _matches(frames, None if packed is None else np.unpackbits(packed).view(bool), short)
+        finally:
+            _CODES.clear()
 
     narrow = texts.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
-    return narrow.mapInPandas(
-        found, f"_key {kind}, _window long, _at int, _width int, _template boolean, _words int, _filled array<string>"
+    return map_keyed(
+        narrow, "_key", found, "_window long, _at int, _width int, _template boolean, _words int, _filled array<string>"
     )
 
 
@@ -168,7 +170,7 @@ def find_benchmark_leaks(
     A document's windows are first looked up in a bit table of the benchmark's, so
     only likely matches are joined; the join decides.
     """
-    items = benchmark.select(F.col(item).alias("_item"), F.col(text).cast("string").alias("_text")).distinct()
+    items = benchmark.select(exact_id(F.col(item)).alias("_item"), F.col(text).cast("string").alias("_text")).distinct()
     items = items.withColumn("_version", F.struct("_item", F.xxhash64("_text").alias("_hash")))
     known = saved(
         template_windows(items, "_version", "_text").select(
@@ -218,6 +220,6 @@ def find_benchmark_leaks(
     )
     return (
         sized.where(held | F.col("_quoted"))
-        .groupBy(F.col("_key").alias(key), F.col("_version._item").alias(item))
+        .groupBy(F.col("_key").alias(key), F.col("_version._item").cast(benchmark.schema[item].dataType).alias(item))
         .agg(*[F.max(c).alias(c) for c in ("matched_windows", "item_windows", "verbatim")])
     )

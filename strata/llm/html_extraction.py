@@ -22,13 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import saved
+from strata.llm.text import map_keyed, saved
 from strata.llm.url_trust import host_and_path
 from strata.operators.joins import lookup_join
 
+# A tag ends at the first ">" outside a quoted value; quotes count only after "=", as in browsers.
+_TAG_REST = r"""(?>[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+(?:>|\Z)"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[/!?][^>]*>|([^<]+|<)",
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({_TAG_REST})|<[/!?][^>]*+(?:>|\Z)|([^<]++|<)",
     re.I | re.S,
 )
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -62,6 +64,10 @@ _PROSE = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # Pages on which a text must stand before it counts as the host's own furniture.
 _SHARED_BY = 4
 _HOSTS_AT_ONCE = 5_000
+# Blocks in a row that a repeated group may consist of.
+_LONGEST_GROUP = 6
+# Elements below so many others count as part of the one above.
+_DEEPEST = 256
 
 
 def page_blocks(page: str | None) -> list[tuple[str, str]]:
@@ -102,7 +108,7 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         if stack and stack[-1][0] in ends:
             while stack and stack[-1][0] in ends:
                 stack.pop()
-        if tag != "hr":
+        if tag != "hr" and len(stack) < _DEEPEST:
             marks = " ".join(a or b or c for a, b, c in _MARKS.findall(match[4] or "")).lower().split()
             names = [re.sub(r"[^a-z_-]+", "", mark).strip("-_") for mark in marks]  # numbers differ from page to page
             stack.append((tag, ".".join([tag, *filter(None, names)])))
@@ -179,14 +185,26 @@ def page_layout(blocks: list[tuple[str, str]]) -> int:
 Item = tuple[str, bool, bool, int | None, int, int]
 
 
+def _add(items: list[Item], item: Item) -> None:
+    """Append an item; if the last few places only repeat those before them, both runs become one repeated group."""
+    items.append(item)
+    length = 1
+    while length <= min(_LONGEST_GROUP, len(items) // 2):
+        before, last = items[-2 * length : -length], items[-length:]
+        if [i[0] for i in before] != [i[0] for i in last]:
+            length += 1
+            continue
+        items[-2 * length :] = [
+            (a[0], a[1] and b[1], True, None, a[4] + b[4], max(a[5], b[5])) for a, b in zip(before, last)
+        ]
+        length = 1
+
+
 def page_expression(blocks: list[tuple[str, str]]) -> list[Item]:
-    """The expression of one page; neighbours of the same place fold into a repeated group."""
+    """The expression of one page; sequences of places that come again fold into a repeated group."""
     items: list[Item] = []
     for place, text in blocks:
-        if items and items[-1][0] == place:
-            items[-1] = (place, False, True, None, items[-1][4] + len(text), 1)
-        else:
-            items.append((place, False, False, xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")), len(text), 1))
+        _add(items, (place, False, False, xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")), len(text), 1))
     return items
 
 
@@ -197,34 +215,39 @@ def align(first: list[Item], second: list[Item]) -> list[Item]:
     only one side has becomes optional, or widens a neighbour of the same place
     into a repeated group.
     """
-    n, m = len(first), len(second)
-    longest = [[0] * (m + 1) for _ in range(n + 1)]
-    for i in range(n - 1, -1, -1):
-        for j in range(m - 1, -1, -1):
-            same = first[i][0] == second[j][0]
-            longest[i][j] = longest[i + 1][j + 1] + 1 if same else max(longest[i + 1][j], longest[i][j + 1])
     out: list[Item] = []
 
-    def add(item: Item) -> None:
-        if out and out[-1][0] == item[0]:
-            place, optional, _, _, size, pages = out[-1]
-            out[-1] = (place, optional and item[1], True, None, size + item[4], max(pages, item[5]))
-        else:
-            out.append(item)
-
+    def both(a: Item, b: Item) -> None:
+        text = a[3] if a[3] == b[3] else None
+        _add(out, (a[0], a[1] or b[1], a[2] or b[2], text, a[4] + b[4], a[5] + b[5]))
+
+    # Pages of a layout mostly begin and end alike, so only what lies between needs the table.
+    start, n, m = 0, len(first), len(second)
+    while start < min(n, m) and first[start][0] == second[start][0]:
+        start += 1
+    while min(n, m) > start and first[n - 1][0] == second[m - 1][0]:
+        n, m = n - 1, m - 1
+    for a, b in zip(first[:start], second[:start]):
+        both(a, b)
+    x, y = first[start:n], second[start:m]
+    longest = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
+    for i in range(len(x) - 1, -1, -1):
+        for j in range(len(y) - 1, -1, -1):
+            same = x[i][0] == y[j][0]
+            longest[i][j] = longest[i + 1][j + 1] + 1 if same else max(longest[i + 1][j], longest[i][j + 1])
     i = j = 0
-    while i < n or j < m:
-        if i < n and j < m and first[i][0] == second[j][0]:
-            a, b = first[i], second[j]
-            text = a[3] if a[3] == b[3] else None
-            add((a[0], a[1] or b[1], a[2] or b[2], text, a[4] + b[4], a[5] + b[5]))
+    while i < len(x) or j < len(y):
+        if i < len(x) and j < len(y) and x[i][0] == y[j][0]:
+            both(x[i], y[j])
             i, j = i + 1, j + 1
-        elif j == m or i < n and longest[i + 1][j] >= longest[i][j + 1]:
-            add((first[i][0], True, *first[i][2:]))
+        elif j == len(y) or i < len(x) and longest[i + 1][j] >= longest[i][j + 1]:
+            _add(out, (x[i][0], True, *x[i][2:]))
             i += 1
         else:
-            add((second[j][0], True, *second[j][2:]))
+            _add(out, (y[j][0], True, *y[j][2:]))
             j += 1
+    for a, b in zip(first[n:], second[m:]):
+        both(a, b)
     return out
 
 
@@ -331,7 +354,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     laid_out = source.withColumn("_layout", layouts("_html"))
     joined = lookup_join(laid_out, wrappers, [F.col("_host"), F.col("_layout")], [F.col("_of"), F.col("_kind")])
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return joined.select("page_id", "url", "_html", "_places").mapInPandas(
-        extracted, f"page_id {kind}, url string, text string, n_chars long"
+    return map_keyed(
+        joined.select("page_id", "url", "_html", "_places"), "page_id", extracted, "url string, text string, n_chars long"
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.config import target_partitions
 from strata.llm.components import connected_components
-from strata.llm.text import saved
+from strata.llm.text import map_keyed, saved
 from strata.operators.joins import lookup_join
 
 # Orders, and the positions that a region shares: two sets with a similarity of 0.8
@@ -292,7 +292,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     source = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).cast("string").alias("_text"))
     described = saved(
-        source.mapInPandas(lambda frames: _describe(frames, length), "_id long, n_shingles long, _class binary, _signature binary")
+        map_keyed(source, "_id", lambda frames: _describe(frames, length), "n_shingles long, _class binary, _signature binary")
     )
     classes = saved(
         described.where("_class is not null").groupBy("_class")

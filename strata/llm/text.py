@@ -7,8 +7,12 @@ exactly these characters, so Python tasks and SQL expressions agree on words.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.config import checkpoint_dir
 
@@ -27,6 +31,31 @@ def count_words(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def exact_id(key: Column) -> Column:
+    """An id as text, for Python tasks: pandas rounds large numbers where others are missing."""
+    return key.cast("string")
+
+
+def map_keyed(df: DataFrame, key: str, function: Callable[[Iterator], Iterator], columns: str) -> DataFrame:
+    """``mapInPandas`` whose first result column is the rows' ``key``, unchanged, beside ``columns``.
+
+    Whole numbers reach ``function`` as text, and turn back afterwards.  Memory that a task
+    no longer needs goes back to the system, since Python workers live on.
+    """
+    kind = df.schema[key].dataType
+    number = isinstance(kind, T.IntegralType)
+
+    def run(frames: Iterator) -> Iterator:
+        try:
+            yield from function(frames)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    sent = df.withColumn(key, exact_id(F.col(key))) if number else df
+    mapped = sent.mapInPandas(run, f"{key} {'string' if number else kind.simpleString()}, {columns}")
+    return mapped.withColumn(key, F.col(key).cast(kind)) if number else mapped
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, also where lambdas repeat it."""
     return F.element_at(F.transform(F.array(value), body), 1)
