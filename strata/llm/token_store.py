@@ -12,7 +12,7 @@ import functools
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.config import target_partitions
+from strata.llm.text import exact_id
 from strata.llm.wavelet import WaveletMatrix
 
 # A segment is closed once it holds so many tokens.
 SEGMENT_TOKENS = 1_000_000
+# Characters of text that are encoded together.
+TEXT_AT_ONCE = 2_000_000
 _SEGMENTS = (
     "shard int, segment int, tokens_before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, matrix binary"
 )
 _MARKS = ".,;:!?#$%&*|()[]{}<>/+=~^\"-"
-_WORDS_KNOWN = 750_000
+_WORDS_KNOWN = 600_000
 
 
 class WordTokenizer:
@@ -44,7 +47,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(file)
-        suffix = json.loads(self._tokenizer.to_str())["model"].get("end_of_word_suffix")
+        settings = json.loads(self._tokenizer.to_str())
+        suffix = settings["model"].get("end_of_word_suffix")
+        self._lowers = '"Lowercase"' in json.dumps(settings["normalizer"])
         vocabulary = self._tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self._ends = np.zeros(self.size, bool)
@@ -61,27 +66,50 @@ class WordTokenizer:
         known = self._known
         if len(known) > _WORDS_KNOWN:
             known.clear()
-        cut = {w: w.rstrip(_MARKS) for w in words if w not in known}
-        plain = list({c for c in cut.values() if c.isalpha() and c not in known})
-        if plain:
-            joined = self._encode([" ".join(plain)])[0]
+        plain: set[str] = set()
+        whole: set[str] = set()
+        marked: list[tuple[str, str, str]] = []
+        for word in words.difference(known):
+            letters = word.rstrip(_MARKS)
+            if not letters.isalpha():
+                whole.add(word)
+            elif len(letters) == len(word):
+                plain.add(word)
+            else:
+                plain.add(letters)
+                marks = word[len(letters) :]
+                whole.add(marks)
+                marked.append((word, letters, marks))
+        new = list(plain.difference(known))
+        if new:
+            joined = self._encode([" ".join(new)])[0]
             ends = (np.flatnonzero(self._ends[np.frombuffer(joined, np.uint32)]) * 4 + 4).tolist()
-            if len(ends) == len(plain):
-                known.update(zip(plain, [joined[a:b] for a, b in zip([0, *ends], ends)]))
-        whole = {w for w, c in cut.items() if c not in known} | {w[len(c) :] for w, c in cut.items() if len(w) != len(c)}
-        whole = [w for w in whole if w not in known]
-        known.update(zip(whole, self._encode(whole)))
-        for word, letters in cut.items():
-            if word not in known:
-                known[word] = known[letters] + known[word[len(letters) :]]
+            if len(ends) == len(new):
+                known.update(zip(new, [joined[a:b] for a, b in zip([0, *ends], ends)]))
+            else:
+                whole.update(new)
+        rest = list(whole.difference(known))
+        known.update(zip(rest, self._encode(rest)))
+        for word, letters, marks in marked:
+            known[word] = known[letters] + known[marks]
+
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, in lower case where the tokenizer lowers them in the same way."""
+        if self._lowers and "|>" not in text:  # the end of a control token, whose case matters
+            try:
+                text.encode("latin-1")
+                text = text.lower()
+            except UnicodeEncodeError:
+                pass
+        return text.split()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         # Python also splits at these characters, the tokenizer does not.
         if not self._by_word or any(c in t for t in texts for c in "\x1c\x1d\x1e\x1f"):
             return [np.frombuffer(ids, np.uint32) for ids in self._encode(texts)]
-        split = [t.split() for t in texts]
-        self._learn({w for words in split for w in words})
+        split = [self._words(t) for t in texts]
+        self._learn(set().union(*split))
         known = self._known.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), np.uint32) for words in split]
 
@@ -118,10 +146,11 @@ def write_tokens(
 
         size = 0
         for rows in frames:
-            for start in range(0, len(rows), 256):
-                part = rows.iloc[start : start + 256]
+            # About as much text at a time, however long the texts are.
+            piece = rows["_text"].str.len().fillna(0).cumsum() // TEXT_AT_ONCE
+            for _, part in rows.groupby(piece):
                 for k, tokens in zip(part["_key"], tokenizer.encode([t or "" for t in part["_text"]])):
-                    keys.append(None if pd.isna(k) else int(k))
+                    keys.append(None if k is None else int(k))
                     ids.append(np.append(tokens, np.uint32(end_id)))
                     size += len(tokens) + 1
                     if size >= SEGMENT_TOKENS:
@@ -130,12 +159,11 @@ def write_tokens(
         if ids:
             yield closed()
 
-    ordered = (
-        docs.select(F.col(key).cast("long").alias("_key"), F.col(text).cast("string").alias("_text"))
-        .repartitionByRange(target_partitions(docs.sparkSession), "_key")
-        .sortWithinPartitions("_key", "_text")
-    )
-    ordered.mapInPandas(segments, _SEGMENTS).write.option("compression", "zstd").parquet(path)
+    source = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).cast("string").alias("_text"))
+    # Rows without a key, or with the same one, are spread by their texts.
+    order = ["_key", F.xxhash64("_text"), "_text"]
+    ordered = source.repartitionByRange(target_partitions(docs.sparkSession), *order[:2]).sortWithinPartitions(*order)
+    ordered.withColumn("_key", exact_id(F.col("_key"))).mapInPandas(segments, _SEGMENTS).write.option("compression", "zstd").parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
@@ -152,18 +180,56 @@ def read_tokens(spark: SparkSession, path: str, key: str = "doc_id") -> DataFram
                 ends = np.cumsum(row.doc_tokens)
                 starts = ends - row.doc_tokens
                 yield pd.DataFrame({
-                    key: pd.array([None if pd.isna(k) else int(k) for k in row.doc_ids], "Int64"),
+                    "_key": row.doc_ids,
                     "start": starts + row.start,
                     "n_tokens": row.doc_tokens,
                     "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)],
                 })
 
+    placed = _placed(spark, path).select("start", F.transform("doc_ids", exact_id).alias("doc_ids"), "doc_tokens", "matrix")
+    found = placed.mapInPandas(documents, "_key string, start long, n_tokens long, ids_crc32 long")
+    return found.select(F.col("_key").cast("long").alias(key), "start", "n_tokens", "ids_crc32")
+
+
+def _placed(spark: SparkSession, path: str) -> DataFrame:
+    """The stored segments, each with ``start``, the number of tokens in all segments before it."""
     stored = spark.read.parquet(path)
     # One row per shard.
     totals = stored.groupBy("shard").agg(F.sum("n_tokens").alias("n")).orderBy("shard").collect()
     offsets = np.cumsum([0, *[r["n"] for r in totals]]).tolist()
     table = spark.createDataFrame([(r["shard"], o) for r, o in zip(totals, offsets)], "_shard int, _offset long")
-    placed = stored.join(F.broadcast(table), F.col("shard") == F.col("_shard")).select(
-        (F.col("tokens_before") + F.col("_offset")).alias("start"), "doc_ids", "doc_tokens", "matrix"
+    return stored.join(F.broadcast(table), F.col("shard") == F.col("_shard")).withColumn(
+        "start", F.col("tokens_before") + F.col("_offset")
     )
-    return placed.mapInPandas(documents, f"{key} long, start long, n_tokens long, ids_crc32 long")
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """How often each token id occurs in the shard files: ``token`` and ``n``, counted without decoding them."""
+    wanted = sorted({int(t) for t in tokens})
+
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in frames:
+            for data in rows["matrix"]:
+                matrix = WaveletMatrix.from_bytes(data)
+                yield pd.DataFrame({"token": wanted, "n": [matrix.count(t) for t in wanted]})
+
+    found = spark.read.parquet(path).select("matrix").mapInPandas(counted, "token long, n long")
+    return found.groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def find_token(spark: SparkSession, path: str, token: int, key: str = "doc_id") -> DataFrame:
+    """Where a token id occurs: the key, and ``at``, its place among the document's ids from 0.
+
+    Only the blocks that lead to an occurrence are read from a segment's matrix.
+    """
+
+    def located(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in frames:
+            for row in rows.itertuples(index=False):
+                at = WaveletMatrix.from_bytes(row.matrix).find(token)
+                ends = np.cumsum(row.doc_tokens)
+                document = np.searchsorted(ends, at, side="right")
+                yield pd.DataFrame({"_key": row.doc_ids[document], "at": at - (ends - row.doc_tokens)[document]})
+
+    stored = spark.read.parquet(path).select(F.transform("doc_ids", exact_id).alias("doc_ids"), "doc_tokens", "matrix")
+    return stored.mapInPandas(located, "_key string, at long").select(F.col("_key").cast("long").alias(key), "at")

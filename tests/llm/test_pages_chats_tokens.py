@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -9,10 +10,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from helpers import ODD_ROWS, documents
+from helpers import ODD_ROWS, STORY, documents
 from strata.llm.chat_format import ChatTemplate, format_conversations, read_back
+from strata.llm.decontamination import find_benchmark_leaks
 from strata.llm.html_extraction import align, extract_main_text, page_blocks, page_expression
-from strata.llm.token_store import WordTokenizer, read_tokens, write_tokens
+from strata.llm.near_duplicates import group_near_duplicates
+from strata.llm.token_store import WordTokenizer, count_tokens, find_token, read_tokens, write_tokens
 from strata.llm.url_trust import UrlRule, judge_urls
 from strata.llm.wavelet import WaveletMatrix
 
@@ -129,7 +132,8 @@ def test_wavelet_matrix_answers_like_the_list(numbers):
     assert matrix.decode().tolist() == numbers == [matrix.access(i) for i in range(len(numbers))]
     for number in {*numbers, 63}:
         places = [i for i, x in enumerate(numbers) if x == number]
-        assert matrix.count(number) == len(places) and [matrix.find(number, n) for n in range(len(places))] == places
+        assert matrix.count(number) == len(places) and matrix.find(number).tolist() == places
+        assert matrix.find(number, 1, 3).tolist() == places[1:3]
         assert matrix.count(number, len(numbers) // 2) == sum(p < len(numbers) // 2 for p in places)
 
 
@@ -147,5 +151,53 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir):
         ids = np.array([*direct.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert tuple(row) == (key, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+    path, token = f"{scratch_dir}/tokens", direct.encode("word", add_special_tokens=False).ids[0]
+    places = {k: [i for i, t in enumerate(direct.encode(text or "", add_special_tokens=False).ids) if t == token] for k, text, *_ in rows}
+    assert sorted(map(tuple, find_token(spark, path, token).collect())) == [(k, i) for k in sorted(places) for i in places[k]]
+    counts = {r.token: r.n for r in count_tokens(spark, path, [token, 2, 40_001]).collect()}
+    ends = sum(direct.encode(text or "", add_special_tokens=False).ids.count(2) + 1 for _, text, *_ in rows)
+    assert counts[2] == ends and counts[40_001] == 0 and counts[token] == sum(map(len, places.values())) > 0
     write_tokens(documents(spark, []), f"{scratch_dir}/none", file)
     assert read_tokens(spark, f"{scratch_dir}/none").count() == 0
+
+
+# Ids that only whole numbers hold exactly, one of them missing.
+LARGE = [2**60 + 1, None, 2**60 + 3]
+
+
+def test_large_ids_stay_exact_beside_missing_ones(spark, scratch_dir):
+    docs = documents(spark, [(i, f"{STORY} {n}") for n, i in enumerate(LARGE)])
+    assert {r.doc_id for r in group_near_duplicates(docs).collect()} == set(LARGE)
+    items = spark.createDataFrame([(i, STORY) for i in LARGE], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_leaks(docs, items).collect()} == {(a, b) for a in LARGE for b in LARGE}
+    write_tokens(docs, f"{scratch_dir}/large", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert {r.doc_id for r in read_tokens(spark, f"{scratch_dir}/large").collect()} == set(LARGE)
+    turns = spark.createDataFrame([(i, 0, "user", "hi") for i in LARGE], "conv_id long, turn int, role string, text string")
+    assert {(r.conv_id, r.n_turns) for r in read_back(format_conversations(turns)).collect()} == {(i, 1) for i in LARGE}
+    page = spark.createDataFrame([(i, "http://a.de/", "<p>x</p>") for i in LARGE], "page_id long, url string, html string")
+    assert {(r.page_id, r.text) for r in extract_main_text(page).collect()} == {(i, "x") for i in LARGE}
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<div>", "<!", '<p a="', "<p>x", "</b", "<p a= ", "<script>"])
+def test_broken_markup_takes_no_longer_than_good(broken):
+    start = time.process_time()
+    page_blocks(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - start < 20
+
+
+def test_stray_quotes_lose_no_text():
+    stray = "<article><p title=don't>One text</p><p>it's two</p></article>"
+    assert [text for _, text in page_blocks(stray)] == ["One text", "it's two"]
+    assert [text for _, text in page_blocks("""<p class="a"">one</p><p x='a>b' y = "c>d">two</p>a < b""")] == ["one", "two", "a < b"]
+
+
+def test_sequences_fold_into_repeated_groups():
+    items = [("a/h2", "x"), ("a/p", "y")] * 2_000
+    wrapper = page_expression([("a/h1", "t"), *items, ("b", "end")])
+    assert [(place, repeated) for place, _, repeated, *_ in wrapper] == [("a/h1", False), ("a/h2", True), ("a/p", True), ("b", False)]
+    other = page_expression([("a/h1", "u"), ("a/img", "z"), *items[:2], ("b", "end")])
+    aligned = align(wrapper, other)
+    assert [(place, optional, repeated, text is None) for place, optional, repeated, text, *_ in aligned] == [
+        ("a/h1", False, False, True), ("a/img", True, False, False), ("a/h2", False, True, True), ("a/p", False, True, True),
+        ("b", False, False, False),
+    ]
