@@ -32,7 +32,7 @@ _SEGMENTS = (
     "shard int, segment int, tokens_before long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, matrix binary"
 )
 _MARKS = ".,;:!?#$%&*|()[]{}<>/+=~^\"-"
-_WORDS_KNOWN = 600_000
+_WORDS_KNOWN = 1_000_000
 
 
 class WordTokenizer:
@@ -138,10 +138,12 @@ def write_tokens(
         shard, number, before = TaskContext.get().partitionId(), 0, 0
         keys: list[int | None] = []
         ids: list[np.ndarray] = []
+        lengths: list[int] = []
+        end = np.array([end_id], np.uint32)
 
         def closed() -> pd.DataFrame:
             tokens = np.concatenate(ids)
-            row = (shard, number, before, len(tokens), keys, [len(i) for i in ids], WaveletMatrix.build(tokens, bits).to_bytes())
+            row = (shard, number, before, len(tokens), keys, lengths, WaveletMatrix.build(tokens, bits).to_bytes())
             return pd.DataFrame([row], columns=[c.split()[0] for c in _SEGMENTS.split(", ")])
 
         size = 0
@@ -151,11 +153,12 @@ def write_tokens(
             for _, part in rows.groupby(piece):
                 for k, tokens in zip(part["_key"], tokenizer.encode([t or "" for t in part["_text"]])):
                     keys.append(None if k is None else int(k))
-                    ids.append(np.append(tokens, np.uint32(end_id)))
+                    ids += (tokens, end)
+                    lengths.append(len(tokens) + 1)
                     size += len(tokens) + 1
                     if size >= SEGMENT_TOKENS:
                         yield closed()
-                        number, before, size, keys, ids = number + 1, before + size, 0, [], []
+                        number, before, size, keys, ids, lengths = number + 1, before + size, 0, [], [], []
         if ids:
             yield closed()
 

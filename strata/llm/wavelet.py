@@ -33,7 +33,7 @@ class WaveletMatrix:
             planes.append(plane)
             counts = np.bitwise_count(plane).reshape(-1, _BLOCK).sum(axis=1, dtype=np.uint32)
             ranks.append(np.concatenate([[0], np.cumsum(counts, dtype=np.uint32)]).astype(np.uint32))
-            now = np.concatenate([now[~ones], now[ones]])
+            now = np.concatenate([now.compress(~ones), now.compress(ones)])
         return cls(len(numbers), planes, ranks)
 
     def to_bytes(self) -> bytes:
@@ -52,11 +52,13 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All numbers in order."""
-        now = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        now = np.zeros(self.length, kind)
         for bit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.length).view(bool)
-            zeros, out = self.length - int(np.count_nonzero(ones)), np.empty(self.length, np.uint32)
-            out[~ones], out[ones] = now[:zeros], now[zeros:] | np.uint32(1 << bit)
+            zeros, out = self.length - int(np.count_nonzero(ones)), np.empty(self.length, kind)
+            out[np.flatnonzero(~ones)] = now[:zeros]
+            out[np.flatnonzero(ones)] = now[zeros:] | kind(1 << bit)
             now = out
         return now
 
