@@ -59,6 +59,7 @@ from strata.sources.delivery import (
     typed_file,
 )
 from strata.sources.tables import BRONZE_LAYER, SILVER_LAYER, Warehouse, read_table
+from strata.streaming import event_stream as V
 from strata.streaming.sales_ingest import SalesIngest
 
 
@@ -759,6 +760,23 @@ def reconcile_sales_layers(spark: SparkSession, folder: str, as_of: AsOf = REPOR
     return B.sales_reconciliation(bronze(spark, folder, "crm_sales_details"), fact_sales(spark, folder, as_of))
 
 
+def customers_by_level(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF, output: str | None = None) -> DataFrame:
+    """Distinct customers per category, country and year and for all totals above.
+
+    The sketches of the finest level stay at ``output``, from which
+    ``sales_reports.customers_by_level`` gives further totals without reading sales again.
+    """
+    path = output or scratch_path(spark, "customer-sketches")
+    B.customer_sketches(*_star(spark, folder, as_of)).write.mode("overwrite").parquet(path)
+    return B.customers_by_level(spark.read.parquet(path))
+
+
+def order_values_by_country(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """Orders per customer country with their median, 90th and 99th percentile of value."""
+    s = _silver_set(spark, folder, as_of, ["crm_sales_details", "crm_cust_info", "erp_loc_a101"])
+    return B.order_values_by_country(s["crm_sales_details"], s["crm_cust_info"], s["erp_loc_a101"])
+
+
 # ---------------------------------------------------------------------------
 # user events
 
@@ -778,6 +796,26 @@ def signup_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return E.funnel_steps(events(spark, folder))
 
 
+def _event_stream(spark: SparkSession, folder: str, name: str, summarize, merge, output: str | None) -> DataFrame:
+    out = output or scratch_path(spark, f"strata-{name}")
+    # A pattern finds a single file and a folder of part files.
+    stream = V.EventSummary(spark, f"{folder}/events.parque[t]", f"{out}/data", f"{out}/checkpoint", summarize, merge)
+    stream.run()
+    return stream.result()
+
+
+def hourly_event_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Stream the events into counts per type and hour; events without a time go to ``untimed``."""
+    out = output or scratch_path(spark, "strata-hourly-events")
+    _event_stream(spark, folder, "untimed-events", V.without_time, lambda rows: rows, f"{out}/untimed")
+    return _event_stream(spark, folder, "hourly-events", V.count_by_hour, V.add_hours, f"{out}/hours")
+
+
+def user_sessions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Stream the events into sessions per user, which end after 30 minutes without an event."""
+    return _event_stream(spark, folder, "user-sessions", V.sessions, V.join_sessions, output)
+
+
 # ---------------------------------------------------------------------------
 # delivery files
 

@@ -7,6 +7,9 @@ use running totals per value range, so no task ever sorts everything.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -190,3 +193,53 @@ def sales_reconciliation(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
     return lines.unionByName(facts, allowMissingColumns=True).groupBy("order_year").agg(
         *[F.sum(c).alias(c) for c in lines.columns[1:]]
     )
+
+
+#: What customers are counted by.
+LEVELS = ("category", "country", "order_year")
+
+
+def customer_sketches(fact: DataFrame, products: DataFrame, customers: DataFrame, log2_size: int = 14) -> DataFrame:
+    """A sketch of the distinct customers per category, country and order year of the star.
+
+    Distinct counts can't be added up, but these sketches can be merged for any total, within
+    about 1 % of the true number; a sketch takes at most ``2**log2_size`` bytes.  Repeated sales are
+    dropped before the joins.  Sales without a customer are left out.
+    """
+    sold = fact.where("customer_key is not null").select("product_key", "customer_key", F.year("order_date").alias("order_year")).distinct()
+    lookups = [
+        (products.select(F.col("product_key").alias("_product"), "category"), F.col("product_key"), F.col("_product")),
+        (customers.select(F.col("customer_key").alias("_customer"), "country", "customer_id"), F.col("customer_key"), F.col("_customer")),
+    ]
+    return lookup_chain(sold, lookups).groupBy(*LEVELS).agg(F.hll_sketch_agg("customer_id", log2_size).alias("sketch"))
+
+
+def customers_by_level(sketches: DataFrame) -> DataFrame:
+    """Distinct customers for every subset of ``LEVELS``, from the sketches of the finest level alone."""
+    def counted(names: tuple[str, ...]) -> DataFrame:
+        number = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")
+        values = [F.col(c) if c in names else F.lit(None).cast(sketches.schema[c].dataType).alias(c) for c in LEVELS]
+        return sketches.groupBy(*names).agg(number).select(F.lit("+".join(names) or "all").alias("level"), *values, "customers")
+
+    subsets = [names for size in range(len(LEVELS) + 1) for names in combinations(LEVELS, size)]
+    every = reduce(DataFrame.unionByName, [counted(names) for names in subsets])
+    # Without any sale there is no total either.
+    return every.where("customers is not null")
+
+
+def order_values_by_country(sales: DataFrame, customers: DataFrame, locations: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Orders per customer country, and the values below which 50, 90 and 99 % of them lie.
+
+    An order counts once in each country of its customer.  The quantiles come from mergeable
+    summaries, so no task sorts a country; their rank is off by at most ``1 / accuracy`` of the orders.
+    """
+    orders = sales.where("sls_cust_id is not null").groupBy("sls_cust_id", fold_key("sls_ord_num").alias("_order")).agg(
+        F.sum("sls_sales").alias("_value")
+    ).where("_value is not null")
+    places = locations.select(fold_key("cid").alias("_cid"), F.col("cntry").alias("country")).distinct()
+    living = lookup_join(customers.select(F.col("cst_id").alias("_id"), fold_key("cst_key").alias("_number")), places, [F.col("_number")], [F.col("_cid")])
+    homes = living.select("_id", "country").distinct()
+    placed = lookup_join(orders, homes, [F.col("sls_cust_id")], [F.col("_id")])
+    marks = F.percentile_approx(F.col("_value").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    found = placed.groupBy("country").agg(F.count(F.lit(1)).alias("orders"), marks.alias("_marks"))
+    return found.select("country", "orders", *[F.col("_marks")[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
