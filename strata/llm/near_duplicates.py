@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.config import target_partitions
 from strata.llm.components import connected_components
-from strata.llm.text import map_keyed, saved
+from strata.llm.text import map_keyed, saved, thrifty
 from strata.operators.joins import lookup_join
 
 # Orders, and the positions that a region shares: two sets with a similarity of 0.8
@@ -159,7 +159,7 @@ def propose_links(classes: DataFrame) -> DataFrame:
     ]
     forest = classes.select("_id", F.inline(F.array(*turned)))
     ranged = forest.repartitionByRange(target_partitions(classes.sparkSession), "_order", "_row", "_id")
-    proposed = ranged.sortWithinPartitions("_order", "_row", "_id").mapInPandas(_propose, "a long, b long, crowded boolean")
+    proposed = ranged.sortWithinPartitions("_order", "_row", "_id").mapInPandas(thrifty(_propose), "a long, b long, crowded boolean")
     return proposed.groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
 
 
@@ -175,7 +175,7 @@ def paired_sets(pairs: DataFrame, texts: DataFrame, length: int = 5) -> DataFram
 
     involved = saved(pairs.select(F.explode(F.array("a", "b")).alias("_of")).distinct())
     return saved(
-        lookup_join(texts, involved, [F.col("_id")], [F.col("_of")], "left_semi").mapInPandas(sets_of, "_id long, _set binary")
+        lookup_join(texts, involved, [F.col("_id")], [F.col("_of")], "left_semi").mapInPandas(thrifty(sets_of), "_id long, _set binary")
     )
 
 
@@ -198,7 +198,7 @@ def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int = 80) -> DataF
     first = sets.select(F.col("_id").alias("_a"), F.col("_set").alias("_x"))
     second = sets.select(F.col("_id").alias("_b"), F.col("_set").alias("_y"))
     joined = pairs.join(first, F.col("a") == F.col("_a")).join(second, F.col("b") == F.col("_b"))
-    return joined.select("a", "b", "_x", "_y").mapInPandas(confirmed, "a long, b long")
+    return joined.select("a", "b", "_x", "_y").mapInPandas(thrifty(confirmed), "a long, b long")
 
 
 def _compare_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:

@@ -7,6 +7,7 @@ exactly these characters, so Python tasks and SQL expressions agree on words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -36,23 +37,33 @@ def exact_id(key: Column) -> Column:
     return key.cast("string")
 
 
-def map_keyed(df: DataFrame, key: str, function: Callable[[Iterator], Iterator], columns: str) -> DataFrame:
-    """``mapInPandas`` whose first result column is the rows' ``key``, unchanged, beside ``columns``.
+def thrifty(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``function`` for ``mapInPandas``, after which free memory goes back to the system.
 
-    Whole numbers reach ``function`` as text, and turn back afterwards.  Memory that a task
-    no longer needs goes back to the system, since Python workers live on.
+    Python workers live on from task to task, and otherwise keep what their largest task took.
     """
-    kind = df.schema[key].dataType
-    number = isinstance(kind, T.IntegralType)
 
     def run(frames: Iterator) -> Iterator:
         try:
             yield from function(frames)
         finally:
             pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+
+    return run
+
 
+def map_keyed(df: DataFrame, key: str, function: Callable[[Iterator], Iterator], columns: str) -> DataFrame:
+    """``mapInPandas`` whose first result column is the rows' ``key``, unchanged, beside ``columns``.
+
+    Whole numbers reach ``function`` as text, and turn back afterwards.
+    """
+    kind = df.schema[key].dataType
+    number = isinstance(kind, T.IntegralType)
     sent = df.withColumn(key, exact_id(F.col(key))) if number else df
-    mapped = sent.mapInPandas(run, f"{key} {'string' if number else kind.simpleString()}, {columns}")
+    mapped = sent.mapInPandas(thrifty(function), f"{key} {'string' if number else kind.simpleString()}, {columns}")
     return mapped.withColumn(key, F.col(key).cast(kind)) if number else mapped
 
 
