@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,19 +19,22 @@ from strata.sources.tables import SILVER_LAYER, Warehouse
 
 SALES = "crm_sales_details"
 CUSTOMERS = "customers"
+APPENDED = "appended_sales"
 
 
 def append_sales(lines: DataFrame, warehouse: Warehouse, as_of: AsOf = None) -> None:
     """Clean a delivery's sales lines and add them to the stored silver sales.
 
     Earlier rows stay as they are, and nothing is merged: a delivery appended
-    twice is stored twice.  Rejected lines replace those of the delivery before
-    in the rejects layer.  A failure leaves the sales table unchanged.
+    twice is stored twice.  Its rejected lines are added to ``appended_sales`` in the
+    rejects layer, with a ``delivery_id``, once the good ones are stored.  A failure leaves the
+    sales table unchanged.
     """
     typed = typed_file(lines, "sales_details.csv")
-    warehouse.replace(REJECTS_LAYER, SALES, rejected_lines(typed))
     cleaned = silver_sales(accepted_rows(typed, BRONZE[SALES]), as_of or now_as_of())
     warehouse.append(SILVER_LAYER, SALES, cleaned)
+    rejected = rejected_lines(typed).withColumn("delivery_id", F.lit(uuid.uuid4().hex))
+    warehouse.append(REJECTS_LAYER, APPENDED, rejected)
 
 
 def _newest(customers: DataFrame) -> DataFrame:

@@ -58,6 +58,10 @@ ERROR_SCHEMA = (
 )
 FILE_MISSING, TOO_MANY_REJECTS, STEP_RAISED = 1, 2, 3
 
+# How each table of a silver load ended.  ``error_state`` is 1 while the step is planned, 2 while it runs.
+STEP_TABLE = "silver_load_errors"
+STEP_SCHEMA = "run_id string, table_name string, status string, error_message string, error_number int, error_state int"
+
 GOLD_OBJECTS = ["dim_customers", "dim_products", "fact_sales"]
 
 
@@ -73,6 +77,7 @@ class RunLog:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     rows: list[tuple] = field(default_factory=list)
     errors: list[tuple] = field(default_factory=list)
+    silver_steps: list[tuple] = field(default_factory=list)
 
     def record(self, layer: str, table: str | None, rows: int | None, start: float,
                status: str = "ok", error: str | None = None) -> None:
@@ -104,6 +109,11 @@ class RunLog:
                 LOG_LAYER, ERROR_TABLE, self.warehouse.spark.createDataFrame(self.errors, ERROR_SCHEMA)
             )
             self.errors = []
+        if self.silver_steps:
+            self.warehouse.append(
+                LOG_LAYER, STEP_TABLE, self.warehouse.spark.createDataFrame(self.silver_steps, STEP_SCHEMA)
+            )
+            self.silver_steps = []
 
 
 def read_run_log(warehouse: Warehouse) -> DataFrame:
@@ -118,6 +128,11 @@ def read_error_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LOG_LAYER, ERROR_TABLE)
 
 
+def read_silver_steps(warehouse: Warehouse) -> DataFrame:
+    """How the tables of all silver loads ended."""
+    return warehouse.read(LOG_LAYER, STEP_TABLE)
+
+
 @dataclass
 class FileLoad:
     file_name: str
@@ -223,21 +238,22 @@ def load_silver(
     results = []
     layer_start = time.time()
     try:
-        for table in TABLE_ORDER:
-            start = time.time()
-            obs = Observation(f"silver_in_{table}_{uuid.uuid4().hex}")
-            source = bronze[table].observe(obs, F.count(F.lit(1)).alias("rows"))
-            model = SILVER_MODELS[table]
-            if table == "crm_sales_details":
-                cleaned = model(source, as_of, strict_dates=strict_dates)
-            else:
-                cleaned = model(source, as_of)
+        for number, table in enumerate(TABLE_ORDER):
+            start, state = time.time(), 1
             try:
-                written = warehouse.replace(SILVER_LAYER, table, cleaned.select(*SILVER[table].names))
+                obs = Observation(f"silver_in_{table}_{uuid.uuid4().hex}")
+                source = bronze[table].observe(obs, F.count(F.lit(1)).alias("rows"))
+                options = {"strict_dates": strict_dates} if table == "crm_sales_details" else {}
+                cleaned = SILVER_MODELS[table](source, as_of, **options).select(*SILVER[table].names)
+                state = 2
+                written = warehouse.replace(SILVER_LAYER, table, cleaned)
             except Exception as exc:
                 log.record(SILVER_LAYER, table, None, start, "failed", _message(exc))
+                log.silver_steps.append((log.run_id, table, "failed", _message(exc), STEP_RAISED, state))
+                log.silver_steps += [(log.run_id, t, "not_run", None, None, None) for t in TABLE_ORDER[number + 1 :]]
                 raise LoadError(f"silver.{table}: {_message(exc)}") from exc
             log.record(SILVER_LAYER, table, written, start)
+            log.silver_steps.append((log.run_id, table, "loaded", None, None, None))
             results.append(TableLoad(table, int(obs.get["rows"]), written))
     except LoadError as exc:
         log.record(SILVER_LAYER, None, None, layer_start, "failed", str(exc))

@@ -873,7 +873,7 @@ def load_run_log(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
                  warehouse: str | None = None, max_errors: int = 10) -> DataFrame:
     """Load the delivery through bronze and silver once and return the run log rows.
 
-    Silver is left out when a bronze file fails; the log then holds the failure.
+    Silver is left out when a bronze file fails.  The log holds every failure, also of a silver step.
     """
     wh = _new_warehouse(spark, warehouse)
     log = P.RunLog(wh)
@@ -882,6 +882,8 @@ def load_run_log(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
         if all(f.status == "loaded" for f in files):
             raw = {t: wh.read(BRONZE_LAYER, t, BRONZE[t]) for t in TABLE_ORDER}
             P.load_silver(raw, wh, as_of, log=log)
+    except P.LoadError:
+        pass  # logged, which is what this job reports
     finally:
         log.flush()
     return P.read_run_log(wh).select(
@@ -889,6 +891,22 @@ def load_run_log(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF,
     )
 
 
+def silver_load_errors(spark: SparkSession, folder: str, as_of: AsOf = REPORT_AS_OF, warehouse: str | None = None) -> DataFrame:
+    """Load silver with strict order dates and return how each table's step ended.
+
+    The load stops at the first failure; the tables after it are ``not_run`` and keep their contents.
+    """
+    wh = _new_warehouse(spark, warehouse)
+    log = P.RunLog(wh)
+    try:
+        P.load_silver({t: bronze(spark, folder, t) for t in TABLE_ORDER}, wh, as_of, log=log, strict_dates=True)
+    except P.LoadError:
+        pass  # logged, which is what this job reports
+    finally:
+        log.flush()
+    return P.read_silver_steps(wh).where(F.col("run_id") == log.run_id)
+
+
 def load_error_log(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Load the delivery without tolerating rejected lines; the files that fail, with their errors."""
     wh = _new_warehouse(spark, warehouse)

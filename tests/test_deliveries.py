@@ -55,7 +55,12 @@ def test_sales_are_appended_by_name(spark, scratch_dir):
     assert sum(added.values()) == R.typed_sales_from_file(spark, folder).count()
     assert {row[-1].year for row in added} == {2026}
     rejects = R.ingest_rejects(spark, folder).where("file_name = 'sales_details.csv'")
-    assert _rows(wh.read("rejects", "crm_sales_details")) == _rows(rejects)
+    kept = wh.read("rejects", "appended_sales")
+    assert _rows(kept.drop("delivery_id")) == _rows(rejects)
+    once = kept.count()
+    R.append_sales_delivery(spark, folder, warehouse=scratch_dir)
+    again = wh.read("rejects", "appended_sales")
+    assert again.count() == 2 * once and again.select("delivery_id").distinct().count() == 2
 
 
 def test_customers_keep_their_keys(spark, scratch_dir):

@@ -200,3 +200,25 @@ def test_failed_bronze_steps_are_logged(spark, scratch_dir, monkeypatch):
     log = {r["table_name"]: r for r in R.load_run_log(spark, folder, warehouse=f"{scratch_dir}/raising").collect()}
     assert log["crm_prd_info"]["status"] == "failed" and "disk is full" in log["crm_prd_info"]["error_message"]
     assert log["crm_cust_info"]["status"] == "ok" and log[None]["status"] == "failed"
+
+
+def _broken(*args, **kwargs):
+    raise ValueError("made-up failure")
+
+
+def test_failed_silver_steps_are_reported(spark, scratch_dir, monkeypatch):
+    folder = data_dir("sf0.001")
+    monkeypatch.setitem(P.SILVER_MODELS, "erp_cust_az12", _broken)
+    steps = R.load_run_log(spark, folder, warehouse=scratch_dir).where("layer = 'silver'").collect()
+    assert {(r.table_name, r.status) for r in steps} == {
+        ("crm_cust_info", "ok"), ("crm_prd_info", "ok"), ("crm_sales_details", "ok"), ("erp_cust_az12", "failed"), (None, "failed"),
+    }
+    assert all("made-up failure" in r.error_message for r in steps if r.status == "failed")
+    monkeypatch.setitem(P.SILVER_MODELS, "crm_sales_details", _broken)
+    for _ in range(2):
+        rows = {r.table_name: r for r in R.silver_load_errors(spark, folder, warehouse=scratch_dir).collect()}
+        assert [rows[t].status for t in P.TABLE_ORDER] == ["loaded", "loaded", "failed", "not_run", "not_run", "not_run"]
+        failed = rows["crm_sales_details"]
+        assert (failed.error_message, failed.error_number, failed.error_state) == ("made-up failure", P.STEP_RAISED, 1)
+        assert all(r.error_message is r.error_number is r.error_state is None for t, r in rows.items() if r is not failed)
+    assert P.read_silver_steps(Warehouse(spark, scratch_dir)).count() == 18
