@@ -1,5 +1,5 @@
 """DataFrame operators of the warehouse: deduplication, version history, surrogate
-keys, size-checked joins, as-of and overlap joins, data-quality checks and profiles."""
+keys, size-checked joins, as-of and overlap joins, nearest vectors, data-quality checks and profiles."""
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.history import (
@@ -20,6 +20,7 @@ from strata.operators.joins import (
     unmatched_rows,
 )
 from strata.operators.keys import with_surrogate_key
+from strata.operators.nearest import nearest_vectors
 from strata.operators.profile import approx_key_cardinality
 from strata.operators.quality import RowCheck, ValueCheck, check_summary
 
@@ -39,6 +40,7 @@ __all__ = [
     "left_lookup",
     "lookup_join",
     "max_before",
+    "nearest_vectors",
     "next_start_end_date",
     "not_in",
     "overlapping_pairs",

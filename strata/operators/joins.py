@@ -7,7 +7,8 @@ keys holding more than ``hot_key_rows`` rows.  Each of them is spread over as ma
 salts as its own rows need, and its lookup rows are repeated once per salt; every
 other key keeps salt 0.  NULL keys, which can never match, are spread freely.
 A chain of lookups counts the keys of all its joins in one pass over the base
-table, so that no join repeats the ones before it.  Results equal a plain join's
+table, so that no join repeats the ones before it.  Measuring a lookup reads it once
+more, so one that is itself a join or an aggregate is best checkpointed first.  Results equal a plain join's
 on every path.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, checkpoint_dir
+from strata.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, checkpoint_dir, checkpointed
 
 # A key holding more rows than this on the large side is spread over salts.
 HOT_KEY_ROWS = 1_000_000
@@ -252,7 +253,7 @@ def not_in(
         return child
     if facts["nulls"] > 0:
         return child.limit(0)
-    keys = parent.select(parent_key.alias("_parent_key")).distinct()
+    keys = checkpointed(parent.select(parent_key.alias("_parent_key")).distinct())
     present = child.where(child_key.isNotNull())
     return lookup_join(
         present, keys, [child_key], [F.col("_parent_key")], "left_anti", max_broadcast_rows
@@ -269,7 +270,7 @@ def unmatched_rows(
     Each lookup is ``(lookup, df_key, lookup_key_column)``.
     """
     keys = [
-        (lookup.select(F.col(name).alias(f"_key{i}")).where(F.col(f"_key{i}").isNotNull()).distinct(), df_key, F.col(f"_key{i}"))
+        (checkpointed(lookup.select(F.col(name).alias(f"_key{i}")).where(F.col(f"_key{i}").isNotNull()).distinct()), df_key, F.col(f"_key{i}"))
         for i, (lookup, df_key, name) in enumerate(lookups)
     ]
     missing = reduce(lambda x, y: x | y, [F.col(f"_key{i}").isNull() for i in range(len(keys))])

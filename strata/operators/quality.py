@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.config import checkpointed
 from strata.functions.cleanse import (
     differs_from_trimmed,
     expected_amount,
@@ -115,7 +116,7 @@ def check_references(
     keys = parent.select(F.col(parent_key).alias("_parent")).where(F.col("_parent").isNotNull())
     ref_match = key_text("_ref", fold) if fold else F.col("_ref").cast(dict(parent.dtypes)[parent_key])
     parent_match = key_text("_parent", fold) if fold else F.col("_parent")
-    keys = keys.select(parent_match.alias("_parent")).distinct()
+    keys = checkpointed(keys.select(parent_match.alias("_parent")).distinct())
     missing = lookup_join(refs, keys, [ref_match], [F.col("_parent")], "left_anti")
     return missing.select(F.col("_ref").cast("string").alias("ref_value"), "row_count")
 

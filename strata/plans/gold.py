@@ -148,27 +148,34 @@ def _times() -> Column:
     return F.coalesce(F.col("_times"), F.lit(1))
 
 
-def sales_by_category_year(sales: DataFrame, products: DataFrame, categories: DataFrame,
-                           customers_joined: DataFrame) -> DataFrame:
-    """Lines, quantity and amount per product category and order year over the star.
+def sales_by_category(sales: DataFrame, products: DataFrame, categories: DataFrame,
+                      customers_joined: DataFrame, period: Column, name: str) -> DataFrame:
+    """Lines, quantity and amount per product category and period of the order over the star.
 
-    Equal to grouping ``fact_sales`` joined to ``dim_products``.  A line counts as
+    Equal to grouping ``fact_sales`` joined to ``dim_products``.  ``period`` is an expression
+    over cleaned sales.  A line counts as
     often as its customer id has dimension rows; only ids with several need a
-    join for that, a short list.  The lines are then summed per product and year
+    join for that, a short list.  The lines are then summed per product and period
     within each task, so only those sums are shuffled and joined to the products.
     """
     repeated = _repeated(customers_joined.select("cst_id"), "_c_id")
-    counted = lookup_join(sales, repeated, [F.col("sls_cust_id")], [F.col("_c_id")])
-    groups = checkpointed(counted.groupBy(fold_key("sls_prd_key").alias("_pk"), F.year("sls_order_date").alias("order_year")).agg(
+    counted = lookup_join(sales, checkpointed(repeated), [F.col("sls_cust_id")], [F.col("_c_id")])
+    groups = checkpointed(counted.groupBy(fold_key("sls_prd_key").alias("_pk"), period.alias(name)).agg(
         *_sums(F.lit(1), F.col("sls_quantity"), F.col("sls_sales"), _times())
     ))
     prod = current_products(products, categories).select(fold_key("product_number").alias("_p_number"), "category")
-    joined = lookup_join(groups, prod, [F.col("_pk")], [F.col("_p_number")])
-    return joined.groupBy("category", "order_year").agg(
+    joined = lookup_join(groups, checkpointed(prod), [F.col("_pk")], [F.col("_p_number")])
+    return joined.groupBy("category", name).agg(
         *_sums(F.col("lines"), F.col("quantity"), F.col("sales_amount"), F.lit(1))
     )
 
 
+def sales_by_category_year(sales: DataFrame, products: DataFrame, categories: DataFrame,
+                           customers_joined: DataFrame) -> DataFrame:
+    """Lines, quantity and amount per product category and order year over the star."""
+    return sales_by_category(sales, products, categories, customers_joined, F.year("sls_order_date"), "order_year")
+
+
 def sales_by_country_year(sales: DataFrame, products: DataFrame, categories: DataFrame,
                           customers_joined: DataFrame) -> DataFrame:
     """Lines, quantity and amount per customer country and order year over the star.
@@ -178,11 +185,11 @@ def sales_by_country_year(sales: DataFrame, products: DataFrame, categories: Dat
     dimension rows; lines are then summed per customer and year.
     """
     numbers = current_products(products, categories).select(fold_key("product_number"))
-    counted = lookup_join(sales, _repeated(numbers, "_p_number"), [fold_key("sls_prd_key")], [F.col("_p_number")])
+    counted = lookup_join(sales, checkpointed(_repeated(numbers, "_p_number")), [fold_key("sls_prd_key")], [F.col("_p_number")])
     groups = checkpointed(counted.groupBy("sls_cust_id", F.year("sls_order_date").alias("order_year")).agg(
         *_sums(F.lit(1), F.col("sls_quantity"), F.col("sls_sales"), _times())
     ))
-    countries = customers_joined.select(F.col("cst_id").alias("_c_id"), F.col("erp_country").alias("country"))
+    countries = checkpointed(customers_joined.select(F.col("cst_id").alias("_c_id"), F.col("erp_country").alias("country")))
     joined = lookup_join(groups, countries, [F.col("sls_cust_id")], [F.col("_c_id")])
     return joined.groupBy("country", "order_year").agg(
         *_sums(F.col("lines"), F.col("quantity"), F.col("sales_amount"), F.lit(1))

@@ -44,9 +44,12 @@ from strata.operators.history import previous_version_values, version_end_dates
 from strata.operators.intervals import overlapping_pairs
 from strata.operators.joins import lookup_join, not_in, unmatched_rows
 from strata.operators.keys import with_surrogate_key
+from strata.operators.nearest import nearest_vectors as most_similar
 from strata.operators.profile import approx_key_cardinality as approx_cardinality
 from strata.plans import deliveries as D
+from strata.plans import erasure
 from strata.plans import event_reports as E
+from strata.plans import forecast
 from strata.plans import gold as G
 from strata.plans import pipeline as P
 from strata.plans import sales_reports as B
@@ -671,7 +674,8 @@ def silver_quality_checks(spark: SparkSession, folder: str, as_of: AsOf = REPORT
         "bronze": {t: bronze(spark, folder, t) for t in TABLE_ORDER},
         "silver": _silver_set(spark, folder, as_of),
     }
-    customers = layers["silver"]["crm_cust_info"]
+    # Four checks look customers up, so they are cleaned once.
+    customers = layers["silver"]["crm_cust_info"] = checkpointed(layers["silver"]["crm_cust_info"])
     rows = []
     for stage in ("bronze", "silver"):
         for table in TABLE_ORDER:
@@ -777,6 +781,16 @@ def order_values_by_country(spark: SparkSession, folder: str, as_of: AsOf = REPO
     return B.order_values_by_country(s["crm_sales_details"], s["crm_cust_info"], s["erp_loc_a101"])
 
 
+def forecast_category_sales(spark: SparkSession, folder: str, year: int = 2025, as_of: AsOf = REPORT_AS_OF) -> DataFrame:
+    """A year's monthly sales per product category, forecast from the six years before it, beside the true ones."""
+    s = _silver_set(spark, folder, as_of)
+    joined = G.customers_with_erp(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    monthly = G.sales_by_category(
+        s["crm_sales_details"], s["crm_prd_info"], s["erp_px_cat_g1v2"], joined, F.trunc("sls_order_date", "month"), "month"
+    )
+    return forecast.forecast_sales(checkpointed(monthly), year)
+
+
 # ---------------------------------------------------------------------------
 # user events
 
@@ -816,6 +830,11 @@ def user_sessions(spark: SparkSession, folder: str, output: str | None = None) -
     return _event_stream(spark, folder, "user-sessions", V.sessions, V.join_sessions, output)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar vectors of every vector, for recommendations and search by similarity."""
+    return most_similar(read_table(spark, folder, "embeddings"))
+
+
 # ---------------------------------------------------------------------------
 # delivery files
 
@@ -949,6 +968,22 @@ def upsert_customers(spark: SparkSession, folder: str, warehouse: str | None = N
     return D.update_customers(bronze(spark, folder, "crm_cust_info"), wh)
 
 
+def erase_customers(spark: SparkSession, folder: str, ids: DataFrame | None = None, as_of: AsOf = REPORT_AS_OF,
+                    warehouse: str | None = None) -> DataFrame:
+    """Erase customers from a warehouse, by default every id divisible by 97; rows changed per bronze table.
+
+    A warehouse without bronze tables first takes the raw ones.
+    """
+    wh = _new_warehouse(spark, warehouse)
+    for table in TABLE_ORDER:
+        if not wh.exists(BRONZE_LAYER, table):
+            wh.replace(BRONZE_LAYER, table, bronze(spark, folder, table))
+    if ids is None:
+        known = wh.read(BRONZE_LAYER, "crm_cust_info").select("cst_id")
+        ids = known.union(wh.read(BRONZE_LAYER, "crm_sales_details").select("sls_cust_id")).where("cst_id % 97 = 0")
+    return erasure.erase_customers(wh, ids, as_of)
+
+
 def preview_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored table, the rows that loading the delivery would keep, drop and add."""
     return D.preview_changes(delivery_lines(spark, folder), {t: bronze(spark, folder, t) for t in TABLE_ORDER})
