@@ -3,9 +3,9 @@
 Documents with the same set of shingles (words in a row) form one class.  Each class gets a
 MinHash signature, and several sorted orders of all signatures are made, each
 starting at other positions.  Classes that share a prefix in an order are its
-region; a crowded region is cut along the order, so that its parts share longer
-prefixes.  In each part, classes propose links to those they agree with most and
-to the part's centre.  Proposed links are confirmed on the full sets.  Where a
+region.  In a crowded region, classes propose links to their neighbours in the order,
+with which they share the longest prefix, and to the region's centre; it is then cut at
+the next position, again and again, until its parts are small.  Proposed links are confirmed on the full sets.  Where a
 crowded region still holds several groups after that, their sets are compared in
 blocks, so that no link between them is missed.
 """
@@ -32,10 +32,10 @@ DEPTH = 3
 POSITIONS = ORDERS * DEPTH
 # Agreeing positions from which a link is worth confirming: four standard errors below 0.8.
 LEAST_AGREEMENT = 27
-# Rows of a region that are compared at once, and up to which all good pairs are proposed.
+# Rows of a region that are held at once, and up to which all good pairs are proposed.
 CROWDED = 4096
 SMALL = 32
-# Links that a member of a larger region proposes, beside the one to its centre.
+# Neighbours in sorted order that a member of a larger region proposes, beside its centre.
 PARTNERS = 3
 # Sets, and shingles in them, on each side of a block of comparisons.
 BLOCK_SETS = 2_000
@@ -86,29 +86,43 @@ def _describe(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
         yield each
 
 
-def _region_links(ids: np.ndarray, rows: np.ndarray) -> tuple[list[np.ndarray], int]:
-    """Pairs of ids that one region proposes, and its centre's row."""
-    n, found, degrees = len(ids), [], np.zeros(len(ids), np.int64)
-    for i in range(0, n, 128):
-        agree = (rows[i : i + 128, None] == rows[None]).sum(axis=2, dtype=np.uint8)
-        agree[np.arange(len(agree)), np.arange(i, i + len(agree))] = 0
-        good = agree >= LEAST_AGREEMENT
-        degrees[i : i + 128] = np.where(good, agree, 0).sum(axis=1, dtype=np.int64)
-        if n <= SMALL:
-            a, b = np.nonzero(good)
-        else:
-            top = np.argpartition(-agree.astype(np.int16), PARTNERS, axis=1)[:, :PARTNERS]
-            a = np.repeat(np.arange(len(agree)), PARTNERS)
-            b = top.ravel()
-            a, b = a[good[a, b]], b[good[a, b]]
-        found.append(np.stack([ids[a + i], ids[b]], axis=1))
-    centre = int(degrees.argmax())
-    if n > SMALL:
-        near = np.flatnonzero((rows == rows[centre]).sum(axis=1) >= LEAST_AGREEMENT)
-        found.append(np.stack([ids[near], np.full(len(near), ids[centre])], axis=1))
+def _region_links(ids: np.ndarray, rows: np.ndarray, depth: int) -> tuple[list[np.ndarray], int]:
+    """Pairs of ids that one sorted region proposes, and its centre's row.
+
+    Up to ``SMALL`` classes propose all good pairs.  In a larger region everyone proposes the
+    next ones in sorted order, which share the longest prefix with it, and the centre: the
+    class closest to the values that are most common.  The region is then cut where the next
+    position changes, until its parts are small, so a part is as deep as it is crowded.
+    """
+    n = len(ids)
+    if n <= SMALL:
+        agree = (rows[:, None] == rows[None]).sum(axis=2)
+        a, b = np.nonzero(np.triu(agree >= LEAST_AGREEMENT, 1))
+        return [np.stack([ids[a], ids[b]], axis=1)], int(agree.sum(axis=1).argmax())
+    found = []
+    for step in range(1, PARTNERS + 1):
+        good = np.flatnonzero((rows[step:] == rows[:-step]).sum(axis=1) >= LEAST_AGREEMENT)
+        found.append(np.stack([ids[good], ids[good + step]], axis=1))
+    ordered = np.sort(rows, axis=0)
+    common = np.array([_most_common(column) for column in ordered.T], rows.dtype)
+    centre = int((rows == common).sum(axis=1).argmax())
+    near = np.flatnonzero((rows == rows[centre]).sum(axis=1) >= LEAST_AGREEMENT)
+    found.append(np.stack([ids[near], np.full(len(near), ids[centre])], axis=1))
+    while depth < POSITIONS and rows[0, depth] == rows[-1, depth]:
+        depth += 1
+    if depth < POSITIONS:
+        cuts = np.r_[0, np.flatnonzero(np.diff(rows[:, depth].astype(np.int32))) + 1, n]
+        for start, end in zip(cuts, cuts[1:]):
+            if end - start > 1:
+                found += _region_links(ids[start:end], rows[start:end], depth + 1)[0]
     return found, centre
 
 
+def _most_common(ordered: np.ndarray) -> int:
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    return ordered[starts[np.diff(np.r_[starts, len(ordered)]).argmax()]]
+
+
 def _propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk sorted orders region by region; regions may go on in the next batch."""
     ids, orders = np.zeros(0, np.int64), np.zeros(0, np.int32)
@@ -120,7 +134,7 @@ def _propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = [np.zeros((0, 3), np.int64)]
         for start, end in edges.reshape(-1, 2):
             crowded = end + 1 - start > SMALL
-            for pairs in _region_links(ids[start : end + 1], rows[start : end + 1])[0]:
+            for pairs in _region_links(ids[start : end + 1], rows[start : end + 1], DEPTH)[0]:
                 found.append(np.column_stack([np.sort(pairs, axis=1), np.full(len(pairs), crowded)]))
         pairs = np.concatenate(found)
         pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
@@ -138,7 +152,7 @@ def _propose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while len(ids) > CROWDED:
             yield links(ids[:CROWDED], orders[:CROWDED], rows[:CROWDED])
             # The centre goes on to the next part of a crowded region.
-            centre = _region_links(ids[:CROWDED], rows[:CROWDED])[1]
+            centre = _region_links(ids[:CROWDED], rows[:CROWDED], DEPTH)[1]
             ids, orders, rows = (np.concatenate([x[centre : centre + 1], x[CROWDED:]]) for x in (ids, orders, rows))
     if len(ids):
         yield links(ids, orders, rows)
