@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.config import checkpointed
 from strata.functions.cleanse import (
     differs_from_trimmed,
     expected_amount,
@@ -23,7 +22,6 @@ from strata.functions.cleanse import (
     repair_amount,
     repair_price,
 )
-from strata.operators.joins import lookup_join
 
 
 def key_text(c: str | Column, fold: bool) -> Column:
@@ -116,8 +114,10 @@ def check_references(
     keys = parent.select(F.col(parent_key).alias("_parent")).where(F.col("_parent").isNotNull())
     ref_match = key_text("_ref", fold) if fold else F.col("_ref").cast(dict(parent.dtypes)[parent_key])
     parent_match = key_text("_parent", fold) if fold else F.col("_parent")
-    keys = checkpointed(keys.select(parent_match.alias("_parent")).distinct())
-    missing = lookup_join(refs, keys, [ref_match], [F.col("_parent")], "left_anti")
+    # Both sides are spread by the key: several checks run at once, and broadcast
+    # keys of all of them would add up in the driver's memory.
+    asked, known = refs.withColumn("_match", ref_match), keys.select(parent_match.alias("_parent"))
+    missing = asked.join(known, F.col("_match") == F.col("_parent"), "left_anti")
     return missing.select(F.col("_ref").cast("string").alias("ref_value"), "row_count")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from strata.operators import joins, quality
 from strata.operators.dedup import latest_per_key
 from strata.operators.history import previous_version_values, version_end_dates
 from strata.operators.joins import lookup_join, not_in, unmatched_rows
@@ -186,3 +187,11 @@ def test_hot_copies_spread_over_salts(spark):
                       max_broadcast_rows=1, hot_key_rows=500)
     counts = {r["attr"]: r["count"] for r in out.groupBy("attr").count().collect()}
     assert counts == {"k1": 3000, "k2": 3000, "l1": 1}
+
+
+def test_reference_checks_do_not_broadcast_all_keys(spark):
+    child = spark.createDataFrame([("a ",), ("B",), ("b",), ("x",), ("x",), (None,)], "cid string")
+    parent = spark.createDataFrame([("A",), ("b",), ("b",), (None,)], "cst_key string")
+    missing = quality.check_references(child, "cid", parent, "cst_key")
+    assert [tuple(r) for r in missing.collect()] == [("x", 2)]
+    assert "broadcast" not in missing._jdf.queryExecution().analyzed().toString()
