@@ -2,7 +2,7 @@
 
 A lookup is broadcast only after ``fits_broadcast`` has measured it; the large
 side then never moves.  A larger lookup is joined by shuffle on the key and a
-salt.  One count over the large side's key columns (combined map-side) finds the
+salt.  A count over the large side's key columns (combined map-side) finds the
 keys holding more than ``hot_key_rows`` rows.  Each of them is spread over as many
 salts as its own rows need, and its lookup rows are repeated once per salt; every
 other key keeps salt 0.  NULL keys, which can never match, are spread freely.
@@ -25,6 +25,8 @@ from strata.config import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, checkpoint_di
 
 # A key holding more rows than this on the large side is spread over salts.
 HOT_KEY_ROWS = 1_000_000
+# Buckets of hashes in which keys are counted before single ones are.
+KEY_BUCKETS = 65_536
 # Hot keys that are spread, the largest first; their list is broadcast.
 MOST_HOT_KEYS = 100_000
 # Session settings that override the two bounds.
@@ -76,25 +78,27 @@ def _output(joined: DataFrame, left: DataFrame, right: DataFrame, how: str) -> D
 def hot_keys(df: DataFrame, keys: Sequence[Sequence[Column]], hot_key_rows: int) -> list[DataFrame]:
     """For each key (a list of expressions over ``df``), its values with more than ``hot_key_rows`` rows.
 
-    One pass counts all keys.  Columns: ``_lk0``, ``_lk1``, ... and ``_rows``.
+    One pass counts the rows of all keys per bucket of hashes, so each task sends a short list
+    however many keys there are.  Only the keys of buckets with more rows than that, where
+    there are any, are then counted one by one.  Columns: ``_lk0``, ``_lk1``, ... and ``_rows``.
     """
     checkpoint_dir(df.sparkSession)
-    names = [[f"_key{i}_{j}" for j in range(len(key))] for i, key in enumerate(keys)]
-    flat = [n for group in names for n in group]
-    values = df.select(*[e.alias(n) for key, group in zip(keys, names) for e, n in zip(key, group)])
-    counts = (
-        values.groupingSets([[F.col(n) for n in group] for group in names], *[F.col(n) for n in flat])
-        .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > hot_key_rows)
-        .checkpoint()
-    )
+    buckets = [F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int") for key in keys]
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("_set"), b.alias("_bucket")) for i, b in enumerate(buckets)]))
+    counts = df.select(cells.alias("_cell")).groupBy("_cell._set", "_cell._bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    crowded = counts.where(F.col("_rows") > hot_key_rows).select("_set", "_bucket").checkpoint()
+    sets = {r["_set"] for r in crowded.select("_set").distinct().collect()}
     found = []
-    for group in names:
-        # grouping_id has a bit for each column that isn't part of the set, the first one highest.
-        absent = sum(1 << (len(flat) - 1 - p) for p, n in enumerate(flat) if n not in group)
-        found.append(counts.where(F.col("_set") == absent).select(
-            *[F.col(n).alias(f"_lk{i}") for i, n in enumerate(group)], "_rows"
-        ))
+    for i, (key, bucket) in enumerate(zip(keys, buckets)):
+        values = df.select(*[e.alias(f"_lk{j}") for j, e in enumerate(key)], bucket.alias("_bucket"))
+        names = values.columns[:-1]
+        if i in sets:
+            few = F.broadcast(crowded.where(F.col("_set") == i).select("_bucket"))  # at most KEY_BUCKETS rows
+            each = values.join(few, "_bucket", "left_semi").groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
+            found.append(each.where(F.col("_rows") > hot_key_rows).checkpoint())
+        else:
+            schema = T.StructType([*values.schema.fields[:-1], T.StructField("_rows", T.LongType())])
+            found.append(df.sparkSession.createDataFrame([], schema))
     return found
 
 
@@ -267,11 +271,17 @@ def unmatched_rows(
 ) -> DataFrame:
     """Rows of ``df`` whose key is NULL or finds no row in at least one lookup.
 
-    Each lookup is ``(lookup, df_key, lookup_key_column)``.
+    Each lookup is ``(lookup, df_key, lookup_key_column)``.  Only the distinct keys of ``df``
+    are compared with the lookups; its rows then meet the keys that were not found.  ``df``
+    is read several times, so one that is itself a join is best stored first.
     """
-    keys = [
-        (checkpointed(lookup.select(F.col(name).alias(f"_key{i}")).where(F.col(f"_key{i}").isNotNull()).distinct()), df_key, F.col(f"_key{i}"))
-        for i, (lookup, df_key, name) in enumerate(lookups)
-    ]
-    missing = reduce(lambda x, y: x | y, [F.col(f"_key{i}").isNull() for i in range(len(keys))])
-    return lookup_chain(df, keys, max_broadcast_rows).where(missing).select(*df.columns)
+    missing = F.lit(False)
+    marked = df
+    for i, (lookup, df_key, name) in enumerate(lookups):
+        held = df.select(df_key.alias("_held")).where("_held is not null").distinct()
+        known = lookup.select(F.col(name).alias("_known")).where("_known is not null")
+        # Both sides are spread by the key; what remains is short unless much is amiss.
+        lost = checkpointed(held.join(known, F.col("_held") == F.col("_known"), "left_anti").select(F.col("_held").alias(f"_lost{i}")))
+        marked = lookup_join(marked, lost, [df_key], [F.col(f"_lost{i}")], "left", max_broadcast_rows)
+        missing = missing | df_key.isNull() | F.col(f"_lost{i}").isNotNull()
+    return marked.where(missing).select(*df.columns)

@@ -195,3 +195,21 @@ def test_reference_checks_do_not_broadcast_all_keys(spark):
     missing = quality.check_references(child, "cid", parent, "cst_key")
     assert [tuple(r) for r in missing.collect()] == [("x", 2)]
     assert "broadcast" not in missing._jdf.queryExecution().analyzed().toString()
+
+
+def test_rows_meet_only_the_keys_that_were_not_found(spark, monkeypatch):
+    met = []
+    fits = joins.fits_broadcast
+    monkeypatch.setattr(joins, "fits_broadcast", lambda df, *args: met.append(df.count()) or fits(df, *args))
+    fact = spark.range(100).select(F.when(F.col("id") > 0, F.col("id")).alias("k"))
+    out = unmatched_rows(fact, [(spark.range(98).toDF("k"), F.col("k"), "k")])
+    assert {r.k for r in out.collect()} == {None, 98, 99}
+    assert met == [2]
+
+
+def test_hot_keys_are_exact_when_buckets_are_shared(spark, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_BUCKETS", 3)
+    df = spark.range(1000).selectExpr("if(id < 400, null, if(id < 700, 7, id)) as a", "cast(id as string) as b")
+    a, b = joins.hot_keys(df, [[F.col("a")], [F.col("b")]], 299)
+    assert {tuple(r) for r in a.collect()} == {(None, 400), (7, 300)}
+    assert b.collect() == []
