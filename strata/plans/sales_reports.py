@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.config import checkpointed
+from strata.config import checkpointed, tasks_for
 from strata.functions.cleanse import fold_key, parse_int_date, repair_amount
 from strata.operators.history import previous_version_values
 from strata.operators.joins import lookup_chain, lookup_join
@@ -93,13 +93,27 @@ def product_ranking(products: DataFrame, sales: DataFrame) -> DataFrame:
     """
     catalog = products.select(fold_key("prd_key").alias("_number")).where("_number is not null").distinct()
     sold = sales.select(fold_key("sls_prd_key").alias("product_number"), "*").where("product_number is not null")
-    per_product = sold.groupBy("product_number").agg(
-        F.count_distinct(fold_key("sls_ord_num")).alias("orders"),
-        F.count_distinct("sls_cust_id").alias("customers"),
-        F.sum("sls_quantity").alias("quantity"),
-        F.sum("sls_sales").alias("sales_amount"),
-        F.max("sls_order_date").alias("last_order_date"),
+    # Orders and buyers are told apart in separate steps, each spread over as many tasks as there
+    # are lines for: in one step every line would count three times, all in one task's memory.
+    tasks = tasks_for(sales.count())
+    per_order = (
+        sold.select("product_number", fold_key("sls_ord_num").alias("_order"), "sls_quantity", "sls_sales", "sls_order_date")
+        .repartition(tasks, "product_number", "_order")
+        .groupBy("product_number", "_order")
+        .agg(F.sum("sls_quantity").alias("_quantity"), F.sum("sls_sales").alias("_amount"), F.max("sls_order_date").alias("_last"))
+    )
+    orders = per_order.groupBy("product_number").agg(
+        F.count("_order").alias("orders"),
+        F.sum("_quantity").alias("quantity"),
+        F.sum("_amount").alias("sales_amount"),
+        F.max("_last").alias("last_order_date"),
+    )
+    buyers = (
+        sold.where("sls_cust_id is not null").select(F.col("product_number").alias("_bought"), "sls_cust_id")
+        .repartition(tasks, "_bought", "sls_cust_id").distinct()
+        .groupBy("_bought").agg(F.count(F.lit(1)).alias("customers"))
     )
+    per_product = orders.join(buyers, F.col("product_number") == F.col("_bought"), "left")
     every = checkpointed(per_product.join(catalog, F.col("product_number") == F.col("_number"), "full").select(
         F.coalesce("product_number", "_number").alias("product_number"),
         F.col("_number").isNotNull().alias("in_catalog"),

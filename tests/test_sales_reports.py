@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from conftest import data_dir
 
+from strata import config
 from strata.operators import joins
 from strata.plans import gold as G
 from strata.plans import reports as R
@@ -80,3 +81,17 @@ def test_hot_keys_are_counted_once_per_chain(spark, monkeypatch):
     assert sum("sls_ord_num" in columns for columns in counted) == 1
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sls_ord_num") and plan.count("Relation [sls_ord_num") == 1
+
+
+def test_products_are_ranked_by_bounded_tasks(spark, sales, monkeypatch):
+    plans = []
+    keep = B.checkpointed
+    monkeypatch.setattr(config, "TASK_ROWS", 2)
+    monkeypatch.setattr(B, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df))
+    products = _frame(spark, "crm_prd_info", ["prd_id", "prd_key"], [(1, "TENT"), (2, "rope "), (3, "lamp")])
+    found = {r.product_number: tuple(r)[1:8] for r in B.product_ranking(products, sales).collect()}
+    assert found == {
+        "TENT": (True, 1, 1, 2, 200, date(2024, 1, 5), 1), "ROPE": (True, 2, 2, 2, 10, date(2025, 1, 4), 2),
+        "GONE": (False, 1, 1, 1, 7, None, 3), "LAMP": (True, 0, 0, 0, 0, None, 4),
+    }
+    assert "Expand" not in plans[0] and plans[0].count("RepartitionByExpression") == 2
