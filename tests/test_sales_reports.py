@@ -95,3 +95,11 @@ def test_products_are_ranked_by_bounded_tasks(spark, sales, monkeypatch):
         "GONE": (False, 1, 1, 1, 7, None, 3), "LAMP": (True, 0, 0, 0, 0, None, 4),
     }
     assert "Expand" not in plans[0] and plans[0].count("RepartitionByExpression") == 2
+
+
+def test_customers_are_joined_once_for_the_checks_of_the_star(spark, monkeypatch):
+    joined = []
+    join = G.customers_with_erp
+    monkeypatch.setattr(G, "customers_with_erp", lambda *args: joined.append(1) or join(*args))
+    assert R.gold_quality_checks(spark, data_dir("sf0.001")).count() == 4
+    assert len(joined) == 2  # for the checks, and for the dimension
