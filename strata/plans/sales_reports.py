@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.config import checkpointed, tasks_for
+from strata.config import checkpointed, stored, tasks_for
 from strata.functions.cleanse import fold_key, parse_int_date, repair_amount
 from strata.operators.history import previous_version_values
 from strata.operators.joins import lookup_chain, lookup_join
@@ -220,12 +220,17 @@ def customer_sketches(fact: DataFrame, products: DataFrame, customers: DataFrame
     about 1 % of the true number; a sketch takes at most ``2**log2_size`` bytes.  Repeated sales are
     dropped before the joins.  Sales without a customer are left out.
     """
-    sold = fact.where("customer_key is not null").select("product_key", "customer_key", F.year("order_date").alias("order_year")).distinct()
+    sold = stored(fact.where("customer_key is not null").select("product_key", "customer_key", F.year("order_date").alias("order_year")).distinct())
     lookups = [
         (products.select(F.col("product_key").alias("_product"), "category"), F.col("product_key"), F.col("_product")),
         (customers.select(F.col("customer_key").alias("_customer"), "country", "customer_id"), F.col("customer_key"), F.col("_customer")),
     ]
-    return lookup_chain(sold, lookups).groupBy(*LEVELS).agg(F.hll_sketch_agg("customer_id", log2_size).alias("sketch"))
+    named = lookup_chain(sold, lookups).select(*LEVELS, "customer_id")
+    tasks = tasks_for(sold.count())
+    if tasks > 1:
+        # A task that meets many groups keeps its rows in memory, so the tasks follow the number of sales.
+        named = named.repartition(tasks, *named.columns).distinct()
+    return named.groupBy(*LEVELS).agg(F.hll_sketch_agg("customer_id", log2_size).alias("sketch"))
 
 
 def customers_by_level(sketches: DataFrame) -> DataFrame:

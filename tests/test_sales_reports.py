@@ -103,3 +103,14 @@ def test_customers_are_joined_once_for_the_checks_of_the_star(spark, monkeypatch
     monkeypatch.setattr(G, "customers_with_erp", lambda *args: joined.append(1) or join(*args))
     assert R.gold_quality_checks(spark, data_dir("sf0.001")).count() == 4
     assert len(joined) == 2  # for the checks, and for the dimension
+
+
+def test_customers_are_sketched_by_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(config, "TASK_ROWS", 10)
+    fact = _frame(spark, "fact_sales", ["product_key", "customer_key", "order_date"], [(1 + i % 2, 1 + i % 20, date(2024, 1, 1)) for i in range(80)])
+    products = _frame(spark, "dim_products", ["product_key", "category"], [(1, "Tents"), (2, "Ropes")])
+    customers = _frame(spark, "dim_customers", ["customer_key", "customer_id", "country"], [(i, i, "Germany") for i in range(1, 21)])
+    sketches = B.customer_sketches(fact, products, customers)
+    assert "RepartitionByExpression" in sketches._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.level, r.category): r.customers for r in B.customers_by_level(sketches).collect()}
+    assert (found["all", None], found["category", "Tents"], found["category", "Ropes"]) == (20, 10, 10)
