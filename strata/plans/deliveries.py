@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.config import AsOf, checkpointed, now_as_of
+from strata.config import AsOf, checkpointed, now_as_of, tasks_for
 from strata.operators.dedup import latest_per_key
 from strata.operators.keys import with_surrogate_key
 from strata.plans.pipeline import REJECTS_LAYER
@@ -78,7 +78,8 @@ def update_customers(extract: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SILVER_LAYER, CUSTOMERS)
 
 
-def _changes(table: str, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def _changes(table: str, stored: DataFrame, delivered: DataFrame, lines: int) -> DataFrame:
+    """The counts of one table; ``lines`` is at least the number of delivered rows."""
     columns = BRONZE[table].names
     text = {name for name, kind in stored.dtypes if kind == "string"}
 
@@ -86,7 +87,9 @@ def _changes(table: str, stored: DataFrame, delivered: DataFrame) -> DataFrame:
         values = [F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in columns]
         return df.select(*values, F.lit(is_stored).alias("_s"), F.lit(1 - is_stored).alias("_d"))
 
-    rows = side(stored, 1).unionByName(side(delivered, 0)).groupBy(*columns).agg(F.sum("_s").alias("_s"), F.sum("_d").alias("_d"))
+    # Most rows are unlike all others and stay in a task's memory, so the tasks follow their number.
+    both = side(stored, 1).unionByName(side(delivered, 0)).repartition(tasks_for(stored.count() + lines), *columns)
+    rows = both.groupBy(*columns).agg(F.sum("_s").alias("_s"), F.sum("_d").alias("_d"))
 
     def total(value) -> F.Column:
         return F.coalesce(F.sum(value), F.lit(0))
@@ -107,8 +110,10 @@ def preview_changes(lines: DataFrame, stored: dict[str, DataFrame]) -> DataFrame
     Whole rows are compared, repeats counted; empty text equals NULL, which a
     delivered file cannot tell apart.  Nothing is written.
     """
+    known = lines.where(F.col("file_name").isin([name for name, _ in SOURCE_FILES]))
+    sizes = {r["file_name"]: r["count"] for r in known.groupBy("file_name").count().collect()}
     parts = [
-        _changes(table, stored[table], accepted_rows(typed_file(lines, file_name), BRONZE[table]))
+        _changes(table, stored[table], accepted_rows(typed_file(lines, file_name), BRONZE[table]), sizes.get(file_name, 0))
         for file_name, table in SOURCE_FILES
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -7,6 +7,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from strata import config
 from strata.plans import deliveries as D
 from strata.plans import gold as G
 from strata.plans import pipeline as P
@@ -100,3 +101,12 @@ def test_error_log_keeps_earlier_runs(spark, scratch_dir):
         assert sorted((e["rows_rejected"], e["first_rejected_line"]) for e in errors) == sorted(tuple(r)[1:] for r in rejects)
         assert all(e["error_message"] and e["error_number"] and e["error_state"] for e in errors)
         assert P.read_error_log(Warehouse(spark, scratch_dir)).count() == run * len(rejects)
+
+
+def test_rows_are_compared_by_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(config, "TASK_ROWS", 2)
+    stored = {t: spark.createDataFrame([], BRONZE[t]) for t in TABLE_ORDER}
+    stored["erp_loc_a101"] = spark.createDataFrame([(f"c{i // 2}", None) for i in range(10)], BRONZE["erp_loc_a101"])
+    found = D.preview_changes(spark.createDataFrame([], LINES_SCHEMA), stored)
+    assert "RepartitionByExpression [cid" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["table_name"]: tuple(r)[1:] for r in found.collect()}["erp_loc_a101"] == (10, 0, 0, 10, 0)
