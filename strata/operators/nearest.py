@@ -5,12 +5,16 @@ the lists nearest to it.  How many lists that takes is measured: for a sample of
 the true neighbours are found in one pass over all vectors, and so many lists are searched
 that they hold the wanted share of them.  Equal vectors are searched once, and a list is
 compared in blocks of bounded size, so that a crowded list is shared among tasks.
+
+A vector travels once to each list that it searches, while comparing within a list is
+cheap.  So lists are about as large as a block: many small ones would hold the same
+neighbours, but send each vector to many more places.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, sqrt
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -20,11 +24,11 @@ from pyspark.sql import functions as F
 from strata.config import checkpointed
 from strata.operators.joins import lookup_join
 
-# Vectors up to which one list is enough, and the most lists there are.
-LIST_ROWS = 2_000
+# Vectors that a list holds on average, and the most lists there are.
+LIST_ROWS = 12_000
 MOST_LISTS = 16_384
 # Vectors on each side of a block of comparisons.
-BLOCK_ROWS = 4_000
+BLOCK_ROWS = 16_000
 # Vectors whose true neighbours are looked up to choose the number of lists to search.
 PROBES = 256
 
@@ -104,8 +108,8 @@ def _compare(rows: pd.DataFrame, k: int) -> pd.DataFrame:
     if members.empty or asking.empty:
         return pd.DataFrame({"_id": [], "_near": [], "_alike": []})
     units, ids, found = _stacked(members["_unit"]), members["_id"].to_numpy(), []
-    for i in range(0, len(asking), 1024):
-        part = asking.iloc[i : i + 1024]
+    for i in range(0, len(asking), 256):
+        part = asking.iloc[i : i + 256]
         own = part["_id"].to_numpy()
         alike = np.where(own[:, None] == ids[None], -2, _stacked(part["_unit"]) @ units.T)
         top = np.argpartition(-alike, min(k, len(ids)) - 1, axis=1)[:, :k]
@@ -159,7 +163,7 @@ def nearest_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     near = None
     for size, count in distinct.groupBy("_size").count().collect():  # one row per length
         vectors = distinct.where(F.col("_size") == size).select("_id", "_unit", "_size")
-        lists = min(MOST_LISTS, ceil(4 * sqrt(count))) if count > LIST_ROWS else 1
+        lists = min(MOST_LISTS, ceil(count / LIST_ROWS))
         if lists == 1:
             assigned = vectors.withColumn("_lists", F.array(F.lit(0)))
         else:

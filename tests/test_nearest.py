@@ -44,3 +44,14 @@ def test_neighbours_equal_those_of_all_pairs(spark, monkeypatch, list_rows, leas
 
 def test_no_vectors(spark):
     assert nearest.nearest_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_lists_hold_as_many_vectors_as_asked(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(nearest, "LIST_ROWS", 100)
+    learn = nearest.learn_centres
+    monkeypatch.setattr(nearest, "learn_centres", lambda sample, lists: made.append(lists) or learn(sample, lists))
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(size=8).astype(np.float32).tolist(), None) for i in range(400)]
+    assert nearest.nearest_vectors(spark.createDataFrame(rows, SCHEMA)).count() == 4000
+    assert made == [4]  # every list more is one more place to which vectors are sent
